@@ -53,9 +53,12 @@ def ordered_scan(df: DataFrame, order_col: str, tiebreak: Sequence[str] = (), *,
                                      * F.lit(-1.0 if descending else 1.0)))
     n_rows = base.count()
     bounds = _range_bounds(base, "_key", n_rows)
-    splits = [float("-inf")] + bounds + [float("inf")]
-    ranged = Bucketizer(splits=splits, inputCol="_key", outputCol="_range",
-                        handleInvalid="keep").transform(base)
+    if bounds:
+        splits = [float("-inf")] + bounds + [float("inf")]
+        ranged = Bucketizer(splits=splits, inputCol="_key", outputCol="_range",
+                            handleInvalid="keep").transform(base)
+    else:
+        ranged = base.withColumn("_range", F.lit(0.0))
 
     part = groups + ["_range"]
     agg = [F.count(F.lit(1)).alias("_n")]
