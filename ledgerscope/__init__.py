@@ -13,4 +13,12 @@ Layout:
     streaming/  incremental ingest of fetched workbook rows
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 __all__ = ["functions", "sources", "operators", "plans", "streaming"]
+
+# Python functions of this package (pandas UDFs, batch functions) travel to
+# executors by value, so executors need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -53,8 +53,9 @@ def official_amount(cell) -> Column:
 
 
 def official_count(cell) -> Column:
-    """Request or review count: number cells truncate; text loses dots and commas."""
+    """Request or review count: number cells truncate; trimmed text loses dots
+    and commas and must then be an integer."""
     c = _cell(cell)
-    text = F.regexp_replace(_strip_currency(c["text"]), r"[.,]", "")
+    text = F.regexp_replace(F.regexp_replace(c["text"], r"^(?U)\s+|(?U)\s+$", ""), r"[.,]", "")
     return F.when(c["num"].isNotNull(), _finite(c["num"]).try_cast("int")).otherwise(
         F.when(text.rlike(r"^[+-]?[0-9]+$"), text.try_cast("int")))

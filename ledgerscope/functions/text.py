@@ -84,3 +84,20 @@ def trim_unicode(col: Column | str) -> Column:
 def blank_to_null(col: Column) -> Column:
     """NULL for empty text."""
     return F.when(col != "", col)
+
+
+def number_text(num: Column) -> Column:
+    """Shortest plain decimal text of a number: 1.0 gives '1', 20.48 '20.48'.
+
+    Values outside the plain range fall back to Spark's own double text.
+    """
+    plain = num.try_cast("decimal(38,18)").cast("string")
+    stripped = F.regexp_replace(F.regexp_replace(plain, r"0+$", ""), r"\.$", "")
+    return F.coalesce(stripped, num.cast("string"))
+
+
+def cell_text(cell: Column) -> Column:
+    """A sheet cell read as text: trimmed text, or the number's shortest text;
+    blank or empty cells give NULL."""
+    raw = F.coalesce(cell["text"], number_text(cell["num"]))
+    return blank_to_null(trim_unicode(raw))

@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.stats import erfc
-from ..tables import TOTAL
+from ..tables import TOTAL, bounded_broadcast
 from .ordered import exact_quantiles, ordered_scan
-from .scope import bounded_broadcast, payee_totals, scope_payments, ticket
+from .scope import payee_totals, scope_payments, ticket
 from .summaries import compare_by_pay_year, profile_columns
 
 GROUPS = ("cohort", "rest")

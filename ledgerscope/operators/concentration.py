@@ -8,9 +8,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..tables import TOTAL
+from ..tables import TOTAL, bounded_broadcast
 from .ordered import ordered_scan
-from .scope import bounded_broadcast, payee_totals, scope_payments, ticket
+from .scope import payee_totals, scope_payments, ticket
 
 TOP_BUCKETS = (1, 5, 10, 25, 50, 100, 500, 1000)
 

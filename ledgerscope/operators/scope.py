@@ -30,11 +30,3 @@ def payee_totals(p: DataFrame) -> DataFrame:
 def ticket(total: str = "total", n: str = "n"):
     """Average payment ``total / n`` as a double; NULL when ``n`` is 0."""
     return F.try_divide(F.col(total).cast("double"), F.col(n).cast("double"))
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
-    """Broadcast ``df`` only when its counted size is within ``max_rows``.
-
-    Beyond the bound the frame is returned as is and the join shuffles.
-    """
-    return F.broadcast(df) if df.count() <= max_rows else df

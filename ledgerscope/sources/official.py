@@ -3,10 +3,14 @@ snapshot per period."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..tables import OFFICIAL_COLUMNS
+from ..functions.dates import clean_label, period_bounds
+from ..functions.money import official_amount, official_count
+from ..tables import OFFICIAL_COLUMNS, bounded_broadcast
 
 
 def latest_snapshot(df: DataFrame) -> DataFrame:
@@ -19,3 +23,49 @@ def latest_snapshot(df: DataFrame) -> DataFrame:
     w = Window.partitionBy("period_start", "period_end").orderBy(*order)
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1) \
         .select(*OFFICIAL_COLUMNS)
+
+
+def totals_rows(rows: DataFrame, source_files: DataFrame) -> DataFrame:
+    """Sheet rows of the files whose kind is 'totals', with the file's
+    catalog modification time."""
+    files = bounded_broadcast(source_files.where(F.col("source_kind") == "totals")
+                              .select("source_id", F.col("last_modified").alias("source_modified")))
+    return rows.join(files, "source_id", "inner")
+
+
+def _period_columns(text: Column) -> list[Column]:
+    start, end = period_bounds(text)
+    return [start.alias("period_start"), end.alias("period_end"),
+            F.date_format(end, "yyyy-MM").alias("ref_month"), clean_label(text).alias("period_label")]
+
+
+def parse_period_labels(rows: DataFrame, source_files: DataFrame) -> DataFrame:
+    """Start and end dates, reference month (the end's) and clean label of
+    the first cell of every totals-file row; rows without a valid period
+    are dropped."""
+    t = totals_rows(rows, source_files)
+    out = t.select("source_id", "sheet_idx", "row_idx", *_period_columns(F.get(F.col("cells"), 0)["text"]))
+    return out.where(F.col("period_start").isNotNull() & F.col("period_end").isNotNull())
+
+
+def build_official_totals(rows: DataFrame, source_files: DataFrame) -> DataFrame:
+    """Per-period requests, reviews and gross from every sheet of the totals
+    files. A row needs at least four cells, a period in the first and
+    parseable numbers in the next three; zero values stay."""
+    t = totals_rows(rows, source_files).where(F.size("cells") >= 4)
+    c = F.col("cells")
+    out = t.select(
+        "source_id", F.col("file_seq").cast("long"), F.col("sheet_idx").cast("int"),
+        F.col("row_idx").cast("int"),
+        *_period_columns(F.get(c, 0)["text"]),
+        official_count(F.get(c, 1)).alias("n_requests"),
+        official_count(F.get(c, 2)).alias("n_reviews"),
+        official_amount(F.get(c, 3)).alias("gross"),
+        "source_modified",
+    )
+    return out.dropna(subset=["period_start", "period_end", "n_requests", "n_reviews", "gross"])
+
+
+def official_totals_table(parsed: DataFrame, imported_at: dt.datetime) -> DataFrame:
+    """Parsed totals rows shaped as stored official rows, stamped with the run instant."""
+    return parsed.withColumn("imported_at", F.lit(imported_at).cast("timestamp")).select(*OFFICIAL_COLUMNS)

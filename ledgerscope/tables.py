@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 MONEY = "decimal(18,2)"
 TOTAL = "decimal(38,2)"
 
-PAYMENT_COLUMNS = [
+LEDGER_COLUMNS = [
     "payee_id", "case_id", "case_year", "gross", "net", "income_tax",
     "social_security", "district", "court_no", "court", "judicial_account",
     "pay_year", "pay_month", "period", "source_id", "imported_at",
@@ -36,3 +36,13 @@ def ratio(num, den) -> "F.Column":
     """``num / den`` as a double, NULL when ``den`` is 0 or NULL."""
     return F.try_divide(F.col(num).cast("double") if isinstance(num, str) else num.cast("double"),
                         F.col(den).cast("double") if isinstance(den, str) else den.cast("double"))
+
+
+# Row bound below which a dimension-sized frame is broadcast to every task.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Broadcast ``df`` only when a count proves it holds at most ``max_rows``
+    rows; beyond that the join shuffles both sides instead."""
+    return F.broadcast(df) if df.count() <= max_rows else df
