@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import datetime
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -61,3 +63,9 @@ def materialize(df):
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def job_folder(spark: SparkSession, job: str) -> str:
+    """A fresh folder for one run of ``job`` inside the shared checkpoint folder."""
+    stamp = datetime.datetime.now(datetime.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    return f"{checkpoint_root(spark)}/jobs/{job}/{stamp}-{uuid.uuid4().hex[:8]}"
