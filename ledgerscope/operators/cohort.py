@@ -230,3 +230,121 @@ def cohort_sample(p: DataFrame, cohort: DataFrame, year: int | None = None,
     any_member = members.select(F.lit(1).alias("_k")).limit(1)
     return members.unionByName(rest.join(F.broadcast(any_member), how="left_semi"))
 
+
+
+# Reference SQL of the cohort reports above: lifetime totals, cutoff 2020.
+
+_COHORT_TOTALS = """
+t AS (SELECT payee_id, sum(gross) AS total, count(*) AS n,
+             CASE WHEN payee_id IN (SELECT payee_id FROM cohort) THEN 'cohort' ELSE 'rest' END AS grp,
+             log10(greatest(CAST(sum(gross) AS DOUBLE), 1.0)) AS total_log
+      FROM payments GROUP BY payee_id)
+"""
+
+COHORT_TOTALS_SQL = "WITH " + _COHORT_TOTALS + " SELECT payee_id, total, n, grp, total_log FROM t"
+
+COHORT_METRICS_SQL = """
+WITH m AS (
+  SELECT payee_id, count(*) AS n, sum(gross) AS total, CAST(sum(gross) AS DOUBLE) / count(*) AS ticket,
+         count(DISTINCT case_id) AS n_cases, count(DISTINCT district) AS n_districts,
+         CAST(min(pay_year) AS INTEGER) AS first_pay_year, CAST(max(pay_year) AS INTEGER) AS last_pay_year,
+         avg(CAST(pay_year - case_year AS DOUBLE)) AS avg_lag
+  FROM payments WHERE payee_id IN (SELECT payee_id FROM cohort) GROUP BY payee_id)
+SELECT *, CAST(sum(total) OVER () AS DECIMAL(38, 2)) AS cohort_total FROM m ORDER BY total DESC, payee_id
+"""
+
+COHORT_VS_REST_SQL = """
+WITH m AS (
+  SELECT payee_id, CASE WHEN payee_id IN (SELECT payee_id FROM cohort) THEN 'cohort' ELSE 'rest' END AS grp,
+         CAST(sum(gross) AS DOUBLE) AS total, CAST(count(*) AS DOUBLE) AS n,
+         CAST(sum(gross) AS DOUBLE) / count(*) AS ticket, CAST(count(DISTINCT case_id) AS DOUBLE) AS n_cases,
+         CAST(count(DISTINCT district) AS DOUBLE) AS n_districts,
+         avg(CAST(pay_year - case_year AS DOUBLE)) AS avg_lag
+  FROM payments GROUP BY payee_id),
+l AS (UNPIVOT m ON total, n, ticket, n_cases, n_districts, avg_lag INTO NAME metric VALUE value),
+s AS (SELECT metric,
+             median(value) FILTER (WHERE grp = 'cohort') AS cohort_median,
+             avg(value) FILTER (WHERE grp = 'cohort') AS cohort_mean,
+             median(value) FILTER (WHERE grp = 'rest') AS rest_median,
+             avg(value) FILTER (WHERE grp = 'rest') AS rest_mean
+      FROM l WHERE value IS NOT NULL GROUP BY metric),
+names AS (SELECT * FROM (VALUES ('total', 0), ('n', 1), ('ticket', 2), ('n_cases', 3), ('n_districts', 4),
+                                ('avg_lag', 5)) x(metric, o)),
+j AS (SELECT names.o, names.metric, cohort_median, cohort_mean, rest_median, rest_mean,
+             CASE WHEN rest_median = 0 THEN NULL ELSE cohort_median / rest_median END AS ratio
+      FROM names LEFT JOIN s USING (metric))
+SELECT metric, cohort_median, cohort_mean, rest_median, rest_mean, ratio,
+       CASE WHEN ratio >= 3 THEN 'high' WHEN ratio >= 2 THEN 'elevated' ELSE 'normal' END AS level
+FROM j ORDER BY o
+"""
+
+COHORT_RANKS_SQL = """
+WITH v AS (SELECT payee_id, sum(gross) AS total FROM payments GROUP BY payee_id),
+r AS (SELECT payee_id, total, row_number() OVER (ORDER BY total DESC, payee_id) AS rk, count(*) OVER () AS n FROM v)
+SELECT payee_id, total, CAST(rk AS BIGINT) AS rank, CAST(n AS BIGINT) AS n_payees,
+       CAST(rk AS DOUBLE) / n AS top_pct, 1 - CAST(rk AS DOUBLE) / n AS percentile
+FROM r WHERE payee_id IN (SELECT payee_id FROM cohort) ORDER BY rank
+"""
+
+COHORT_BEFORE_AFTER_SQL = """
+WITH s AS (
+  SELECT payee_id,
+         CAST(coalesce(sum(gross) FILTER (WHERE pay_year < 2020), 0) AS DECIMAL(38, 2)) AS pre,
+         CAST(coalesce(sum(gross) FILTER (WHERE pay_year >= 2020), 0) AS DECIMAL(38, 2)) AS post,
+         count(*) FILTER (WHERE pay_year < 2020) AS n_pre, count(*) FILTER (WHERE pay_year >= 2020) AS n_post
+  FROM payments WHERE payee_id IN (SELECT payee_id FROM cohort) GROUP BY payee_id)
+SELECT *, CASE WHEN pre > 0 THEN CAST(post AS DOUBLE) / CAST(pre AS DOUBLE) END AS factor
+FROM s ORDER BY factor DESC NULLS LAST, post DESC, payee_id
+"""
+
+COHORT_YEARLY_SQL = """
+SELECT payee_id, CAST(pay_year AS INTEGER) AS pay_year, sum(gross) AS total, count(*) AS n
+FROM payments WHERE payee_id IN (SELECT payee_id FROM cohort) GROUP BY 1, 2 ORDER BY pay_year, payee_id
+"""
+
+COHORT_DESCRIBE_SQL = "WITH " + _COHORT_TOTALS + """,
+g AS (SELECT grp, count(*) AS n, avg(CAST(total AS DOUBLE)) AS mean, stddev_samp(CAST(total AS DOUBLE)) AS stddev,
+             min(CAST(total AS DOUBLE)) AS min,
+             quantile_cont(CAST(total AS DOUBLE), 0.25) AS p25, quantile_cont(CAST(total AS DOUBLE), 0.5) AS p50,
+             quantile_cont(CAST(total AS DOUBLE), 0.75) AS p75, quantile_cont(CAST(total AS DOUBLE), 0.9) AS p90,
+             quantile_cont(CAST(total AS DOUBLE), 0.95) AS p95, quantile_cont(CAST(total AS DOUBLE), 0.99) AS p99,
+             max(CAST(total AS DOUBLE)) AS max
+      FROM t GROUP BY grp),
+k AS (SELECT * FROM (VALUES ('cohort', 0), ('rest', 1)) x(grp, o))
+SELECT k.grp, CAST(coalesce(g.n, 0) AS BIGINT) AS n, mean, stddev, min, p25, p50, p75, p90, p95, p99, max
+FROM k LEFT JOIN g USING (grp) ORDER BY k.o
+"""
+
+COHORT_PERCENTILES_SQL = "WITH " + _COHORT_TOTALS + """,
+rest AS (SELECT * FROM t WHERE grp = 'rest'),
+m AS (SELECT median(total_log) AS m, count(*) AS nr FROM rest),
+mad AS (SELECT median(abs(total_log - m.m)) AS mad FROM rest, m),
+c AS (SELECT t.payee_id, t.total, t.n, t.total_log,
+             CASE WHEN m.nr = 0 THEN 0.0
+                  ELSE CAST((SELECT count(*) FROM rest r WHERE r.total < t.total) AS DOUBLE) / m.nr END AS percentile,
+             CASE WHEN m.nr = 0 OR coalesce(mad.mad, 0) = 0 THEN 0.0
+                  ELSE (t.total_log - m.m) / (1.4826 * mad.mad) END AS z_log
+      FROM t, m, mad WHERE t.grp = 'cohort')
+SELECT payee_id, total, n, percentile, z_log,
+       CASE WHEN percentile >= 0.99 THEN 'p99' WHEN percentile >= 0.95 THEN 'p95' ELSE '' END AS level
+FROM c ORDER BY percentile DESC, payee_id
+"""
+
+COHORT_HISTOGRAM_SQL = "WITH " + _COHORT_TOTALS + """,
+b AS (SELECT grp, CASE WHEN total >= 1000000 THEN 10 WHEN total >= 500000 THEN 9 WHEN total >= 200000 THEN 8
+                       WHEN total >= 100000 THEN 7 WHEN total >= 50000 THEN 6 WHEN total >= 25000 THEN 5
+                       WHEN total >= 10000 THEN 4 WHEN total >= 5000 THEN 3 WHEN total >= 1000 THEN 2
+                       WHEN total >= 0 THEN 1 END AS bucket FROM t),
+sizes AS (SELECT grp, count(*) AS size FROM t GROUP BY grp),
+grid AS (SELECT grp, size, unnest(range(1, 11)) AS bucket FROM sizes),
+c AS (SELECT grp, bucket, count(*) AS n FROM b WHERE bucket IS NOT NULL GROUP BY 1, 2)
+SELECT grid.grp, CAST(grid.bucket AS INTEGER) AS bucket, CAST(coalesce(c.n, 0) AS BIGINT) AS n,
+       coalesce(c.n, 0) / size AS share
+FROM grid LEFT JOIN c USING (grp, bucket) ORDER BY grp, bucket
+"""
+
+COHORT_ECDF_SQL = "WITH " + _COHORT_TOTALS + """
+SELECT payee_id, grp, total,
+       CAST(row_number() OVER (PARTITION BY grp ORDER BY total, payee_id) AS DOUBLE) / count(*) OVER (PARTITION BY grp) AS cdf
+FROM t ORDER BY grp, cdf
+"""

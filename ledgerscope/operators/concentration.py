@@ -151,3 +151,60 @@ def gini_by(values: DataFrame, value: str, groups: Sequence[str] = ()) -> DataFr
 def gini(p: DataFrame, year: int | None = None, payee: str | None = None) -> DataFrame:
     """One row: Gini coefficient of payee totals (0 for no payees)."""
     return gini_by(payee_totals(scope_payments(p, year, payee)), "total")
+
+
+# Reference SQL of the rankings above, with their default parameters.
+
+_PAYEE_RANKING = """
+SELECT payee_id, count(*) AS n, sum(gross) AS total, CAST(sum(gross) AS DOUBLE) / count(*) AS ticket,
+       count(DISTINCT case_id) AS n_cases, count(DISTINCT district) AS n_districts
+FROM payments GROUP BY payee_id
+"""
+
+TOP_PAYEES_SQL = _PAYEE_RANKING + " ORDER BY total DESC, payee_id LIMIT 50"
+
+TOP_PAYEES_FLAGGED_SQL = """
+WITH top AS (""" + _PAYEE_RANKING + """ ORDER BY total DESC, payee_id LIMIT 500)
+SELECT t.*, coalesce(c.role, '') AS role
+FROM top t LEFT JOIN (SELECT DISTINCT payee_id, role FROM cohort) c USING (payee_id)
+ORDER BY total DESC, payee_id
+"""
+
+_PAYEE_TOTALS = "v AS (SELECT payee_id, sum(gross) AS t FROM payments GROUP BY payee_id)"
+
+TOP_N_SHARES_SQL = "WITH " + _PAYEE_TOTALS + """,
+r AS (SELECT t, row_number() OVER (ORDER BY t DESC, payee_id) AS rn FROM v),
+s AS (SELECT sum(t) AS s, count(*) AS n FROM v),
+b AS (SELECT unnest([1, 5, 10, 25, 50, 100, 500, 1000]) AS bucket),
+sums AS (SELECT bucket, sum(t) FILTER (WHERE rn <= bucket) AS total FROM b CROSS JOIN r GROUP BY bucket)
+SELECT CAST(bucket AS INTEGER) AS bucket, CAST(total AS DECIMAL(38, 2)) AS total,
+       CASE WHEN s.s = 0 THEN NULL ELSE CAST(total AS DOUBLE) / CAST(s.s AS DOUBLE) END AS share
+FROM sums, s WHERE s.n > 0 ORDER BY bucket
+"""
+
+PARETO_CURVE_SQL = "WITH " + _PAYEE_TOTALS + """,
+r AS (SELECT t, row_number() OVER w AS rnk, sum(t) OVER (w ROWS UNBOUNDED PRECEDING) AS cum,
+             count(*) OVER () AS n, sum(t) OVER () AS s
+      FROM v WINDOW w AS (ORDER BY t DESC, payee_id))
+SELECT CAST(rnk AS BIGINT) AS rank, CAST(rnk AS DOUBLE) / n AS rank_pct, t AS v, cum AS cum_total,
+       CASE WHEN s = 0 THEN NULL ELSE CAST(cum AS DOUBLE) / CAST(s AS DOUBLE) END AS cum_share
+FROM r WHERE n <= 500 OR rnk <= 100 OR (rnk - 101) % greatest(1, (n - 100) // 400) = 0
+ORDER BY rank
+"""
+
+LORENZ_CURVE_SQL = "WITH " + _PAYEE_TOTALS + """,
+r AS (SELECT t, row_number() OVER w AS i, sum(t) OVER (w ROWS UNBOUNDED PRECEDING) AS cum,
+             count(*) OVER () AS n, sum(t) OVER () AS s
+      FROM v WINDOW w AS (ORDER BY t, payee_id))
+SELECT CAST(0 AS DECIMAL(38, 2)) AS v, 0.0::DOUBLE AS pop_share, 0.0::DOUBLE AS value_share
+WHERE EXISTS (SELECT 1 FROM v)
+UNION ALL
+SELECT t, CAST(i AS DOUBLE) / n, CASE WHEN s = 0 THEN NULL ELSE CAST(cum AS DOUBLE) / CAST(s AS DOUBLE) END
+FROM r WHERE n <= 500 OR (i - 1) % (n // 500) = 0
+"""
+
+GINI_SQL = "WITH " + _PAYEE_TOTALS + """,
+r AS (SELECT CAST(t AS DOUBLE) AS t, row_number() OVER (ORDER BY t, payee_id) AS i FROM v),
+a AS (SELECT count(*) AS n, sum(t) AS s, sum(i * t) AS w FROM r)
+SELECT CASE WHEN n = 0 OR coalesce(s, 0) = 0 THEN 0.0 ELSE 2 * w / (n * s) - (n + 1.0) / n END AS gini FROM a
+"""

@@ -77,3 +77,42 @@ def lag_by_district(p: DataFrame, year: int | None = None, payee: str | None = N
     s = _with_year(scope_payments(p, year, payee)).where(F.col("district").isNotNull())
     return _lag_stats(s, "district").where(F.col("n") >= min_payments) \
         .orderBy(F.col("median_lag").desc(), F.col("district"))
+
+
+# Reference SQL of the delay reports above, with their default parameters.
+
+LAG_COVERAGE_SQL = """
+SELECT count(case_year) AS n_with_year, count(*) AS n,
+       CAST(count(case_year) AS DOUBLE) / NULLIF(count(*), 0) AS coverage
+FROM payments
+"""
+
+LAG_HISTOGRAM_SQL = """
+SELECT CAST(pay_year - case_year AS INTEGER) AS lag, count(*) AS n, sum(gross) AS total
+FROM payments WHERE case_year IS NOT NULL GROUP BY 1 ORDER BY 1
+"""
+
+LAG_HISTOGRAM_CAPPED_SQL = """
+SELECT CAST(least(pay_year - case_year, 15) AS INTEGER) AS bucket, count(*) AS n, sum(gross) AS total
+FROM payments WHERE case_year IS NOT NULL GROUP BY 1 ORDER BY 1
+"""
+
+LAG_SUMMARY_SQL = """
+SELECT median(CAST(pay_year - case_year AS DOUBLE)) AS median_lag,
+       avg(CAST(pay_year - case_year AS DOUBLE)) AS avg_lag
+FROM payments WHERE case_year IS NOT NULL
+"""
+
+FASTEST_PAYEES_SQL = """
+SELECT payee_id, count(*) AS n, avg(CAST(pay_year - case_year AS DOUBLE)) AS avg_lag,
+       median(CAST(pay_year - case_year AS DOUBLE)) AS median_lag, sum(gross) AS total
+FROM payments WHERE case_year IS NOT NULL GROUP BY payee_id HAVING count(*) >= 20
+ORDER BY avg_lag, payee_id LIMIT 50
+"""
+
+LAG_BY_DISTRICT_SQL = """
+SELECT district, count(*) AS n, avg(CAST(pay_year - case_year AS DOUBLE)) AS avg_lag,
+       median(CAST(pay_year - case_year AS DOUBLE)) AS median_lag, sum(gross) AS total
+FROM payments WHERE case_year IS NOT NULL AND district IS NOT NULL GROUP BY district
+HAVING count(*) >= 100 ORDER BY median_lag DESC, district
+"""

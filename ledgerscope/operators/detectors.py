@@ -134,3 +134,63 @@ def finding_histogram(findings: DataFrame, col: str, width: float,
         start = start.cast("long")
     return findings.groupBy(start.alias("bin_start")).agg(F.count(F.lit(1)).alias(name)) \
         .orderBy("bin_start")
+
+
+# Reference SQL of the detectors above, with their default parameters.
+
+GEOGRAPHIC_SPREAD_SQL = """
+SELECT payee_id, count(DISTINCT district) AS n_districts, count(*) AS n, sum(gross) AS total
+FROM payments WHERE district IS NOT NULL GROUP BY payee_id HAVING count(DISTINCT district) >= 5
+ORDER BY n_districts DESC, total DESC, payee_id
+"""
+
+MONTHLY_SPIKES_SQL = """
+WITH m AS (SELECT payee_id, period, sum(gross) AS month_total FROM payments GROUP BY 1, 2),
+typ AS (SELECT payee_id, count(*) AS months, median(CAST(month_total AS DOUBLE)) AS median FROM m GROUP BY 1)
+SELECT m.payee_id, m.period, m.month_total, typ.median, CAST(m.month_total AS DOUBLE) / typ.median AS ratio
+FROM m JOIN typ USING (payee_id)
+WHERE typ.months >= 6 AND typ.median > 0 AND CAST(m.month_total AS DOUBLE) >= 4.0 * typ.median
+ORDER BY ratio DESC, payee_id, period LIMIT 500
+"""
+
+YOY_JUMPS_SQL = """
+WITH y AS (SELECT payee_id, CAST(pay_year AS INTEGER) AS pay_year, sum(gross) AS total FROM payments GROUP BY 1, 2)
+SELECT c.payee_id, c.pay_year, p.total AS prev_total, c.total,
+       CAST(c.total AS DOUBLE) / CAST(p.total AS DOUBLE) AS factor
+FROM y c JOIN y p ON p.payee_id = c.payee_id AND p.pay_year = c.pay_year - 1
+WHERE p.total >= 5000 AND CAST(c.total AS DOUBLE) / CAST(p.total AS DOUBLE) >= 4.0
+ORDER BY factor DESC, payee_id, pay_year LIMIT 500
+"""
+
+COURT_DOMINANCE_SQL = """
+WITH pp AS (SELECT district, court, payee_id, sum(gross) AS t FROM payments
+            WHERE district IS NOT NULL AND court IS NOT NULL GROUP BY 1, 2, 3),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY district, court ORDER BY t DESC, payee_id) AS rk,
+                  sum(t) OVER (PARTITION BY district, court) AS court_total FROM pp)
+SELECT district, court, payee_id AS top_payee, CAST(t AS DECIMAL(38, 2)) AS top_total,
+       CAST(court_total AS DECIMAL(38, 2)) AS court_total, CAST(t AS DOUBLE) / CAST(court_total AS DOUBLE) AS top_share
+FROM ranked WHERE rk = 1 AND court_total >= 50000
+ORDER BY top_share DESC, district, court LIMIT 500
+"""
+
+TICKET_OUTLIERS_SQL = """
+WITH pairs AS (SELECT payee_id, court, count(*) AS n, CAST(sum(gross) AS DOUBLE) / count(*) AS ticket
+               FROM payments WHERE court IS NOT NULL GROUP BY 1, 2 HAVING count(*) >= 10),
+courts AS (SELECT court, quantile_cont(ticket, 0.95) AS p95 FROM pairs GROUP BY court HAVING count(*) >= 5)
+SELECT payee_id, court, n, ticket, p95, ticket / p95 AS ratio
+FROM pairs JOIN courts USING (court) WHERE ticket > p95
+ORDER BY ratio DESC, payee_id, court LIMIT 500
+"""
+
+_REPEATED_PAIRS = """
+SELECT payee_id, case_id, count(*) AS n, sum(gross) AS total, min(period) AS first_period,
+       max(period) AS last_period
+FROM payments GROUP BY payee_id, case_id HAVING count(*) >= 5
+"""
+
+REPEATED_CASES_SQL = _REPEATED_PAIRS + " ORDER BY n DESC, total DESC, payee_id, case_id LIMIT 500"
+
+FINDING_HISTOGRAM_SQL = """
+SELECT CAST(floor(n / 5) * 5 AS BIGINT) AS bin_start, count(*) AS n_findings
+FROM (""" + _REPEATED_PAIRS + """) GROUP BY 1 ORDER BY 1
+"""

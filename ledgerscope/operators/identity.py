@@ -178,3 +178,19 @@ def link_committee_roster(roster: DataFrame, payees: DataFrame, cohort: DataFram
     return resolve_cohort(matches), match_summary(matches)
 
 
+
+
+# Reference SQL of the identity reports that need no Unicode folding.
+
+IDENTITY_AUDIT_SQL = """
+SELECT count(*) AS n_payees, count(*) FILTER (WHERE len(tax_masks) > 1) AS n_multi_mask FROM payees
+"""
+
+MASK_ROLES_SQL = """
+SELECT payee_id, 'Membro' AS role, CAST(row_number() OVER (ORDER BY precedence, payee_id) AS INTEGER) AS seq
+FROM cohort
+"""
+
+ATTACH_NAMES_SQL = """
+SELECT c.payee_id, c.role, c.precedence, p.name FROM cohort c LEFT JOIN payees p USING (payee_id)
+"""

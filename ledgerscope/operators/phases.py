@@ -88,3 +88,48 @@ def period_concentration(p: DataFrame, cutoff: int = 2020) -> DataFrame:
         F.when(live, F.col("gini")).otherwise(F.lit(0.0)).alias("gini"),
         share(10), share(50), share(100), "_o",
     ).orderBy("_o").drop("_o")
+
+
+# Reference SQL of the phase reports above, cutoff 2020.
+
+_PHASE = "CASE WHEN pay_year < 2020 THEN 'pre' ELSE 'post' END"
+
+PERIOD_SUMMARY_SQL = """
+SELECT """ + _PHASE + """ AS phase, count(*) AS n, sum(gross) AS total, count(DISTINCT payee_id) AS n_payees,
+       CAST(sum(gross) AS DOUBLE) / count(*) AS ticket, CAST(min(pay_year) AS INTEGER) AS first_year,
+       CAST(max(pay_year) AS INTEGER) AS last_year
+FROM payments GROUP BY 1 ORDER BY phase = 'post'
+"""
+
+_PHASE_TOTALS = "v AS (SELECT " + _PHASE + " AS phase, payee_id, sum(gross) AS t FROM payments GROUP BY 1, 2)"
+
+TOP_CONTINUITY_SQL = "WITH " + _PHASE_TOTALS + """,
+r AS (SELECT phase, payee_id, t, row_number() OVER (PARTITION BY phase ORDER BY t DESC, payee_id) AS rk FROM v),
+pre AS (SELECT payee_id, rk AS rank_pre, t AS total_pre FROM r WHERE phase = 'pre'),
+post AS (SELECT payee_id, rk AS rank_post, t AS total_post FROM r WHERE phase = 'post')
+SELECT payee_id, CAST(rank_pre AS BIGINT) AS rank_pre, CAST(total_pre AS DECIMAL(38, 2)) AS total_pre,
+       CAST(rank_post AS BIGINT) AS rank_post, CAST(total_post AS DECIMAL(38, 2)) AS total_post,
+       (rank_pre IS NOT NULL AND rank_post IS NOT NULL) AS in_both,
+       coalesce(rank_pre <= 50 AND rank_post <= 50, false) AS top_in_both
+FROM pre FULL JOIN post USING (payee_id)
+WHERE rank_pre <= 50 OR rank_post <= 50
+ORDER BY coalesce(total_pre, 0) + coalesce(total_post, 0) DESC, payee_id
+"""
+
+PERIOD_CONCENTRATION_SQL = "WITH " + _PHASE_TOTALS + """,
+r AS (SELECT phase, t, CAST(t AS DOUBLE) AS td,
+             row_number() OVER (PARTITION BY phase ORDER BY t, payee_id) AS i,
+             row_number() OVER (PARTITION BY phase ORDER BY t DESC, payee_id) AS d FROM v),
+a AS (SELECT phase, count(*) AS n, sum(t) AS total, sum(td) AS s, sum(i * td) AS w,
+             sum(t) FILTER (WHERE d <= 10) AS t10, sum(t) FILTER (WHERE d <= 50) AS t50,
+             sum(t) FILTER (WHERE d <= 100) AS t100 FROM r GROUP BY phase),
+ph AS (SELECT * FROM (VALUES ('pre', 0), ('post', 1)) x(phase, o))
+SELECT ph.phase,
+       CAST(CASE WHEN coalesce(total, 0) != 0 THEN n ELSE 0 END AS BIGINT) AS n_payees,
+       CAST(CASE WHEN coalesce(total, 0) != 0 THEN total ELSE 0 END AS DECIMAL(38, 2)) AS total,
+       CASE WHEN coalesce(total, 0) != 0 THEN 2 * w / (n * s) - (n + 1.0) / n ELSE 0.0 END AS gini,
+       CASE WHEN coalesce(total, 0) != 0 THEN CAST(t10 AS DOUBLE) / CAST(total AS DOUBLE) ELSE 0.0 END AS top10,
+       CASE WHEN coalesce(total, 0) != 0 THEN CAST(t50 AS DOUBLE) / CAST(total AS DOUBLE) ELSE 0.0 END AS top50,
+       CASE WHEN coalesce(total, 0) != 0 THEN CAST(t100 AS DOUBLE) / CAST(total AS DOUBLE) ELSE 0.0 END AS top100
+FROM ph LEFT JOIN a USING (phase) ORDER BY ph.o
+"""

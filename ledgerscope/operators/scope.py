@@ -30,3 +30,7 @@ def payee_totals(p: DataFrame) -> DataFrame:
 def ticket(total: str = "total", n: str = "n"):
     """Average payment ``total / n`` as a double; NULL when ``n`` is 0."""
     return F.try_divide(F.col(total).cast("double"), F.col(n).cast("double"))
+
+
+# Reference SQL of the scoped ledger with year 2024 and no payee filter.
+SCOPE_PAYMENTS_SQL = "SELECT * FROM payments WHERE pay_year = 2024"

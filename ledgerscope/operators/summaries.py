@@ -147,3 +147,92 @@ def reconcile_totals(p: DataFrame, official_latest: DataFrame) -> DataFrame:
         F.when(F.col("ledger_total") != 0, F.col("ledger_total").cast("double"))))
     has_official = official.select(F.lit(1).alias("_o")).limit(1)
     return both.join(F.broadcast(has_official), how="left_semi").orderBy("year")
+
+
+# Reference SQL of the reports above, over tables registered under their
+# names, with the reports' default parameters.
+
+LEDGER_EXTENT_SQL = """
+SELECT y.pay_year, a.first_year, a.last_year, a.last_import
+FROM (SELECT DISTINCT CAST(pay_year AS INTEGER) AS pay_year FROM payments) y,
+     (SELECT CAST(min(pay_year) AS INTEGER) AS first_year, CAST(max(pay_year) AS INTEGER) AS last_year,
+             max(imported_at) AS last_import FROM payments) a
+"""
+
+OVERVIEW_KPIS_SQL = """
+SELECT count(*) AS n, sum(gross) AS total, count(DISTINCT payee_id) AS n_payees,
+       count(DISTINCT case_id) AS n_cases, count(DISTINCT district) AS n_districts,
+       CAST(sum(gross) AS DOUBLE) / NULLIF(count(*), 0) AS ticket
+FROM payments
+"""
+
+MONTHLY_SERIES_SQL = """
+SELECT period, sum(gross) AS total, count(*) AS n FROM payments GROUP BY period ORDER BY period
+"""
+
+YEAR_MONTH_MATRIX_SQL = """
+SELECT CAST(pay_year AS INTEGER) AS pay_year, CAST(pay_month AS INTEGER) AS pay_month, sum(gross) AS total
+FROM payments GROUP BY 1, 2 ORDER BY 1, 2
+"""
+
+DISTRICT_SUMMARY_SQL = """
+SELECT district, count(*) AS n, sum(gross) AS total, count(DISTINCT payee_id) AS n_payees
+FROM payments WHERE district IS NOT NULL GROUP BY district ORDER BY total DESC, district
+"""
+
+_BUSIEST_PAYEE = """
+WITH busiest AS (SELECT payee_id FROM payments GROUP BY payee_id ORDER BY count(*) DESC, payee_id LIMIT 1)
+"""
+
+PAYEE_STATEMENT_SQL = _BUSIEST_PAYEE + """
+SELECT period, case_id, case_year, gross, district, court, court_no
+FROM payments WHERE payee_id = (SELECT payee_id FROM busiest)
+ORDER BY period, district NULLS LAST
+"""
+
+PAYEE_KPIS_SQL = _BUSIEST_PAYEE + """
+SELECT count(*) AS n, sum(gross) AS total, CAST(sum(gross) AS DOUBLE) / NULLIF(count(*), 0) AS ticket,
+       count(DISTINCT pay_year) AS n_years, count(DISTINCT district) AS n_districts
+FROM payments WHERE payee_id = (SELECT payee_id FROM busiest)
+"""
+
+COMPARE_BY_PAY_YEAR_SQL = """
+SELECT payee_id, CAST(pay_year AS INTEGER) AS pay_year, sum(gross) AS total, count(*) AS n
+FROM payments WHERE payee_id IN (SELECT payee_id FROM cohort) GROUP BY 1, 2
+"""
+
+COMPARE_BY_CASE_YEAR_SQL = """
+SELECT payee_id, CAST(case_year AS INTEGER) AS case_year, sum(gross) AS total, count(*) AS n
+FROM payments WHERE payee_id IN (SELECT payee_id FROM cohort) AND case_year IS NOT NULL GROUP BY 1, 2
+"""
+
+COMPARE_PROFILES_SQL = """
+SELECT payee_id, count(*) AS n, sum(gross) AS total, CAST(sum(gross) AS DOUBLE) / count(*) AS ticket,
+       count(DISTINCT case_id) AS n_cases, count(DISTINCT district) AS n_districts,
+       CAST(min(pay_year) AS INTEGER) AS first_pay_year, CAST(max(pay_year) AS INTEGER) AS last_pay_year,
+       CAST(min(case_year) AS INTEGER) AS first_case_year, CAST(max(case_year) AS INTEGER) AS last_case_year,
+       avg(CAST(pay_year - case_year AS DOUBLE)) AS avg_lag
+FROM payments WHERE payee_id IN (SELECT payee_id FROM cohort) GROUP BY payee_id
+"""
+
+LATEST_OFFICIAL_CTE = """
+latest AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY period_start, period_end
+        ORDER BY coalesce(source_modified, '') DESC, source_id, imported_at, gross, n_requests,
+                 n_reviews, period_label) AS rn
+    FROM official_snapshots) WHERE rn = 1)
+"""
+
+RECONCILE_TOTALS_SQL = "WITH " + LATEST_OFFICIAL_CTE + """,
+ledger AS (SELECT CAST(pay_year AS INTEGER) AS year, sum(gross) AS t FROM payments GROUP BY 1),
+official AS (SELECT CAST(year(period_start) AS INTEGER) AS year, sum(gross) AS t FROM latest GROUP BY 1)
+SELECT coalesce(l.year, o.year) AS year,
+       CAST(coalesce(l.t, 0) AS DECIMAL(38, 2)) AS ledger_total,
+       CAST(coalesce(o.t, 0) AS DECIMAL(38, 2)) AS official_total,
+       CASE WHEN coalesce(l.t, 0) = 0 THEN NULL
+            ELSE CAST(coalesce(l.t, 0) - coalesce(o.t, 0) AS DOUBLE) / CAST(l.t AS DOUBLE) END AS diff_pct
+FROM ledger l FULL JOIN official o ON l.year = o.year
+WHERE EXISTS (SELECT 1 FROM official_snapshots)
+ORDER BY year
+"""

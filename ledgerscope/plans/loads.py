@@ -338,3 +338,20 @@ def export_ranking_csv(ranking: DataFrame, path: str) -> DataFrame:
     ranking.coalesce(1).write.mode("overwrite").option("header", True).option("encoding", "UTF-8") \
         .csv(path)
     return ranking
+
+
+# Reference SQL of the pre-publish checks over the stored tables, and of the
+# public payees table.
+
+_NOT_NULL_SQL = " UNION ALL ".join(
+    f"SELECT '{t}.{c} not null' AS rule, count(*) FILTER (WHERE {c} IS NULL) AS n_violations FROM {t}"
+    for t, cols in NOT_NULL_RULES.items() for c in cols)
+_KEY_SQL = " UNION ALL ".join(
+    f"SELECT '{t} key' AS rule, (SELECT count(*) FROM (SELECT {', '.join(cols)} FROM {t} "
+    f"GROUP BY ALL HAVING count(*) > 1)) AS n_violations"
+    for t, cols in KEY_RULES.items())
+CHECK_CONSTRAINTS_SQL = _NOT_NULL_SQL + " UNION ALL " + _KEY_SQL
+
+PUBLIC_PAYEES_SQL = """
+SELECT payee_id, CAST(coalesce(len(tax_masks), 0) AS INTEGER) AS n_tax_masks FROM payees
+"""

@@ -51,3 +51,28 @@ def refresh_years(source_files: DataFrame, payments: DataFrame, current_year: in
               .when(F.col("_held").isNull(), F.lit("missing")))
     return files.join(held, "pay_year", "left").select(
         "source_id", "pay_year", reason.alias("reason")).where(F.col("reason").isNotNull())
+
+
+# Reference SQL of the file selection and of the reload plan (current year
+# 2026, not forced).
+
+SELECT_DATA_FILES_SQL = r"""
+WITH picked AS (
+  SELECT source_id, label, parent_id, url,
+         CAST(regexp_extract(label, '\b(20\d{2})\b', 1) AS INTEGER) AS pay_year
+  FROM source_files
+  WHERE source_kind = 'payments' AND contains(label, 'Acumulado')
+    AND NOT starts_with(lower(label), 'decreto') AND regexp_matches(label, '\b20\d{2}\b'))
+SELECT source_id, label, parent_id, url, pay_year,
+       CAST(row_number() OVER (ORDER BY pay_year, source_id) AS BIGINT) AS file_seq
+FROM picked
+"""
+
+REFRESH_YEARS_SQL = "WITH files AS (" + SELECT_DATA_FILES_SQL + """),
+held AS (SELECT DISTINCT pay_year FROM payments)
+SELECT source_id, pay_year,
+       CASE WHEN pay_year = 2026 THEN 'current'
+            WHEN pay_year NOT IN (SELECT pay_year FROM held) THEN 'missing' END AS reason
+FROM files
+WHERE pay_year = 2026 OR pay_year NOT IN (SELECT pay_year FROM held)
+"""

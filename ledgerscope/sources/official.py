@@ -69,3 +69,15 @@ def build_official_totals(rows: DataFrame, source_files: DataFrame) -> DataFrame
 def official_totals_table(parsed: DataFrame, imported_at: dt.datetime) -> DataFrame:
     """Parsed totals rows shaped as stored official rows, stamped with the run instant."""
     return parsed.withColumn("imported_at", F.lit(imported_at).cast("timestamp")).select(*OFFICIAL_COLUMNS)
+
+
+# Reference SQL of the latest row per period.
+LATEST_SNAPSHOT_SQL = """
+SELECT period_start, period_end, ref_month, period_label, n_requests, n_reviews, gross, source_id,
+       source_modified, imported_at
+FROM (SELECT *, row_number() OVER (PARTITION BY period_start, period_end
+          ORDER BY coalesce(source_modified, '') DESC, source_id, imported_at, gross, n_requests,
+                   n_reviews, period_label) AS rn
+      FROM official_snapshots)
+WHERE rn = 1
+"""
