@@ -46,12 +46,14 @@ def _date_of(day: Column, month_name: Column, year: Column) -> Column:
 
 
 def period_bounds(text: Column) -> tuple[Column, Column]:
-    """Start and end dates of a period label; NULL when absent or impossible."""
+    """Start and end dates of a period label; both NULL when either is absent
+    or impossible."""
     f = folded(text)
     parts = [F.regexp_extract(f, PERIOD_TEXT, i) for i in range(1, 7)]
     start = _date_of(parts[0], parts[1], parts[2])
     end = _date_of(parts[3], parts[4], parts[5])
-    return start, end
+    both = start.isNotNull() & end.isNotNull()
+    return F.when(both, start), F.when(both, end)
 
 
 def clean_label(text: Column) -> Column:
