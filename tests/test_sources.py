@@ -8,7 +8,7 @@ from decimal import Decimal
 import pytest
 
 from ledgerscope.sources import catalog, listing, manifest, official, payments, workbooks
-from workbook_rows import FILES_SCHEMA, NEW_HEADER, OLD_HEADER, ROWS_SCHEMA, files, n, payment_sheet, t
+from workbook_rows import FILES_SCHEMA, ROWS_SCHEMA, files, n, sample_workbooks, t
 
 SALT = "test-salt"
 
@@ -51,36 +51,8 @@ def test_select_data_files(spark):
     assert sorted(got, key=lambda x: x[2]) == [("7", 2018, 1), ("1", 2024, 2), ("3", 2024, 3)]
 
 
-def _sample(spark):
-    body_new = [
-        [n(1.0), t("Ana Beatriz Souza "), t("***12345***"), t("0000001-00.2015.8.08.0001"), n(90.0), n(0.0),
-         t("R$ 1.234,56"), t("Centro"), n(2.0), t("Vara Cível"), t("0001/1"), t("MARÇO")],
-        [n(2.0), t("ANA BEATRIZ  SOUZA"), t("***.123.4**"), t("0000002-00.2016.8.08.0001"), None, None,
-         n(100.0), t(" Norte "), t("1ª"), t("Vara Criminal"), None, t("abril/2025")],
-        [n(3.0), t("   "), t("x"), t("0000003-00.2016.8.08.0001"), None, None, n(5.0), None, None, None, None,
-         t("Maio")],
-        [n(4.0), t("Carlos Lima"), None, t("proc 9"), None, None, t("0"), None, None, None, None, t("Maio")],
-        [n(5.0), t("Carlos Lima"), None, t("proc 9"), None, None, t("-10,00"), None, None, None, None, t("JAN")],
-        [n(6.0), t("Carlos Lima"), None, t("proc 9"), None, None, t("-10,00")],
-        [n(7.0), t("Carlos Lima"), None, t("proc 9"), None, None, t("-10,00"), None, None, None, None,
-         t("junho")],
-        [],
-        [t("TOTAL"), None, None, None, None, None, n(1324.56)],
-    ]
-    body_old = [[t("Carlos Lima"), t("***999999**"), t("0000005-00.2010.8.08.0001"), n(50.0), n(1.0), n(2.0),
-                 n(60.0), t("Sul"), n(3.0), t("Vara Única"), t("Dezembro")]]
-    rows = (payment_sheet("A", 1, 0, [], [], header_row=0)[:0]
-            + [("A", 1, 0, 0, [t("Capa")])]
-            + payment_sheet("A", 1, 1, NEW_HEADER, body_new, header_row=7)
-            + payment_sheet("B", 2, 0, OLD_HEADER, body_old))
-    wr = spark.createDataFrame(rows, ROWS_SCHEMA)
-    sf = spark.createDataFrame(files([("A", "payments", "2025 - Acumulado", None),
-                                      ("B", "payments", "2019 - Acumulado", None)]), FILES_SCHEMA)
-    return wr, sf
-
-
 def test_detect_headers_and_unify(spark):
-    wr, _ = _sample(spark)
+    wr, _ = sample_workbooks(spark)
     h = {r["source_id"]: r for r in workbooks.detect_headers(wr).collect()}
     assert (h["A"]["sheet_idx"], h["A"]["header_row"]) == (1, 7)
     assert h["A"]["fields"][0] is None and h["A"]["fields"][1] == "name"
@@ -102,7 +74,7 @@ def test_rightmost_duplicate_position_wins(spark):
 
 
 def test_build_ledger_and_payees(spark):
-    wr, sf = _sample(spark)
+    wr, sf = sample_workbooks(spark)
     at = dt.datetime(2026, 5, 1)
     led = payments.build_ledger(wr, sf, SALT, at).collect()
     assert len(led) == 4
@@ -123,7 +95,7 @@ def test_build_ledger_and_payees(spark):
 
 
 def test_payees_first_spelling_follows_load_order(spark):
-    wr, sf = _sample(spark)
+    wr, sf = sample_workbooks(spark)
     ids = {r["name_norm"]: r["name"] for r in payments.build_payees(wr, sf, SALT).collect()}
     assert ids["ana beatriz souza"] == "Ana Beatriz Souza"
 
