@@ -340,6 +340,39 @@ def export_ranking_csv(ranking: DataFrame, path: str) -> DataFrame:
     return ranking
 
 
+def daily_refresh(spark: SparkSession, warehouse: str, rows: DataFrame, source_files: DataFrame,
+                  roster: DataFrame, catalog_responses: DataFrame, current_year: int, salt: str,
+                  public_root: str, private_root: str | None = None,
+                  imported_at: dt.datetime | None = None) -> DataFrame:
+    """The scheduled end-to-end refresh over a warehouse holding the stored
+    ledger, payees, cohort and official totals.
+
+    Reports the catalog's spreadsheets and errors, reloads the current and
+    missing years of the ledger, merges official totals, links the roster,
+    checks every table and publishes both editions. Returns one row per
+    published table with its row count.
+    """
+    imported_at = imported_at or now_utc()
+    resources = report_catalog(catalog_responses)
+    log.info("catalog lists %d spreadsheet resources", resources.count())
+    ledger = refresh_ledger_years(spark, rows, source_files, warehouse, current_year, salt,
+                                  imported_at=imported_at)
+    official = load_official_totals(spark, rows, source_files,
+                                    spark.read.parquet(table_path(warehouse, "official_totals")),
+                                    warehouse, imported_at)
+    payees = spark.read.parquet(table_path(warehouse, "payees"))
+    cohort = link_committee(spark, roster, payees, spark.read.parquet(table_path(warehouse, "cohort")),
+                            warehouse)
+    sources = spark.read.parquet(table_path(warehouse, "sources"))
+    require_clean(check_constraints({"payments": ledger, "payees": payees, "cohort": cohort,
+                                     "official_snapshots": official}))
+    publish_editions(spark, ledger, payees, cohort, official, sources, public_root, private_root)
+    edition = latest_edition(spark, public_root)
+    counts = [(name, spark.read.parquet(f"{edition}/{name}").count())
+              for name in ("payments", "official_totals", "sources", "cohort", "payees")]
+    return spark.createDataFrame(counts, "table string, n_rows bigint")
+
+
 # Reference SQL of the pre-publish checks over the stored tables, and of the
 # public payees table.
 
