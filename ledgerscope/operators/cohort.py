@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.stats import erfc
@@ -53,11 +53,10 @@ def cohort_metrics(p: DataFrame, cohort: DataFrame) -> DataFrame:
     """Profile of each paid member plus the members' combined total."""
     members = p.join(member_ids(cohort), "payee_id", "left_semi")
     prof = members.groupBy("payee_id").agg(*profile_columns(with_case_years=False))
-    everyone = Window.partitionBy()
-    return prof.select(
+    combined = prof.agg(F.sum("total").cast(TOTAL).alias("cohort_total"))
+    return prof.crossJoin(F.broadcast(combined)).select(
         "payee_id", "n", "total", ticket().alias("ticket"), "n_cases", "n_districts",
-        "first_pay_year", "last_pay_year", "avg_lag",
-        F.sum("total").over(everyone).cast(TOTAL).alias("cohort_total"),
+        "first_pay_year", "last_pay_year", "avg_lag", "cohort_total",
     ).orderBy(F.col("total").desc(), F.col("payee_id"))
 
 

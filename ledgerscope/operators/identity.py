@@ -21,9 +21,13 @@ from pyspark.sql import types as T
 
 from ..functions.hashing import pseudonym
 from ..functions.text import name_key, trim_unicode
-from ..tables import bounded_broadcast
+from ..tables import bounded_broadcast, broadcast_if_bounded
 
 MATCH_CUTOFF = 0.85
+# A roster up to this many names has its length windows broadcast; larger
+# ones join names on (length, salt) over SALTS tasks per length.
+ROSTER_BROADCAST_LIMIT = 10_000
+SALTS = 64
 
 # Committee roles and their seniority (1 is the most senior); any other
 # role text ranks 9.
@@ -79,7 +83,8 @@ def match_roster(roster: DataFrame, payees: DataFrame, cutoff: float = MATCH_CUT
     r = roster.where(trim_unicode(F.col("name")) != "").select(
         "roster_seq", "role", F.col("name").alias("input_name"),
         name_key(F.col("name")).alias("name_norm"))
-    r = bounded_broadcast(r)
+    n_roster = roster.count()
+    r = broadcast_if_bounded(r, n_roster)
     names = payees.select("payee_id", "name", name_key(F.col("name")).alias("cand")) \
         .groupBy("cand").agg(F.min_by(F.struct("payee_id", "name"), F.col("payee_id")).alias("p"))
 
@@ -89,7 +94,15 @@ def match_roster(roster: DataFrame, payees: DataFrame, cutoff: float = MATCH_CUT
     rest = r.join(exact.select("roster_seq"), "roster_seq", "left_anti")
     windows = rest.select("roster_seq", "name_norm", F.explode(_length_window(cutoff)).alias("_len"))
     cands = names.withColumn("_len", F.length("cand"))
-    scored = windows.join(cands, "_len", "inner") \
+    if n_roster <= ROSTER_BROADCAST_LIMIT:
+        pairs = cands.join(F.broadcast(windows), "_len", "inner")
+    else:
+        # Few distinct lengths would put all names of one length in one
+        # task; spreading each length over SALTS tasks keeps every pair once.
+        salted = windows.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+        pairs = cands.withColumn("_salt", F.pmod(F.xxhash64("cand"), F.lit(SALTS)).cast("int")) \
+            .join(salted, ["_len", "_salt"], "inner")
+    scored = pairs \
         .withColumn("_score", _similarity(F.col("cand"), F.col("name_norm"))) \
         .where(F.col("_score") >= F.lit(cutoff))
     fuzzy = scored.groupBy("roster_seq").agg(

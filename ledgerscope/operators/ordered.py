@@ -1,8 +1,8 @@
 """Distributed global order: positions and running sums without one partition.
 
 A window with ``orderBy`` and no ``partitionBy`` runs in a single task. Here
-the rows are instead cut into value ranges whose bounds come from one
-approximate-quantile pass; each range is ordered in its own task, and the
+the rows are instead cut into value ranges whose bounds come from one pass
+that reads the row count and an approximate-quantile grid; each range is ordered in its own task, and the
 count and sum of every earlier range, taken from a small per-range table,
 are added as offsets. Rows with equal order values always share a range, so
 the bounds affect balance only, never the result.
@@ -20,24 +20,43 @@ from ..session import materialize
 
 # Rows per value range the bounds aim at; ranges stay far below task memory.
 TARGET_ROWS_PER_RANGE = 200_000
+# Quantile grid read together with the row count in one pass; more ranges
+# than this take a second pass with their own grid.
+GRID = 256
 MAX_RANGES = 20_000
+SKETCH_ACCURACY = 10_000
 
 
-def _range_bounds(df: DataFrame, key: str, n_rows: int) -> list[float]:
-    n_ranges = int(min(MAX_RANGES, max(1, -(-n_rows // TARGET_ROWS_PER_RANGE))))
-    shuffle = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "8"))
-    n_ranges = max(n_ranges, min(shuffle, max(1, n_rows // 1000)))
+def _quantiles(df: DataFrame, key: str, n_ranges: int) -> list[float]:
+    probs = [i / n_ranges for i in range(1, n_ranges)]
+    row = df.agg(F.percentile_approx(key, probs, SKETCH_ACCURACY).alias("b")).first()
+    return [float(v) for v in (row["b"] or []) if v is not None]
+
+
+def _range_bounds(df: DataFrame, key: str, rows_per_range: int = TARGET_ROWS_PER_RANGE) -> list[float]:
+    """Value bounds cutting ``df`` into ranges of about ``rows_per_range`` rows.
+
+    One pass reads the row count and a fixed quantile grid; inputs small
+    enough for one range need no bounds at all.
+    """
+    probs = [i / GRID for i in range(1, GRID)]
+    row = df.agg(F.count(F.lit(1)).alias("n"),
+                 F.percentile_approx(key, probs, SKETCH_ACCURACY).alias("b")).first()
+    n_rows = row["n"]
+    n_ranges = int(min(MAX_RANGES, max(1, -(-n_rows // rows_per_range))))
     if n_ranges <= 1:
         return []
-    probs = [i / n_ranges for i in range(1, n_ranges)]
-    row = df.agg(F.percentile_approx(key, probs, 10_000).alias("b")).first()
-    values = row["b"] or []
-    return sorted({float(v) for v in values if v is not None})
+    if n_ranges <= GRID:
+        grid = [float(v) for v in (row["b"] or []) if v is not None]
+        picks = [grid[min(len(grid) - 1, (i * GRID) // n_ranges - 1)] for i in range(1, n_ranges)]
+    else:
+        picks = _quantiles(df, key, n_ranges)
+    return sorted(set(picks))
 
 
 def ordered_scan(df: DataFrame, order_col: str, tiebreak: Sequence[str] = (), *,
                  descending: bool = False, groups: Sequence[str] = (),
-                 value: str | None = None) -> DataFrame:
+                 value: str | None = None, rows_per_range: int = TARGET_ROWS_PER_RANGE) -> DataFrame:
     """Add ``pos`` (1-based place within its group), ``group_n`` and, when
     ``value`` is given, ``run_sum`` (running sum through this row) and
     ``group_sum``.
@@ -51,8 +70,7 @@ def ordered_scan(df: DataFrame, order_col: str, tiebreak: Sequence[str] = (), *,
     groups = list(groups)
     base = materialize(df.withColumn("_key", F.col(order_col).cast("double")
                                      * F.lit(-1.0 if descending else 1.0)))
-    n_rows = base.count()
-    bounds = _range_bounds(base, "_key", n_rows)
+    bounds = _range_bounds(base, "_key", rows_per_range)
     if bounds:
         splits = [float("-inf")] + bounds + [float("inf")]
         ranged = Bucketizer(splits=splits, inputCol="_key", outputCol="_range",

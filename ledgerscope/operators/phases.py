@@ -46,12 +46,15 @@ def top_continuity(p: DataFrame, cutoff: int = 2020, top: int = 50) -> DataFrame
     """
     ranked = ordered_scan(phase_totals(p, cutoff), "total", ["payee_id"], descending=True,
                           groups=["phase"])
+    # At most 2 x top payees qualify; both sides are cut to them before the
+    # full join, so no payee-sized join is needed.
+    leaders = F.broadcast(ranked.where(F.col("pos") <= top).select("payee_id").distinct())
+    ranked = ranked.join(leaders, "payee_id", "left_semi")
     pre = ranked.where(F.col("phase") == "pre").select(
         "payee_id", F.col("pos").cast("long").alias("rank_pre"), F.col("total").alias("total_pre"))
     post = ranked.where(F.col("phase") == "post").select(
         "payee_id", F.col("pos").cast("long").alias("rank_post"), F.col("total").alias("total_post"))
-    both = pre.join(post, "payee_id", "full").where(
-        (F.col("rank_pre") <= top) | (F.col("rank_post") <= top))
+    both = pre.join(post, "payee_id", "full")
     zero = F.lit(0).cast(TOTAL)
     return both.select(
         "payee_id", "rank_pre", "total_pre", "rank_post", "total_post",

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ..operators import identity as I
 from ..operators.concentration import top_payees_flagged
 from ..session import job_folder
-from ..sources import catalog, listing, manifest, official, payments, workbooks
+from ..sources import listing, manifest, official, payments, workbooks
 from ..tables import read_table
 from . import loads
 

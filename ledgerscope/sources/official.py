@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import clean_label, period_bounds
 from ..functions.money import official_amount, official_count
-from ..tables import OFFICIAL_COLUMNS, bounded_broadcast
+from ..tables import OFFICIAL_COLUMNS, broadcast_if_bounded
 
 
 def latest_snapshot(df: DataFrame) -> DataFrame:
@@ -28,8 +28,9 @@ def latest_snapshot(df: DataFrame) -> DataFrame:
 def totals_rows(rows: DataFrame, source_files: DataFrame) -> DataFrame:
     """Sheet rows of the files whose kind is 'totals', with the file's
     catalog modification time."""
-    files = bounded_broadcast(source_files.where(F.col("source_kind") == "totals")
-                              .select("source_id", F.col("last_modified").alias("source_modified")))
+    files = broadcast_if_bounded(source_files.where(F.col("source_kind") == "totals")
+                                 .select("source_id", F.col("last_modified").alias("source_modified")),
+                                 source_files.count())
     return rows.join(files, "source_id", "inner")
 
 

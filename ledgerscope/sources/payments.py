@@ -17,7 +17,7 @@ from ..functions.dates import case_year, month_number
 from ..functions.hashing import pseudonym
 from ..functions.money import payment_amount
 from ..functions.text import cell_text, name_key
-from ..tables import LEDGER_COLUMNS, bounded_broadcast
+from ..tables import LEDGER_COLUMNS, broadcast_if_bounded
 from .manifest import select_data_files
 from .workbooks import unify_layouts
 
@@ -37,9 +37,13 @@ def derive_case_year(unified: DataFrame) -> DataFrame:
                           case_year(F.col("case_id.text")).alias("case_year"))
 
 
-def _selected(rows: DataFrame, source_files: DataFrame) -> tuple[DataFrame, DataFrame]:
-    files = bounded_broadcast(select_data_files(source_files).select("source_id", "pay_year", "file_seq"))
-    return rows.join(files.select("source_id"), "source_id", "left_semi"), files
+def _selected(rows: DataFrame, source_files: DataFrame) -> tuple[DataFrame, DataFrame, int]:
+    """Rows of the selected payment files, the selected files, and the
+    manifest's row count, which bounds every per-file table."""
+    n_files = source_files.count()
+    files = broadcast_if_bounded(select_data_files(source_files).select("source_id", "pay_year", "file_seq"),
+                                 n_files)
+    return rows.join(files.select("source_id"), "source_id", "left_semi"), files, n_files
 
 
 def _period(year: Column, month: Column) -> Column:
@@ -49,8 +53,8 @@ def _period(year: Column, month: Column) -> Column:
 def derive_periods(rows: DataFrame, source_files: DataFrame) -> DataFrame:
     """Pay month read from each unified row of a selected file, the file's
     year, and the first day of that month."""
-    picked, files = _selected(rows, source_files)
-    u = unify_layouts(picked).join(files, "source_id", "inner")
+    picked, files, n_files = _selected(rows, source_files)
+    u = unify_layouts(picked, max_files=n_files).join(files, "source_id", "inner")
     month = month_number(F.col("pay_month.text"))
     return u.select("source_id", "sheet_idx", "row_idx", F.col("pay_year").cast("int"),
                     month.cast("int").alias("pay_month")) \
@@ -64,8 +68,8 @@ def accepted_rows(rows: DataFrame, source_files: DataFrame) -> DataFrame:
     A row is kept when name, case number and pay month are present and gross
     is present and not zero; negative gross stays and identical rows all stay.
     """
-    picked, files = _selected(rows, source_files)
-    u = unify_layouts(picked).join(files, "source_id", "inner")
+    picked, files, n_files = _selected(rows, source_files)
+    u = unify_layouts(picked, max_files=n_files).join(files, "source_id", "inner")
     month = month_number(F.col("pay_month.text")).cast("int")
     out = u.select(
         "source_id", "file_seq", "sheet_idx", "row_idx",

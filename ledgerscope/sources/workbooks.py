@@ -9,11 +9,11 @@ array lookups, so no row ever leaves its scan task except for that join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import header_key
-from ..tables import bounded_broadcast
+from ..tables import bounded_broadcast, broadcast_if_bounded
 
 # Folded header texts and the ledger field each one names.
 HEADER_ALIASES = {
@@ -92,18 +92,21 @@ def _field_positions(headers: DataFrame) -> DataFrame:
     return headers.select("source_id", "sheet_idx", "header_row", *cols)
 
 
-def unify_layouts(rows: DataFrame, headers: DataFrame | None = None) -> DataFrame:
+def unify_layouts(rows: DataFrame, headers: DataFrame | None = None,
+                  max_files: int | None = None) -> DataFrame:
     """Every row below its file's header, projected onto the twelve fields.
 
     Only the header's sheet is read. When several positions map to one
     field, the rightmost position the row reaches wins; positions beyond the
     row and fields the header lacks give NULL. Cells are copied unchanged.
-    The header table has one row per file, so it is broadcast after a size
-    check.
+    The header table has one row per file, so it is broadcast when
+    ``max_files`` (the size of the manifest the rows come from) bounds it, or
+    else after counting it.
     """
     if headers is None:
         headers = detect_headers(rows)
-    at = bounded_broadcast(_field_positions(headers))
+    positions = _field_positions(headers)
+    at = bounded_broadcast(positions) if max_files is None else broadcast_if_bounded(positions, max_files)
     body = rows.join(at, ["source_id", "sheet_idx"], "inner").where(F.col("row_idx") > F.col("header_row"))
     width = F.size("cells")
     picks = []

@@ -46,3 +46,9 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Dat
     """Broadcast ``df`` only when a count proves it holds at most ``max_rows``
     rows; beyond that the join shuffles both sides instead."""
     return F.broadcast(df) if df.count() <= max_rows else df
+
+
+def broadcast_if_bounded(df: DataFrame, bound: int, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Broadcast ``df`` when ``bound``, a proven upper limit of its rows (such
+    as the row count of the manifest it derives from), is within ``max_rows``."""
+    return F.broadcast(df) if bound <= max_rows else df

@@ -107,3 +107,10 @@ def test_public_edition_cannot_link(spark, roster):
     stored = spark.createDataFrame([("ADV_1", "Membro", 5)], "payee_id string, role string, precedence int")
     cohort, _ = I.link_committee_roster(roster, public, stored)
     assert [r["payee_id"] for r in cohort.collect()] == ["ADV_1"]
+
+
+def test_salted_join_for_large_rosters_gives_same_matches(spark, payees, roster, monkeypatch):
+    small = sorted(tuple(r) for r in I.match_roster(roster, payees).collect())
+    monkeypatch.setattr(I, "ROSTER_BROADCAST_LIMIT", 0)
+    salted = sorted(tuple(r) for r in I.match_roster(roster, payees).collect())
+    assert salted == small

@@ -170,18 +170,36 @@ def test_cohort_sample_is_stable_and_sized(spark):
     assert K.cohort_sample(p, cohort(spark, ["zz"])).count() == 0
 
 
-def test_ordered_scan_equals_plain_window(spark):
-    p = ledger(spark, [(f"p{i % 300:03d}", (i * 37) % 211 + 1) for i in range(3000)])
+@pytest.mark.parametrize("rows_per_range", [200_000, 37, 2])
+def test_ordered_scan_equals_plain_window(spark, rows_per_range):
+    p = ledger(spark, [(f"p{i % 900:03d}", (i * 37) % 211 + 1) for i in range(3000)])
     v = p.groupBy("payee_id").agg(F.sum("gross").alias("total")).repartition(7)
-    got = {r["payee_id"]: (r["pos"], r["run_sum"]) for r in
-           ordered_scan(v, "total", ["payee_id"], descending=True, value="total").collect()}
+    got = {r["payee_id"]: (r["pos"], r["run_sum"], r["group_n"]) for r in
+           ordered_scan(v, "total", ["payee_id"], descending=True, value="total",
+                        rows_per_range=rows_per_range).collect()}
     w = Window.orderBy(F.col("total").desc(), "payee_id")
-    want = {r["payee_id"]: (r["pos"], r["run_sum"]) for r in
+    want = {r["payee_id"]: (r["pos"], r["run_sum"], 900) for r in
             v.select("payee_id", F.row_number().over(w).alias("pos"),
                      F.sum("total").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("run_sum")).collect()}
     assert got == want
 
 
+def test_ordered_scan_groups_with_many_ranges(spark):
+    df = spark.createDataFrame([("a" if i % 3 else "b", float(i % 50)) for i in range(600)], "g string, v double")
+    got = sorted((r["g"], r["v"], r["pos"], r["group_n"]) for r in
+                 ordered_scan(df, "v", groups=["g"], rows_per_range=10).collect())
+    w = Window.partitionBy("g").orderBy("v")
+    ranked = df.select("g", "v", F.row_number().over(w).alias("pos"), F.count("*").over(Window.partitionBy("g")).alias("n"))
+    # Equal values may take their positions in either order; compare the multiset per value.
+    want = sorted((r["g"], r["v"], r["pos"], r["n"]) for r in ranked.collect())
+    assert [(g, v, n) for g, v, _, n in got] == [(g, v, n) for g, v, _, n in want]
+    pos_by_value = {}
+    for g, v, pos, _ in got:
+        pos_by_value.setdefault((g, v), set()).add(pos)
+    for g, v, pos, _ in want:
+        assert pos in pos_by_value[(g, v)]
+
+
 def test_exact_quantiles_interpolate(spark):
     df = spark.createDataFrame([(float(x),) for x in (1, 2, 3, 10)], "v double")
     r = exact_quantiles(df, "v", {"p95": 0.95, "p50": 0.5}).first()
