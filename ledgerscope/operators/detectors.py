@@ -37,12 +37,14 @@ def monthly_spikes(p: DataFrame, year: int | None = None, payee: str | None = No
     """
     s = scope_payments(p, year, payee)
     monthly = s.groupBy("payee_id", "period").agg(F.sum("gross").cast(TOTAL).alias("month_total"))
-    typical = monthly.groupBy("payee_id").agg(
-        F.count(F.lit(1)).alias("_months"),
-        F.median(F.col("month_total").cast("double")).alias("median"),
-    ).where((F.col("_months") >= min_months) & (F.col("median") > 0))
+    # A payee has at most one row per month, so its window stays small even
+    # for the payee with the most payments.
+    per_payee = Window.partitionBy("payee_id")
+    typical = monthly.withColumn("_months", F.count(F.lit(1)).over(per_payee)) \
+        .withColumn("median", F.median(F.col("month_total").cast("double")).over(per_payee)) \
+        .where((F.col("_months") >= min_months) & (F.col("median") > 0))
     ratio = F.col("month_total").cast("double") / F.col("median")
-    return monthly.join(typical, "payee_id").where(
+    return typical.where(
         F.col("month_total").cast("double") >= F.lit(k) * F.col("median")
     ).select("payee_id", "period", "month_total", "median", ratio.alias("ratio")) \
         .orderBy(F.col("ratio").desc(), F.col("payee_id"), F.col("period")).limit(limit)
