@@ -11,10 +11,12 @@ the bounds affect balance only, never the result.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..session import materialize
 
@@ -25,6 +27,8 @@ TARGET_ROWS_PER_RANGE = 200_000
 GRID = 256
 MAX_RANGES = 20_000
 SKETCH_ACCURACY = 10_000
+# Sampled rows per sub-range when a heavy value is split along its tie-break.
+SAMPLE_PER_SPLIT = 100
 
 
 def _quantiles(df: DataFrame, key: str, n_ranges: int) -> list[float]:
@@ -54,6 +58,36 @@ def _range_bounds(df: DataFrame, key: str, rows_per_range: int = TARGET_ROWS_PER
     return sorted(set(picks))
 
 
+def _sub_splits(ranged: DataFrame, groups: list[str], sub_cols: list[str], rows_per_range: int,
+                oversized: list[tuple]) -> dict[tuple, list[tuple]]:
+    """Split points, in tie-break order, for every value holding more than
+    ``rows_per_range`` rows inside an oversized range.
+
+    A bounded sample (about SAMPLE_PER_SPLIT rows per wanted sub-range) of
+    each heavy value's tie-break columns is gathered; its quantiles become the
+    split points. Sampling affects balance only: every row still lands in
+    exactly one sub-range, ordered consistently with the tie-break.
+    """
+    in_oversized = F.struct(*groups, "_range").isin([F.struct(*[F.lit(v) for v in key]) for key in oversized])
+    heavy = ranged.where(in_oversized).groupBy(*groups, "_range", "_key").agg(F.count(F.lit(1)).alias("_c")) \
+        .where(F.col("_c") > rows_per_range).collect()
+    splits: dict[tuple, list[tuple]] = {}
+    for h in heavy:
+        key = tuple(h[c] for c in groups) + (h["_range"], h["_key"])
+        parts = -(-h["_c"] // rows_per_range)
+        fraction = min(1.0, SAMPLE_PER_SPLIT * parts / h["_c"])
+        cond = F.col("_key") == F.lit(h["_key"])
+        for c in groups:
+            cond = cond & (F.col(c) == F.lit(h[c]))
+        sample = sorted(tuple(r) for r in ranged.where(cond).sample(fraction=fraction, seed=17)
+                        .select(*sub_cols).collect())
+        if len(sample) < 2:
+            continue
+        picks = sorted({sample[(i * len(sample)) // parts] for i in range(1, parts)})
+        splits[key] = picks
+    return splits
+
+
 def ordered_scan(df: DataFrame, order_col: str, tiebreak: Sequence[str] = (), *,
                  descending: bool = False, groups: Sequence[str] = (),
                  value: str | None = None, rows_per_range: int = TARGET_ROWS_PER_RANGE) -> DataFrame:
@@ -63,13 +97,21 @@ def ordered_scan(df: DataFrame, order_col: str, tiebreak: Sequence[str] = (), *,
 
     Order is ``order_col`` (descending when asked) then ``tiebreak``
     ascending. ``groups`` must have few distinct values (phases, cohort or
-    rest): the per-range table, broadcast back, has ranges x groups rows.
-    The input is checkpointed once so that the bound pass and the scan read
-    the same rows.
+    rest): the per-range summary has ranges x groups rows. The input is
+    checkpointed once so that every pass reads the same rows.
+
+    A value shared by more rows than a range should hold is split further
+    along the tie-break order (or, without a tie-break, along a row id, since
+    equal values may take their places in any order), so no single value
+    ever lands in one task.
     """
     groups = list(groups)
-    base = materialize(df.withColumn("_key", F.col(order_col).cast("double")
-                                     * F.lit(-1.0 if descending else 1.0)))
+    tiebreak = list(tiebreak)
+    base = df.withColumn("_key", F.col(order_col).cast("double") * F.lit(-1.0 if descending else 1.0))
+    if not tiebreak:
+        base = base.withColumn("_tie", F.monotonically_increasing_id())
+    base = materialize(base)
+    sub_cols = tiebreak or ["_tie"]
     bounds = _range_bounds(base, "_key", rows_per_range)
     if bounds:
         splits = [float("-inf")] + bounds + [float("inf")]
@@ -78,20 +120,58 @@ def ordered_scan(df: DataFrame, order_col: str, tiebreak: Sequence[str] = (), *,
     else:
         ranged = base.withColumn("_range", F.lit(0.0))
 
-    part = groups + ["_range"]
-    agg = [F.count(F.lit(1)).alias("_n")]
-    if value:
-        agg.append(F.sum(value).alias("_s"))
-    per_range = ranged.groupBy(*part).agg(*agg)
-    before = Window.partitionBy(*groups).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    whole = Window.partitionBy(*groups)
-    per_range = per_range.withColumn("_off_n", F.coalesce(F.sum("_n").over(before), F.lit(0))) \
-        .withColumn("group_n", F.sum("_n").over(whole))
-    if value:
-        zero = F.lit(0).cast(per_range.schema["_s"].dataType)
-        per_range = per_range.withColumn("_off_s", F.coalesce(F.sum("_s").over(before), zero)) \
-            .withColumn("group_sum", F.sum("_s").over(whole))
-    per_range = per_range.drop("_n", "_s")
+    def summary(frame: DataFrame, part: list[str]) -> tuple[list, object]:
+        agg = [F.count(F.lit(1)).alias("_n")]
+        if value:
+            agg.append(F.sum(value).alias("_s"))
+        summ = frame.groupBy(*part).agg(*agg)
+        return summ.collect(), (summ.schema["_s"].dataType if value else None)
+
+    stats, sum_type = summary(ranged, groups + ["_range"])
+    oversized = [tuple(r[c] for c in groups) + (r["_range"],) for r in stats if r["_n"] > 2 * rows_per_range]
+    heavy = _sub_splits(ranged, groups, sub_cols, rows_per_range, oversized) if oversized else {}
+    if heavy:
+        key_cols = groups + ["_range", "_key"]
+        range_cols = groups + ["_range"]
+
+        def ddl(cols):
+            return "struct<" + ",".join(f"`{c}`:{ranged.schema[c].dataType.simpleString()}" for c in cols) + ">"
+
+        def lit_struct(values, cols):
+            return F.struct(*[F.lit(e).alias(c) for e, c in zip(values, cols)])
+
+        split_map = F.create_map(*[x for k, v in heavy.items() for x in (
+            lit_struct(k, key_cols), F.array(*[lit_struct(t, sub_cols) for t in v]))]) \
+            .cast(f"map<{ddl(key_cols)},array<{ddl(sub_cols)}>>")
+        per_range_heavy: dict[tuple, list[float]] = {}
+        for k in heavy:
+            per_range_heavy.setdefault(k[:-1], []).append(k[-1])
+        heavy_map = F.create_map(*[x for k, v in per_range_heavy.items() for x in (
+            lit_struct(k, range_cols), F.array(*[F.lit(h) for h in sorted(v)]))]) \
+            .cast(f"map<{ddl(range_cols)},array<double>>")
+        # Segments keep value order inside a range: the rows below the first
+        # heavy value, that value's sub-ranges, the rows up to the next one...
+        hv = F.coalesce(F.try_element_at(heavy_map, F.struct(*[F.col(c) for c in range_cols])),
+                        F.array().cast("array<double>"))
+        seg = F.size(F.filter(hv, lambda h: h < F.col("_key"))) * 2 \
+            + F.when(F.array_contains(hv, F.col("_key")), 1).otherwise(0)
+        points = F.try_element_at(split_map, F.struct(*[F.col(c) for c in key_cols]))
+        me = F.struct(*[F.col(c) for c in sub_cols])
+        ranged = ranged.withColumn("_seg", seg.cast("int")) \
+            .withColumn("_sub", F.coalesce(F.size(F.filter(points, lambda t: t < me)), F.lit(0)))
+        stats, sum_type = summary(ranged, groups + ["_range", "_seg", "_sub"])
+    else:
+        ranged = ranged.withColumn("_seg", F.lit(0)).withColumn("_sub", F.lit(0))
+        stats = [dict(r.asDict(), _seg=0, _sub=0) for r in stats]
+    part = groups + ["_range", "_seg", "_sub"]
+    zero = Decimal(0) if isinstance(sum_type, T.DecimalType) else (
+        0.0 if isinstance(sum_type, (T.DoubleType, T.FloatType)) else 0)
+    offsets = _prefix_offsets([r if isinstance(r, dict) else r.asDict() for r in stats], groups, value, zero)
+    schema = ", ".join([f"`{c}` {ranged.schema[c].dataType.simpleString()}" for c in part]
+                       + ["_off_n long", "group_n long"]
+                       + ([f"_off_s {sum_type.simpleString()}", f"group_sum {sum_type.simpleString()}"]
+                          if value else []))
+    per_range = df.sparkSession.createDataFrame(offsets, schema)
 
     order = F.col(order_col).desc() if descending else F.col(order_col).asc()
     local = Window.partitionBy(*part).orderBy(order, *[F.col(c).asc() for c in tiebreak])
@@ -100,7 +180,29 @@ def ordered_scan(df: DataFrame, order_col: str, tiebreak: Sequence[str] = (), *,
     if value:
         running = local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         out = out.withColumn("run_sum", F.col("_off_s") + F.sum(value).over(running))
-    return out.drop("_key", "_range", "_off_n", "_off_s")
+    return out.drop("_key", "_range", "_seg", "_sub", "_tie", "_off_n", "_off_s")
+
+
+def _prefix_offsets(stats: list[dict], groups: list[str], value: str | None, zero=0) -> list[tuple]:
+    """Rows and sums before each (range, segment, sub-range) of its group, and
+    the group totals."""
+    by_group: dict[tuple, list[dict]] = {}
+    for r in stats:
+        by_group.setdefault(tuple(r[c] for c in groups), []).append(r)
+    out = []
+    for g, rows in by_group.items():
+        rows.sort(key=lambda r: (r["_range"], r["_seg"], r["_sub"]))
+        total_n = sum(r["_n"] for r in rows)
+        total_s = sum((r["_s"] for r in rows if r.get("_s") is not None), zero) if value else None
+        seen_n, seen_s = 0, zero
+        for r in rows:
+            row = list(g) + [r["_range"], r["_seg"], r["_sub"], seen_n, total_n]
+            if value:
+                row += [seen_s, total_s]
+                seen_s += r["_s"] if r["_s"] is not None else 0
+            out.append(tuple(row))
+            seen_n += r["_n"]
+    return out
 
 
 def exact_quantiles(df: DataFrame, value: str, probs: dict[str, float],

@@ -217,12 +217,50 @@ def test_results_do_not_depend_on_partitioning(spark):
 
 def test_row_window_is_partitioned_by_value_range(spark):
     p = ledger(spark, [(f"p{i}", i) for i in range(1, 3000)])
-    df = R.pareto_curve(p)
+    v = p.groupBy("payee_id").agg(F.sum("gross").alias("total"))
+    df = ordered_scan(v, "total", ["payee_id"], descending=True, value="total", rows_per_range=100)
     df.collect()
-    lines = [x.strip() for x in df._jdf.queryExecution().executedPlan().toString().split("\n")]
-    # The per-row window runs per value range, never over all rows at once.
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    lines = [x.strip() for x in plan.split("\n")]
+    # The per-row window runs per value range, never over all rows at once,
+    # and no exchange gathers rows into a single partition.
     assert any(x.startswith("+- Window [row_number() windowspecdefinition(_range") for x in lines)
-    # A single-partition exchange only ever gathers the per-range summary.
-    for i, x in enumerate(lines):
-        if "Exchange SinglePartition" in x:
-            assert "_range" in lines[i + 1]
+    assert "SinglePartition" not in plan
+
+
+def test_heavy_value_is_split_and_positions_stay_exact(spark, monkeypatch):
+    import ledgerscope.operators.ordered as O
+
+    seen = {}
+    original = O._sub_splits
+
+    def spy(*args, **kwargs):
+        out = original(*args, **kwargs)
+        seen["splits"] = out
+        return out
+
+    monkeypatch.setattr(O, "_sub_splits", spy)
+    # A third of the payees share one total; the rest are spread out.
+    rows = [(f"h{i:04d}", 500) for i in range(400)] + [(f"p{i:04d}", i + 1) for i in range(800)]
+    v = ledger(spark, rows).groupBy("payee_id").agg(F.sum("gross").alias("total"))
+    got = {r["payee_id"]: (r["pos"], r["run_sum"]) for r in
+           ordered_scan(v, "total", ["payee_id"], value="total", rows_per_range=50).collect()}
+    w = Window.orderBy("total", "payee_id")
+    want = {r["payee_id"]: (r["pos"], r["run_sum"]) for r in
+            v.select("payee_id", F.row_number().over(w).alias("pos"),
+                     F.sum("total").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("run_sum")).collect()}
+    assert got == want
+    assert any(len(points) >= 4 for points in seen["splits"].values())
+
+
+def test_heavy_value_without_tiebreak_keeps_quantiles_exact(spark):
+    df = spark.createDataFrame([(7.0,)] * 300 + [(float(i),) for i in range(100)], "v double")
+    from ledgerscope.operators import ordered as O
+    scanned = O.ordered_scan(df, "v", rows_per_range=40)
+    positions = sorted(r["pos"] for r in scanned.collect())
+    assert positions == list(range(1, 401))
+    r = exact_quantiles(df, "v", {"p50": 0.5, "p99": 0.99}).first()
+    values = sorted([7.0] * 300 + [float(i) for i in range(100)])
+    h = 1 + 399 * 0.99
+    assert r["p50"] == 7.0
+    assert r["p99"] == pytest.approx(values[int(h) - 1] + (h - int(h)) * (values[int(h)] - values[int(h) - 1]))
