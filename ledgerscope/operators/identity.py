@@ -144,8 +144,11 @@ def attach_names(df: DataFrame, payees: DataFrame, id_col: str = "payee_id") ->
     """``df`` with each row's real name (NULL for unknown ids).
 
     Payees are first cut down to the ids ``df`` holds (a semi-join with the
-    small side broadcast), so the name table is never shuffled whole.
+    small side broadcast), so the name table is never shuffled whole. On a
+    public edition, whose payees carry no names, ``df`` is returned unchanged.
     """
+    if not has_names(payees):
+        return df
     ids = bounded_broadcast(df.select(F.col(id_col).alias("payee_id")).distinct())
     named = payees.join(ids, "payee_id", "left_semi").select(
         F.col("payee_id").alias("_nid"), F.col("name"))

@@ -114,3 +114,9 @@ def test_salted_join_for_large_rosters_gives_same_matches(spark, payees, roster,
     monkeypatch.setattr(I, "ROSTER_BROADCAST_LIMIT", 0)
     salted = sorted(tuple(r) for r in I.match_roster(roster, payees).collect())
     assert salted == small
+
+
+def test_attach_names_on_public_edition_is_unchanged(spark):
+    public = spark.createDataFrame([("ADV_1", 1)], "payee_id string, n_tax_masks int")
+    cohort = spark.createDataFrame([("ADV_1", "Membro", 5)], "payee_id string, role string, precedence int")
+    assert I.attach_names(cohort, public).columns == cohort.columns
