@@ -72,9 +72,7 @@ def cohort_vs_rest(p: DataFrame, cohort: DataFrame) -> DataFrame:
     """Median and mean of six payee metrics per group, ratio of medians and level."""
     m = payee_metrics(p, cohort)
     long = m.unpivot(["payee_id", "grp"], list(METRICS), "metric", "value")
-    med = exact_quantiles(long, "value", {"median": 0.5}, groups=["metric", "grp"])
-    mean = long.groupBy("metric", "grp").agg(F.avg("value").alias("mean"))
-    stats = med.join(mean, ["metric", "grp"], "full")
+    stats = exact_quantiles(long, "value", {"median": 0.5}, groups=["metric", "grp"], extra={"mean": F.avg})
     wide = stats.groupBy("metric").agg(
         F.max(F.when(F.col("grp") == "cohort", F.col("median"))).alias("cohort_median"),
         F.max(F.when(F.col("grp") == "cohort", F.col("mean"))).alias("cohort_mean"),
@@ -125,11 +123,9 @@ def cohort_yearly(p: DataFrame, cohort: DataFrame) -> DataFrame:
 def cohort_describe(p: DataFrame, cohort: DataFrame) -> DataFrame:
     """Descriptive statistics of payee totals per group; always two rows."""
     t = cohort_totals(p, cohort).withColumn("value", F.col("total").cast("double"))
-    basic = t.groupBy("grp").agg(
-        F.count(F.lit(1)).alias("n"), F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("stddev"), F.min("value").alias("min"), F.max("value").alias("max"))
-    qs = exact_quantiles(t, "value", DESCRIBE_QUANTILES, groups=["grp"]).drop("n")
-    out = _two_groups(basic.join(qs, "grp", "left"))
+    stats = exact_quantiles(t, "value", DESCRIBE_QUANTILES, groups=["grp"],
+                            extra={"mean": F.avg, "stddev": F.stddev_samp, "min": F.min, "max": F.max})
+    out = _two_groups(stats)
     return out.select("grp", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"), "mean", "stddev",
                       "min", *DESCRIBE_QUANTILES, "max")
 

@@ -206,13 +206,14 @@ def _prefix_offsets(stats: list[dict], groups: list[str], value: str | None, zer
 
 
 def exact_quantiles(df: DataFrame, value: str, probs: dict[str, float],
-                    groups: Sequence[str] = ()) -> DataFrame:
+                    groups: Sequence[str] = (), extra: dict | None = None) -> DataFrame:
     """Linearly interpolated quantiles per group (position 1 + (n - 1) * q).
 
     Reads the two order statistics around each position from the ordered
     scan, so no task ever holds a whole group. Returns one row per group with
     ``n`` and one double column per name in ``probs``; NULL-valued rows are
-    skipped.
+    skipped. ``extra`` maps further output names to aggregate functions of
+    the value column (mean, deviation, ...), computed in the same pass.
     """
     groups = list(groups)
     vals = df.where(F.col(value).isNotNull()).select(*groups, F.col(value).cast("double").alias("_v"))
@@ -224,8 +225,10 @@ def exact_quantiles(df: DataFrame, value: str, probs: dict[str, float],
         picks += [F.max(F.when(F.col("pos") == lo, F.col("_v"))).alias(f"_{name}_lo"),
                   F.max(F.when(F.col("pos") == hi, F.col("_v"))).alias(f"_{name}_hi"),
                   F.first(h - lo).alias(f"_{name}_f")]
-    agg = scanned.groupBy(*groups).agg(F.max("group_n").alias("n"), *picks)
-    cols = [*groups, "n"]
+    extra = extra or {}
+    more = [fn(F.col("_v")).alias(name) for name, fn in extra.items()]
+    agg = scanned.groupBy(*groups).agg(F.max("group_n").alias("n"), *more, *picks)
+    cols = [*groups, "n", *extra]
     for name in probs:
         lo, hi, f = F.col(f"_{name}_lo"), F.col(f"_{name}_hi"), F.col(f"_{name}_f")
         cols.append((lo + f * (hi - lo)).alias(name))
