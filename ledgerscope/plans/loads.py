@@ -189,15 +189,18 @@ def refresh_ledger_years(spark: SparkSession, rows: DataFrame, source_files: Dat
 
     Years come from ``refresh_years``. Their new rows are written with
     dynamic partition overwrite, so every other year's files stay untouched
-    and each reloaded year is swapped whole at commit; a stopped run is
-    simply run again. New names and masks are merged into ``payees`` and
+    and each reloaded year is swapped whole at commit; a reloaded year
+    without new rows gets an empty partition. A stopped run is simply run
+    again. New names and masks are merged into ``payees`` and
     lineage rows of the reloaded files are replaced. Returns the new ledger.
     """
     imported_at = imported_at or now_utc()
     ledger_path = table_path(warehouse, "payments")
     stored = spark.read.parquet(ledger_path)
-    plan = refresh_years(source_files, stored, current_year, force)
-    reload_ids = plan.select("source_id")
+    # The plan is read before anything is written: it is one row per file.
+    plan_rows = refresh_years(source_files, stored, current_year, force).collect()
+    reload_ids = spark.createDataFrame([(r["source_id"],) for r in plan_rows], "source_id string")
+    reloaded = {r["pay_year"] for r in plan_rows}
     picked = rows.join(F.broadcast(reload_ids), "source_id", "left_semi")
     accepted = materialize(accepted_rows(picked, source_files))
     new_rows = ledger_from_accepted(accepted, salt, imported_at)
@@ -216,7 +219,13 @@ def refresh_ledger_years(spark: SparkSession, rows: DataFrame, source_files: Dat
     old_lineage = spark.read.parquet(sources_path) if path_exists(spark, sources_path) else None
     lineage = materialize(_merge_lineage(old_lineage, lineage))
 
+    new_rows = materialize(new_rows)
     _write(_ledger_sorted(new_rows), ledger_path, "pay_year", dynamic=True)
+    # A reloaded year whose files yield no rows must end up empty, not old:
+    # its partition is replaced by an empty one.
+    written = {r["pay_year"] for r in new_rows.select("pay_year").distinct().collect()}
+    for year in sorted(reloaded - written):
+        new_rows.limit(0).drop("pay_year").write.mode("overwrite").parquet(f"{ledger_path}/pay_year={year}")
     _write(payees, payees_path)
     _write(lineage, sources_path)
     return spark.read.parquet(ledger_path).select(*LEDGER_COLUMNS)
