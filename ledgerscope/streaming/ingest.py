@@ -25,6 +25,22 @@ WORKBOOK_ROWS_SCHEMA = ("source_id string, file_seq bigint, sheet_idx int, row_i
                         "cells array<struct<text:string,num:double>>")
 
 
+def batch_writer(source_files: DataFrame, ledger_path: str, salt: str):
+    """The micro-batch function: ledger rows of the batch's payment files,
+    written as the batch's own partition so a replay of the batch replaces
+    what an earlier attempt wrote."""
+    manifest = source_files.select("source_id", "source_kind", "label", "parent_id", "url",
+                                   "last_modified", "fetched_at")
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        ledger = build_ledger(batch, manifest, salt, now_utc())
+        ledger.withColumn("ingest_batch", F.lit(int(batch_id))) \
+            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+            .partitionBy("ingest_batch").parquet(ledger_path)
+
+    return write_batch
+
+
 def start_workbook_ingest(spark: SparkSession, landing: str, source_files: DataFrame, ledger_path: str,
                           checkpoint: str, salt: str, max_files_per_trigger: int | None = None,
                           available_now: bool = True) -> StreamingQuery:
@@ -39,15 +55,7 @@ def start_workbook_ingest(spark: SparkSession, landing: str, source_files: DataF
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     rows = reader.parquet(landing)
-    manifest = source_files.select("source_id", "source_kind", "label", "parent_id", "url",
-                                   "last_modified", "fetched_at")
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        ledger = build_ledger(batch, manifest, salt, now_utc())
-        ledger.withColumn("ingest_batch", F.lit(int(batch_id))) \
-            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-            .partitionBy("ingest_batch").parquet(ledger_path)
-
+    write_batch = batch_writer(source_files, ledger_path, salt)
     writer = rows.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
