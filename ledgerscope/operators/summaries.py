@@ -149,6 +149,26 @@ def reconcile_totals(p: DataFrame, official_latest: DataFrame) -> DataFrame:
     return both.join(F.broadcast(has_official), how="left_semi").orderBy("year")
 
 
+def late_loads(p: DataFrame, year: int | None = None, payee: str | None = None,
+               min_days: int = 60) -> DataFrame:
+    """Per pay month: rows, rows loaded more than ``min_days`` days after the
+    month ended (restated or late-booked payments), their share and amount,
+    and the latest load time. Months are in order; all active months appear.
+    """
+    s = scope_payments(p, year, payee)
+    late = F.datediff(F.to_date("imported_at"), F.last_day("period")) > F.lit(min_days)
+    zero = F.lit(0).cast("decimal(18,2)")
+    out = s.groupBy("period").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(late).alias("n_late"),
+        F.sum(F.when(late, F.col("gross")).otherwise(zero)).cast(TOTAL).alias("late_total"),
+        F.max("imported_at").alias("last_import"),
+    )
+    return out.select("period", "n", "n_late", F.try_divide(F.col("n_late").cast("double"),
+                                                            F.col("n").cast("double")).alias("late_share"),
+                      "late_total", "last_import").orderBy("period")
+
+
 # Reference SQL of the reports above, over tables registered under their
 # names, with the reports' default parameters.
 
@@ -236,3 +256,14 @@ FROM ledger l FULL JOIN official o ON l.year = o.year
 WHERE EXISTS (SELECT 1 FROM official_snapshots)
 ORDER BY year
 """
+
+LATE_LOADS_SQL = """
+SELECT period, count(*) AS n,
+       count(*) FILTER (WHERE date_diff('day', last_day(period), CAST(imported_at AS DATE)) > 60) AS n_late,
+       CAST(count(*) FILTER (WHERE date_diff('day', last_day(period), CAST(imported_at AS DATE)) > 60) AS DOUBLE)
+           / count(*) AS late_share,
+       CAST(coalesce(sum(gross) FILTER (WHERE date_diff('day', last_day(period), CAST(imported_at AS DATE)) > 60), 0)
+            AS DECIMAL(38, 2)) AS late_total,
+       max(imported_at) AS last_import
+FROM payments GROUP BY period ORDER BY period
+"""

@@ -51,6 +51,10 @@ def year_month_matrix(spark, folder):
     return A.year_month_matrix(_p(spark, folder))
 
 
+def late_loads(spark, folder):
+    return A.late_loads(_p(spark, folder))
+
+
 def district_summary(spark, folder):
     return A.district_summary(_p(spark, folder))
 
