@@ -151,12 +151,17 @@ def reconcile_totals(p: DataFrame, official_latest: DataFrame) -> DataFrame:
 
 def late_loads(p: DataFrame, year: int | None = None, payee: str | None = None,
                min_days: int = 60) -> DataFrame:
-    """Per pay month: rows, rows loaded more than ``min_days`` days after the
-    month ended (restated or late-booked payments), their share and amount,
-    and the latest load time. Months are in order; all active months appear.
+    """Per pay month: rows, rows loaded more than ``min_days`` days after
+    their pay year ended, their share and amount, and the latest load time.
+
+    Payment files are yearly and cumulative, so a year's rows are normally
+    loaded during the year or shortly after it closes; rows stamped by a load
+    long after that were restated or booked late. Months are in order; all
+    active months appear.
     """
     s = scope_payments(p, year, payee)
-    late = F.datediff(F.to_date("imported_at"), F.last_day("period")) > F.lit(min_days)
+    year_end = F.make_date(F.col("pay_year"), F.lit(12), F.lit(31))
+    late = F.datediff(F.to_date("imported_at"), year_end) > F.lit(min_days)
     zero = F.lit(0).cast("decimal(18,2)")
     out = s.groupBy("period").agg(
         F.count(F.lit(1)).alias("n"),
@@ -259,10 +264,10 @@ ORDER BY year
 
 LATE_LOADS_SQL = """
 SELECT period, count(*) AS n,
-       count(*) FILTER (WHERE date_diff('day', last_day(period), CAST(imported_at AS DATE)) > 60) AS n_late,
-       CAST(count(*) FILTER (WHERE date_diff('day', last_day(period), CAST(imported_at AS DATE)) > 60) AS DOUBLE)
+       count(*) FILTER (WHERE date_diff('day', make_date(pay_year, 12, 31), CAST(imported_at AS DATE)) > 60) AS n_late,
+       CAST(count(*) FILTER (WHERE date_diff('day', make_date(pay_year, 12, 31), CAST(imported_at AS DATE)) > 60) AS DOUBLE)
            / count(*) AS late_share,
-       CAST(coalesce(sum(gross) FILTER (WHERE date_diff('day', last_day(period), CAST(imported_at AS DATE)) > 60), 0)
+       CAST(coalesce(sum(gross) FILTER (WHERE date_diff('day', make_date(pay_year, 12, 31), CAST(imported_at AS DATE)) > 60), 0)
             AS DECIMAL(38, 2)) AS late_total,
        max(imported_at) AS last_import
 FROM payments GROUP BY period ORDER BY period
