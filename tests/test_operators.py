@@ -264,3 +264,11 @@ def test_heavy_value_without_tiebreak_keeps_quantiles_exact(spark):
     h = 1 + 399 * 0.99
     assert r["p50"] == 7.0
     assert r["p99"] == pytest.approx(values[int(h) - 1] + (h - int(h)) * (values[int(h)] - values[int(h) - 1]))
+
+
+def test_late_loads_counts_rows_loaded_long_after_their_year(spark):
+    from ledgerscope.operators.summaries import late_loads
+    p = ledger(spark, [("a", 10, 2025, 3), ("a", 20, 2021, 3), ("b", 5, 2021, 3)])
+    out = {r["period"].year: r for r in late_loads(p).collect()}
+    assert (out[2025]["n"], out[2025]["n_late"], out[2025]["late_share"]) == (1, 0, 0.0)
+    assert (out[2021]["n"], out[2021]["n_late"], out[2021]["late_total"]) == (2, 2, Decimal("25.00"))
