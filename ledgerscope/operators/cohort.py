@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.stats import erfc
-from ..tables import TOTAL, bounded_broadcast
+from ..tables import TOTAL, broadcast_if_bounded
 from .ordered import exact_quantiles, ordered_scan
 from .scope import payee_totals, scope_payments, ticket
 from .summaries import compare_by_pay_year, profile_columns
@@ -26,9 +26,9 @@ DESCRIBE_QUANTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p90": 0.90, "p95":
 
 
 def member_ids(cohort: DataFrame) -> DataFrame:
-    """Distinct cohort ids, broadcast when their counted size allows."""
-    return bounded_broadcast(cohort.select("payee_id").distinct())
-
+    """Distinct cohort ids, broadcast when the cohort's row count (a bound on
+    its distinct ids) allows."""
+    return broadcast_if_bounded(cohort.select("payee_id").distinct(), cohort.count())
 
 def _label(df: DataFrame, cohort: DataFrame) -> DataFrame:
     ids = member_ids(cohort).withColumn("_m", F.lit(True))

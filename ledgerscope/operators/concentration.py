@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..tables import TOTAL, bounded_broadcast
+from ..tables import TOTAL, broadcast_if_bounded
 from .ordered import ordered_scan
 from .scope import payee_totals, scope_payments, ticket
 
@@ -46,7 +46,7 @@ def top_payees_flagged(p: DataFrame, cohort: DataFrame, year: int | None = None,
     The member filter, when asked, applies after the limit.
     """
     top = top_payees(p, year, payee, limit)
-    roles = bounded_broadcast(cohort_roles(cohort))
+    roles = broadcast_if_bounded(cohort_roles(cohort), cohort.count())
     out = top.join(roles, "payee_id", "left") \
         .withColumn("role", F.coalesce(F.col("role"), F.lit("")))
     if cohort_only:
