@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from ..tables import MONEY
+from .text import drop_whitespace, trim_unicode
 
 
 def _cell(col) -> Column:
@@ -14,7 +15,7 @@ def _cell(col) -> Column:
 
 def _strip_currency(text: Column) -> Column:
     """Remove 'R$' and every white-space character."""
-    return F.regexp_replace(text, r"R\$|(?U)\s", "")
+    return drop_whitespace(F.replace(text, F.lit("R$"), F.lit("")))
 
 
 def payment_amount(cell) -> Column:
@@ -56,6 +57,6 @@ def official_count(cell) -> Column:
     """Request or review count: number cells truncate; trimmed text loses dots
     and commas and must then be an integer."""
     c = _cell(cell)
-    text = F.regexp_replace(F.regexp_replace(c["text"], r"^(?U)\s+|(?U)\s+$", ""), r"[.,]", "")
+    text = F.translate(trim_unicode(c["text"]), ".,", "")
     return F.when(c["num"].isNotNull(), _finite(c["num"]).try_cast("int")).otherwise(
         F.when(text.rlike(r"^[+-]?[0-9]+$"), text.try_cast("int")))

@@ -75,10 +75,21 @@ def folded(col: Column | str) -> Column:
     return _fold_plain_udf(F.col(col) if isinstance(col, str) else col)
 
 
+# Every character Python treats as white space (tabs, no-break and other
+# Unicode spaces, line and paragraph separators), derived by rule.
+WHITESPACE = "".join(chr(c) for c in range(0x3001) if chr(c).isspace())
+
+
 def trim_unicode(col: Column | str) -> Column:
-    """Trim any Unicode white space (no-break space and tabs included)."""
+    """Trim any Unicode white space (no-break space and tabs included), as a
+    plain character-set trim rather than a regular expression."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.regexp_replace(c, r"^(?U)\s+|(?U)\s+$", "")
+    return F.trim(c, F.lit(WHITESPACE))
+
+
+def drop_whitespace(col: Column) -> Column:
+    """Delete every white-space character, wherever it stands."""
+    return F.translate(col, WHITESPACE, "")
 
 
 def blank_to_null(col: Column) -> Column:
