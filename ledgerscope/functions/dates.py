@@ -29,7 +29,12 @@ def _month_map() -> Column:
 
 def month_number(text: Column) -> Column:
     """1-12 when the folded text starts with a full month name, else NULL."""
-    name = F.regexp_extract(header_key(text), _MONTH_PREFIX, 1)
+    return month_of_folded(header_key(text))
+
+
+def month_of_folded(folded_text: Column) -> Column:
+    """1-12 when already header-folded text starts with a full month name."""
+    name = F.regexp_extract(folded_text, _MONTH_PREFIX, 1)
     return F.try_element_at(_month_map(), name)
 
 

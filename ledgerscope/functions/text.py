@@ -60,6 +60,18 @@ def _fold_plain_udf(s: pd.Series) -> pd.Series:
     return s.map(fold_plain_text, na_action="ignore")
 
 
+@F.pandas_udf("name string, header string")
+def _fold_name_and_header_udf(names: pd.Series, headers: pd.Series) -> pd.DataFrame:
+    return pd.DataFrame({"name": names.map(fold_name_text, na_action="ignore"),
+                         "header": headers.map(fold_header_text, na_action="ignore")})
+
+
+def name_and_header_keys(name: Column, header: Column) -> Column:
+    """``struct(name, header)``: the name's linkage key and the header folding
+    of a second text, in one Arrow round trip."""
+    return _fold_name_and_header_udf(name, header)
+
+
 def name_key(col: Column | str) -> Column:
     """The linkage key of a person's name (accent-free, lower-case, single-spaced)."""
     return _fold_name_udf(F.col(col) if isinstance(col, str) else col)

@@ -13,10 +13,10 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.dates import case_year, month_number
+from ..functions.dates import case_year, month_number, month_of_folded
 from ..functions.hashing import pseudonym
 from ..functions.money import payment_amount
-from ..functions.text import cell_text, name_key
+from ..functions.text import cell_text, name_and_header_keys
 from ..tables import LEDGER_COLUMNS, broadcast_if_bounded
 from .manifest import select_data_files
 from .workbooks import unify_layouts
@@ -70,20 +70,21 @@ def accepted_rows(rows: DataFrame, source_files: DataFrame) -> DataFrame:
     """
     picked, files, n_files = _selected(rows, source_files)
     u = unify_layouts(picked, max_files=n_files).join(files, "source_id", "inner")
-    month = month_number(F.col("pay_month.text")).cast("int")
-    out = u.select(
+    # Name key and month folding share one Arrow round trip per batch.
+    keys = name_and_header_keys(cell_text(F.col("name")), F.col("pay_month.text"))
+    out = u.withColumn("_k", keys).select(
         "source_id", "file_seq", "sheet_idx", "row_idx",
         *[cell_text(F.col(f)).alias(f) for f in TEXT_FIELDS],
         case_year(F.col("case_id.text")).alias("case_year"),
         *[payment_amount(F.col(a)).alias(a) for a in AMOUNTS],
         F.col("pay_year").cast("int").alias("pay_year"),
-        month.alias("pay_month"),
+        month_of_folded(F.col("_k.header")).cast("int").alias("pay_month"),
+        F.col("_k.name").alias("name_norm"),
     )
     out = out.where(F.col("name").isNotNull() & F.col("case_id").isNotNull()
                     & F.col("pay_month").isNotNull() & F.col("gross").isNotNull()
                     & (F.col("gross") != 0))
-    return out.withColumn("period", _period(F.col("pay_year"), F.col("pay_month"))) \
-        .withColumn("name_norm", name_key(F.col("name")))
+    return out.withColumn("period", _period(F.col("pay_year"), F.col("pay_month")))
 
 
 def ledger_from_accepted(accepted: DataFrame, salt: str, imported_at: dt.datetime) -> DataFrame:
