@@ -60,7 +60,7 @@ def _fold_plain_udf(s: pd.Series) -> pd.Series:
     return s.map(fold_plain_text, na_action="ignore")
 
 
-@F.pandas_udf("name string, header string")
+@F.pandas_udf(T.StructType([T.StructField("name", T.StringType()), T.StructField("header", T.StringType())]))
 def _fold_name_and_header_udf(names: pd.Series, headers: pd.Series) -> pd.DataFrame:
     return pd.DataFrame({"name": names.map(fold_name_text, na_action="ignore"),
                          "header": headers.map(fold_header_text, na_action="ignore")})
