@@ -2,9 +2,9 @@
 
 A window with ``orderBy`` and no ``partitionBy`` runs in a single task. Here
 the rows are instead cut into value ranges whose bounds come from one pass
-that reads the row count and an approximate-quantile grid; each range is ordered in its own task, and the
-count and sum of every earlier range, taken from a small per-range table,
-are added as offsets. Rows with equal order values always share a range, so
+that reads the row count and an approximate-quantile grid; each range is
+ordered in its own task, and the count and sum of every earlier range, taken
+from a small per-range summary, are added as offsets. Rows with equal order values always share a range, so
 the bounds affect balance only, never the result.
 """
 
@@ -37,25 +37,39 @@ def _quantiles(df: DataFrame, key: str, n_ranges: int) -> list[float]:
     return [float(v) for v in (row["b"] or []) if v is not None]
 
 
-def _range_bounds(df: DataFrame, key: str, rows_per_range: int = TARGET_ROWS_PER_RANGE) -> list[float]:
-    """Value bounds cutting ``df`` into ranges of about ``rows_per_range`` rows.
+def _first_pass(df: DataFrame, key: str, groups: list[str], value: str | None,
+                rows_per_range: int) -> tuple[list[float], list[dict] | None]:
+    """Value bounds cutting ``df`` into ranges of about ``rows_per_range``
+    rows, read in one pass with the row count and a fixed quantile grid.
 
-    One pass reads the row count and a fixed quantile grid; inputs small
-    enough for one range need no bounds at all.
+    When everything fits one range there are no bounds, and the same pass
+    already gives each group's count and sum, returned as the one-range
+    summary; otherwise the summary is None and is taken per range later.
     """
     probs = [i / GRID for i in range(1, GRID)]
-    row = df.agg(F.count(F.lit(1)).alias("n"),
-                 F.percentile_approx(key, probs, SKETCH_ACCURACY).alias("b")).first()
-    n_rows = row["n"]
+    aggs = [F.count(F.lit(1)).alias("_n"), F.percentile_approx(key, probs, SKETCH_ACCURACY).alias("_b")]
+    if value:
+        aggs.append(F.sum(value).alias("_s"))
+    if groups:
+        rows = df.rollup(*groups).agg(*aggs, F.grouping_id().alias("_gid")).collect()
+        whole = (1 << len(groups)) - 1
+        totals = [r for r in rows if r["_gid"] == whole]
+        per_group = [r for r in rows if r["_gid"] == 0]
+    else:
+        totals = [df.agg(*aggs).first()]
+        per_group = totals
+    n_rows = totals[0]["_n"] if totals else 0
     n_ranges = int(min(MAX_RANGES, max(1, -(-n_rows // rows_per_range))))
     if n_ranges <= 1:
-        return []
+        summary = [dict({c: r[c] for c in groups}, _range=0.0, _seg=0, _sub=0, _n=r["_n"],
+                        _s=r["_s"] if value else None) for r in per_group if r["_n"]]
+        return [], summary
     if n_ranges <= GRID:
-        grid = [float(v) for v in (row["b"] or []) if v is not None]
+        grid = [float(v) for v in (totals[0]["_b"] or []) if v is not None]
         picks = [grid[min(len(grid) - 1, (i * GRID) // n_ranges - 1)] for i in range(1, n_ranges)]
     else:
         picks = _quantiles(df, key, n_ranges)
-    return sorted(set(picks))
+    return sorted(set(picks)), None
 
 
 def _sub_splits(ranged: DataFrame, groups: list[str], sub_cols: list[str], rows_per_range: int,
@@ -112,7 +126,7 @@ def ordered_scan(df: DataFrame, order_col: str, tiebreak: Sequence[str] = (), *,
         base = base.withColumn("_tie", F.monotonically_increasing_id())
     base = materialize(base)
     sub_cols = tiebreak or ["_tie"]
-    bounds = _range_bounds(base, "_key", rows_per_range)
+    bounds, single = _first_pass(base, "_key", groups, value, rows_per_range)
     if bounds:
         splits = [float("-inf")] + bounds + [float("inf")]
         ranged = Bucketizer(splits=splits, inputCol="_key", outputCol="_range",
@@ -127,8 +141,14 @@ def ordered_scan(df: DataFrame, order_col: str, tiebreak: Sequence[str] = (), *,
         summ = frame.groupBy(*part).agg(*agg)
         return summ.collect(), (summ.schema["_s"].dataType if value else None)
 
-    stats, sum_type = summary(ranged, groups + ["_range"])
-    oversized = [tuple(r[c] for c in groups) + (r["_range"],) for r in stats if r["_n"] > 2 * rows_per_range]
+    sum_type = base.select(F.sum(value)).schema[0].dataType if value else None
+    if single is not None:
+        stats = single
+        oversized = [tuple(r[c] for c in groups) + (r["_range"],) for r in stats if r["_n"] > 2 * rows_per_range]
+    else:
+        stats, sum_type = summary(ranged, groups + ["_range"])
+        oversized = [tuple(r[c] for c in groups) + (r["_range"],) for r in stats
+                     if r["_n"] > 2 * rows_per_range]
     heavy = _sub_splits(ranged, groups, sub_cols, rows_per_range, oversized) if oversized else {}
     if heavy:
         key_cols = groups + ["_range", "_key"]
@@ -162,7 +182,7 @@ def ordered_scan(df: DataFrame, order_col: str, tiebreak: Sequence[str] = (), *,
         stats, sum_type = summary(ranged, groups + ["_range", "_seg", "_sub"])
     else:
         ranged = ranged.withColumn("_seg", F.lit(0)).withColumn("_sub", F.lit(0))
-        stats = [dict(r.asDict(), _seg=0, _sub=0) for r in stats]
+        stats = [dict(r if isinstance(r, dict) else r.asDict(), _seg=0, _sub=0) for r in stats]
     part = groups + ["_range", "_seg", "_sub"]
     zero = Decimal(0) if isinstance(sum_type, T.DecimalType) else (
         0.0 if isinstance(sum_type, (T.DoubleType, T.FloatType)) else 0)
