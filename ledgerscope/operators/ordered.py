@@ -72,33 +72,54 @@ def _first_pass(df: DataFrame, key: str, groups: list[str], value: str | None,
     return sorted(set(picks)), None
 
 
+def _struct_ddl(frame: DataFrame, cols: list[str]) -> str:
+    return "struct<" + ",".join(f"`{c}`:{frame.schema[c].dataType.simpleString()}" for c in cols) + ">"
+
+
+def _lit_struct(values, cols: list[str]):
+    return F.struct(*[F.lit(e).alias(c) for e, c in zip(values, cols)])
+
+
+def _lookup(frame: DataFrame, entries: dict, key_cols: list[str], value_type: str):
+    """A literal map from key-column values to ``entries``' values, typed so
+    that it can be read with ``struct(key_cols)`` of ``frame``."""
+    pairs = [x for k, v in entries.items() for x in (_lit_struct(k, key_cols), v)]
+    return F.create_map(*pairs).cast(f"map<{_struct_ddl(frame, key_cols)},{value_type}>")
+
+
 def _sub_splits(ranged: DataFrame, groups: list[str], sub_cols: list[str], rows_per_range: int,
                 oversized: list[tuple]) -> dict[tuple, list[tuple]]:
     """Split points, in tie-break order, for every value holding more than
     ``rows_per_range`` rows inside an oversized range.
 
-    A bounded sample (about SAMPLE_PER_SPLIT rows per wanted sub-range) of
-    each heavy value's tie-break columns is gathered; its quantiles become the
-    split points. Sampling affects balance only: every row still lands in
-    exactly one sub-range, ordered consistently with the tie-break.
+    One pass counts the rows of each value in the oversized ranges; a second
+    draws, for all heavy values at once, a bounded sample (about
+    SAMPLE_PER_SPLIT rows per wanted sub-range) of their tie-break columns,
+    whose quantiles become the split points. Sampling affects balance only:
+    every row still lands in exactly one sub-range, in tie-break order.
     """
+    key_cols = groups + ["_range", "_key"]
     in_oversized = F.struct(*groups, "_range").isin([F.struct(*[F.lit(v) for v in key]) for key in oversized])
-    heavy = ranged.where(in_oversized).groupBy(*groups, "_range", "_key").agg(F.count(F.lit(1)).alias("_c")) \
+    heavy = ranged.where(in_oversized).groupBy(*key_cols).agg(F.count(F.lit(1)).alias("_c")) \
         .where(F.col("_c") > rows_per_range).collect()
+    if not heavy:
+        return {}
+    parts = {tuple(h[c] for c in key_cols): -(-h["_c"] // rows_per_range) for h in heavy}
+    fractions = _lookup(ranged, {tuple(h[c] for c in key_cols): F.lit(
+        min(1.0, SAMPLE_PER_SPLIT * parts[tuple(h[c] for c in key_cols)] / h["_c"])) for h in heavy},
+        key_cols, "double")
+    keep = F.try_element_at(fractions, F.struct(*[F.col(c) for c in key_cols]))
+    drawn = ranged.where(keep.isNotNull() & (F.rand(17) < keep)).select(*key_cols, *sub_cols).collect()
+    samples: dict[tuple, list[tuple]] = {}
+    for r in drawn:
+        samples.setdefault(tuple(r[c] for c in key_cols), []).append(tuple(r[c] for c in sub_cols))
     splits: dict[tuple, list[tuple]] = {}
-    for h in heavy:
-        key = tuple(h[c] for c in groups) + (h["_range"], h["_key"])
-        parts = -(-h["_c"] // rows_per_range)
-        fraction = min(1.0, SAMPLE_PER_SPLIT * parts / h["_c"])
-        cond = F.col("_key") == F.lit(h["_key"])
-        for c in groups:
-            cond = cond & (F.col(c) == F.lit(h[c]))
-        sample = sorted(tuple(r) for r in ranged.where(cond).sample(fraction=fraction, seed=17)
-                        .select(*sub_cols).collect())
+    for key, sample in samples.items():
         if len(sample) < 2:
             continue
-        picks = sorted({sample[(i * len(sample)) // parts] for i in range(1, parts)})
-        splits[key] = picks
+        sample.sort()
+        n = parts[key]
+        splits[key] = sorted({sample[(i * len(sample)) // n] for i in range(1, n)})
     return splits
 
 
@@ -153,22 +174,13 @@ def ordered_scan(df: DataFrame, order_col: str, tiebreak: Sequence[str] = (), *,
     if heavy:
         key_cols = groups + ["_range", "_key"]
         range_cols = groups + ["_range"]
-
-        def ddl(cols):
-            return "struct<" + ",".join(f"`{c}`:{ranged.schema[c].dataType.simpleString()}" for c in cols) + ">"
-
-        def lit_struct(values, cols):
-            return F.struct(*[F.lit(e).alias(c) for e, c in zip(values, cols)])
-
-        split_map = F.create_map(*[x for k, v in heavy.items() for x in (
-            lit_struct(k, key_cols), F.array(*[lit_struct(t, sub_cols) for t in v]))]) \
-            .cast(f"map<{ddl(key_cols)},array<{ddl(sub_cols)}>>")
+        split_map = _lookup(ranged, {k: F.array(*[_lit_struct(t, sub_cols) for t in v]) for k, v in heavy.items()},
+                            key_cols, f"array<{_struct_ddl(ranged, sub_cols)}>")
         per_range_heavy: dict[tuple, list[float]] = {}
         for k in heavy:
             per_range_heavy.setdefault(k[:-1], []).append(k[-1])
-        heavy_map = F.create_map(*[x for k, v in per_range_heavy.items() for x in (
-            lit_struct(k, range_cols), F.array(*[F.lit(h) for h in sorted(v)]))]) \
-            .cast(f"map<{ddl(range_cols)},array<double>>")
+        heavy_map = _lookup(ranged, {k: F.array(*[F.lit(h) for h in sorted(v)]) for k, v in per_range_heavy.items()},
+                            range_cols, "array<double>")
         # Segments keep value order inside a range: the rows below the first
         # heavy value, that value's sub-ranges, the rows up to the next one...
         hv = F.coalesce(F.try_element_at(heavy_map, F.struct(*[F.col(c) for c in range_cols])),
