@@ -94,6 +94,10 @@ def latest_snapshot(spark, folder):
     return official.latest_snapshot(_t(spark, folder, "official_snapshots"))
 
 
+def official_overlaps(spark, folder):
+    return official.official_overlaps(official.latest_snapshot(_t(spark, folder, "official_snapshots")))
+
+
 def refresh_years(spark, folder, current_year: int = 2026, force: bool = False):
     return manifest.refresh_years(_files(spark, folder), _t(spark, folder, "payments"), current_year, force)
 

@@ -72,6 +72,26 @@ def official_totals_table(parsed: DataFrame, imported_at: dt.datetime) -> DataFr
     return parsed.withColumn("imported_at", F.lit(imported_at).cast("timestamp")).select(*OFFICIAL_COLUMNS)
 
 
+def official_overlaps(official_latest: DataFrame) -> DataFrame:
+    """Kept official periods whose dates overlap an earlier-starting kept
+    period (periods that differ in either date are both kept, so their
+    overlap is counted twice by the yearly reconciliation).
+
+    ``overlap_days`` counts the days shared with the union of the earlier
+    periods. The official table has one row per period, so the running
+    window over it stays small.
+    """
+    earlier = Window.orderBy("period_start", "period_end", "source_id") \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    prev_end = F.max("period_end").over(earlier)
+    shared = F.datediff(F.least(F.col("_prev_end"), F.col("period_end")), F.col("period_start")) + 1
+    return official_latest.withColumn("_prev_end", prev_end) \
+        .where(F.col("period_start") <= F.col("_prev_end")) \
+        .select("period_start", "period_end", "ref_month", "gross", "source_id",
+                shared.cast("int").alias("overlap_days")) \
+        .orderBy("period_start", "period_end")
+
+
 # Reference SQL of the latest row per period.
 LATEST_SNAPSHOT_SQL = """
 SELECT period_start, period_end, ref_month, period_label, n_requests, n_reviews, gross, source_id,
@@ -82,3 +102,14 @@ FROM (SELECT *, row_number() OVER (PARTITION BY period_start, period_end
       FROM official_snapshots)
 WHERE rn = 1
 """
+
+# Reference SQL of the overlapping kept periods.
+OFFICIAL_OVERLAPS_SQL = """
+WITH latest AS (""" + LATEST_SNAPSHOT_SQL + """),
+w AS (SELECT *, max(period_end) OVER (ORDER BY period_start, period_end, source_id
+                                      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_end
+      FROM latest)
+SELECT period_start, period_end, ref_month, gross, source_id,
+       CAST(date_diff('day', period_start, least(prev_end, period_end)) + 1 AS INTEGER) AS overlap_days
+FROM w WHERE period_start <= prev_end ORDER BY period_start, period_end
+"""

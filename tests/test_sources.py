@@ -131,3 +131,15 @@ def test_latest_snapshot_ties(spark):
             (a, b, "2024-05", "x", 3, 3, Decimal("3"), "s0", None, when)]
     out = official.latest_snapshot(spark.createDataFrame(rows, cols)).collect()
     assert [(r["source_id"], r["n_requests"]) for r in out] == [("s1", 2)]
+
+
+def test_official_overlaps(spark):
+    cols = ("period_start date, period_end date, ref_month string, period_label string, n_requests int, "
+            "n_reviews int, gross decimal(18,2), source_id string, source_modified string, imported_at timestamp")
+    when = dt.datetime(2026, 1, 1)
+    rows = [(dt.date(2024, 4, 16), dt.date(2024, 5, 15), "2024-05", "a", 1, 1, Decimal("1"), "s", None, when),
+            (dt.date(2024, 5, 1), dt.date(2024, 5, 31), "2024-05", "b", 1, 1, Decimal("2"), "s", None, when),
+            (dt.date(2024, 5, 16), dt.date(2024, 6, 15), "2024-06", "c", 1, 1, Decimal("3"), "s", None, when)]
+    out = [(r["period_start"], r["overlap_days"])
+           for r in official.official_overlaps(spark.createDataFrame(rows, cols)).collect()]
+    assert out == [(dt.date(2024, 5, 1), 15), (dt.date(2024, 5, 16), 16)]
