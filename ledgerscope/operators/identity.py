@@ -61,10 +61,24 @@ def identity_audit(payees: DataFrame) -> DataFrame:
 
 
 @F.pandas_udf(T.DoubleType())
-def _similarity(candidate: pd.Series, query: pd.Series) -> pd.Series:
-    """Ratcliff/Obershelp ratio with the candidate as first sequence."""
-    return pd.Series([difflib.SequenceMatcher(None, c, q).ratio() for c, q in zip(candidate, query)],
-                     dtype="float64")
+def _similarity(candidate: pd.Series, query: pd.Series, cutoff: pd.Series) -> pd.Series:
+    """Ratcliff/Obershelp ratio with the candidate as first sequence, or 0
+    when difflib's cheap upper bounds already fall below the cutoff (the
+    ratio can then only be lower, so nothing that could pass is lost).
+
+    Rows are scored grouped by query, so each query's matcher index is built
+    once per batch.
+    """
+    out = pd.Series(0.0, index=candidate.index, dtype="float64")
+    limit = float(cutoff.iloc[0]) if len(cutoff) else 0.0
+    for q, idx in candidate.groupby(query, sort=False).groups.items():
+        matcher = difflib.SequenceMatcher(None)
+        matcher.set_seq2(q)
+        for i in idx:
+            matcher.set_seq1(candidate[i])
+            if matcher.real_quick_ratio() >= limit and matcher.quick_ratio() >= limit:
+                out[i] = matcher.ratio()
+    return out
 
 
 def _length_window(cutoff: float):
@@ -103,7 +117,7 @@ def match_roster(roster: DataFrame, payees: DataFrame, cutoff: float = MATCH_CUT
         pairs = cands.withColumn("_salt", F.pmod(F.xxhash64("cand"), F.lit(SALTS)).cast("int")) \
             .join(salted, ["_len", "_salt"], "inner")
     scored = pairs \
-        .withColumn("_score", _similarity(F.col("cand"), F.col("name_norm"))) \
+        .withColumn("_score", _similarity(F.col("cand"), F.col("name_norm"), F.lit(float(cutoff)))) \
         .where(F.col("_score") >= F.lit(cutoff))
     fuzzy = scored.groupBy("roster_seq").agg(
         F.max_by("p", F.struct("_score", "cand")).alias("p")) \
