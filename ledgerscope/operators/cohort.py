@@ -169,7 +169,7 @@ def cohort_percentiles(p: DataFrame, cohort: DataFrame) -> DataFrame:
     s = ordered_scan(dv, "total", value="_c")
     below = s.select("total", (F.col("run_sum") - F.col("_c")).alias("_below"),
                      F.col("group_sum").alias("_n_rest"))
-    m = exact_quantiles(rest, "total_log", {"_m": 0.5}).select("_m")
+    m = _rest_log_median(s)
     dev = rest.crossJoin(F.broadcast(m)).select(F.abs(F.col("total_log") - F.col("_m")).alias("_d"))
     mad = exact_quantiles(dev, "_d", {"_mad": 0.5}).select("_mad")
     rest_empty = F.coalesce(F.col("_n_rest"), F.lit(0)) == 0
@@ -182,6 +182,23 @@ def cohort_percentiles(p: DataFrame, cohort: DataFrame) -> DataFrame:
     return out.withColumn("level", level).orderBy(F.col("percentile").desc(), F.col("payee_id"))
 
 
+def _rest_log_median(scan: DataFrame) -> DataFrame:
+    """Median of the rest's ``log10(max(total, 1))``, read off the ordered
+    scan of distinct totals: the log is monotone in the total, so the middle
+    order statistics of the logs are the logs of the middle totals. One row,
+    ``_m`` (NULL without rest payees)."""
+    n = F.col("group_sum")
+    h = F.lit(1.0) + (n - 1) * F.lit(0.5)
+    lo, hi = F.floor(h), F.ceil(h)
+    start = F.col("run_sum") - F.col("_c")
+    log_total = F.log10(F.greatest(F.col("total").cast("double"), F.lit(1.0)))
+    picked = scan.agg(
+        F.max(F.when((start < lo) & (lo <= F.col("run_sum")), log_total)).alias("_lo"),
+        F.max(F.when((start < hi) & (hi <= F.col("run_sum")), log_total)).alias("_hi"),
+        F.max(h - lo).alias("_f"))
+    return picked.select((F.col("_lo") + F.col("_f") * (F.col("_hi") - F.col("_lo"))).alias("_m"))
+
+
 def cohort_histogram(p: DataFrame, cohort: DataFrame, edges=HISTOGRAM_EDGES) -> DataFrame:
     """Payees and share of each group in left-closed bands of lifetime total.
 
