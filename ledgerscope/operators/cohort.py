@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.stats import erfc
+from ..session import materialize
 from ..tables import TOTAL, broadcast_if_bounded
 from .ordered import exact_quantiles, ordered_scan
 from .scope import payee_totals, scope_payments, ticket
@@ -160,7 +161,9 @@ def mann_whitney(p: DataFrame, cohort: DataFrame) -> DataFrame:
 def cohort_percentiles(p: DataFrame, cohort: DataFrame) -> DataFrame:
     """Each paid member's share of rest payees strictly below it, and a robust
     z-score of its log total against the rest (median and MAD)."""
-    t = cohort_totals(p, cohort)
+    # Payee totals feed the rank scan, the deviation scan and the members;
+    # checkpoint them once so the ledger is scanned once.
+    t = materialize(cohort_totals(p, cohort))
     rest = t.where(F.col("grp") == "rest")
     members = t.where(F.col("grp") == "cohort")
     values = rest.groupBy("total").agg(F.count(F.lit(1)).alias("_c")).unionByName(

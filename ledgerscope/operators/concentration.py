@@ -123,7 +123,9 @@ def lorenz_curve(p: DataFrame, year: int | None = None, payee: str | None = None
     if max_points is not None:
         stride = F.floor(F.col("_n") / max_points)
         out = out.where((F.col("_n") <= max_points) | (((F.col("_i") - 1) % stride) == 0))
-    origin = v.limit(1).select(F.lit(0).cast(TOTAL).alias("v"), F.lit(0.0).alias("pop_share"),
+    # The origin row exists when any payee does; it is read off the scanned
+    # (checkpointed) totals, so the ledger is not scanned again for it.
+    origin = s.limit(1).select(F.lit(0).cast(TOTAL).alias("v"), F.lit(0.0).alias("pop_share"),
                                F.lit(0.0).alias("value_share"))
     return origin.unionByName(out.drop("_i", "_n")).orderBy("pop_share")
 

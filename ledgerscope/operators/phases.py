@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import materialize
 from ..tables import TOTAL
 from .concentration import gini_by
 from .ordered import ordered_scan
@@ -68,7 +69,9 @@ def period_concentration(p: DataFrame, cutoff: int = 2020) -> DataFrame:
 
     A phase without payees, or with a zero total, is all zeros.
     """
-    v = phase_totals(p, cutoff)
+    # Payee totals feed three branches (top shares, sizes, Gini); checkpoint
+    # them once so the ledger is scanned once.
+    v = materialize(phase_totals(p, cutoff))
     rank = Window.partitionBy("phase").orderBy(F.col("total").desc(), F.col("payee_id"))
     tops = v.withColumn("_rn", F.row_number().over(rank)).where(F.col("_rn") <= 100) \
         .groupBy("phase").agg(*[F.sum(F.when(F.col("_rn") <= k, F.col("total"))).alias(f"_t{k}")
