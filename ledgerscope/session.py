@@ -15,7 +15,8 @@ def build_session(app_name: str = "ledgerscope", master: str | None = None,
 
     UTC session time zone (timestamps are UTC instants), adaptive query
     execution with partition coalescing and skew-join splitting, Arrow for
-    pandas UDFs and no web UI.
+    pandas UDFs, no web UI, and checkpoint files removed once the frames
+    that made them are gone.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -27,6 +28,7 @@ def build_session(app_name: str = "ledgerscope", master: str | None = None,
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     )
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
