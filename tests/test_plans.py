@@ -20,14 +20,14 @@ def test_year_filter_and_columns_reach_the_scan(spark):
     assert lines
     for line in lines:
         assert "EqualTo(pay_year,2024)" in line
-        schema = re.search(r"ReadSchema: struct<([^>]*)>", line).group(1)
-        assert sorted(f.split(":")[0] for f in schema.split(",")) == ["gross", "pay_year", "payee_id", "period"]
+        schema = re.search(r"ReadSchema: struct<(.*)>", line).group(1)
+        assert sorted(re.findall(r"(\w+):", schema)) == ["gross", "pay_year", "payee_id", "period"]
 
 
 def test_payee_filter_reaches_the_scan(spark):
     p = spark.read.parquet(f"{DATA_DIR}/sf0.01/payments.parquet")
-    _, lines = scans(A.overview_kpis(p, year=2023, payee="ADV_000000000000"))
-    assert all("EqualTo(payee_id,ADV_000000000000)" in line for line in lines)
+    _, lines = scans(A.overview_kpis(p, year=2023, payee="ADV_x"))
+    assert lines and all("EqualTo(payee_id,ADV_x)" in line for line in lines)
 
 
 def test_reports_run_no_row_at_a_time_python(spark):
