@@ -116,7 +116,8 @@ def number_text(num: Column) -> Column:
     """
     plain = num.try_cast("decimal(38,18)").cast("string")
     stripped = F.regexp_replace(F.regexp_replace(plain, r"0+$", ""), r"\.$", "")
-    return F.coalesce(stripped, num.cast("string"))
+    large = num.try_cast("decimal(38,0)").cast("string")
+    return F.coalesce(stripped, large, num.cast("string"))
 
 
 def cell_text(cell: Column) -> Column:

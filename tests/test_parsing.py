@@ -116,6 +116,8 @@ def test_month_number(spark, text, month):
 
 
 def test_cell_text(spark):
-    cells = [(None, 1.0), (None, 20.48), ("  x ", None), ("   ", None), (None, None), (None, -3.5)]
+    cells = [(None, 1.0), (None, 20.48), ("  x ", None), ("   ", None), (None, None), (None, -3.5),
+             (None, 64757962920198080038.0), (None, 1e-7), (None, 1e25)]
     df = spark.createDataFrame([(c,) for c in cells], f"c {CELL}")
-    assert [r[0] for r in df.select(cell_text(F.col("c"))).collect()] == ["1", "20.48", "x", None, None, "-3.5"]
+    assert [r[0] for r in df.select(cell_text(F.col("c"))).collect()] == [
+        "1", "20.48", "x", None, None, "-3.5", "64757962920198080000", "0.0000001", "10000000000000000000000000"]
