@@ -15,21 +15,37 @@ from .scope import payee_totals, scope_payments, ticket
 TOP_BUCKETS = (1, 5, 10, 25, 50, 100, 500, 1000)
 
 
-def payee_ranking(p: DataFrame) -> DataFrame:
-    """Per payee: rows, total, ticket, distinct cases and non-NULL districts."""
-    return p.groupBy("payee_id").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum("gross").cast(TOTAL).alias("total"),
-        F.countDistinct("case_id").alias("n_cases"),
-        F.countDistinct("district").alias("n_districts"),
-    ).select("payee_id", "n", "total", ticket().alias("ticket"), "n_cases", "n_districts")
+# Top lists up to this size are gathered to the driver and filter the ledger
+# by literal ids, which the Parquet scan can use; longer ones are broadcast.
+LITERAL_TOP_LIMIT = 10_000
 
 
 def top_payees(p: DataFrame, year: int | None = None, payee: str | None = None,
                limit: int = 50) -> DataFrame:
-    """The ``limit`` largest payees by total, ties by payee_id."""
-    ranked = payee_ranking(scope_payments(p, year, payee))
-    return ranked.orderBy(F.col("total").desc(), F.col("payee_id")).limit(limit)
+    """The ``limit`` largest payees by total, ties by payee_id, with rows,
+    ticket, distinct cases and distinct non-NULL districts.
+
+    Payees are ranked on their totals first (a map-side combined sum per
+    payee); distinct cases and districts are then counted only for the
+    ``limit`` winners, so the distinct (payee, case) pairs of everyone else
+    are never shuffled.
+    """
+    s = scope_payments(p, year, payee)
+    top = s.groupBy("payee_id").agg(F.count(F.lit(1)).alias("n"), F.sum("gross").cast(TOTAL).alias("total")) \
+        .orderBy(F.col("total").desc(), F.col("payee_id")).limit(limit)
+    if limit <= LITERAL_TOP_LIMIT:
+        rows = top.collect()
+        top = p.sparkSession.createDataFrame(rows, top.schema)
+        winners = s.where(F.col("payee_id").isin([r["payee_id"] for r in rows]))
+    else:
+        winners = s.join(F.broadcast(top.select("payee_id")), "payee_id", "left_semi")
+    spread = winners.groupBy("payee_id").agg(
+        F.countDistinct("case_id").alias("n_cases"),
+        F.countDistinct("district").alias("n_districts"),
+    )
+    return top.join(spread, "payee_id", "left").select(
+        "payee_id", "n", "total", ticket().alias("ticket"), "n_cases", "n_districts",
+    ).orderBy(F.col("total").desc(), F.col("payee_id"))
 
 
 def cohort_roles(cohort: DataFrame) -> DataFrame:
