@@ -35,3 +35,18 @@ def test_reports_run_no_row_at_a_time_python(spark):
     for df in (R.top_payees(p), D.court_dominance(p), D.ticket_outliers(p), A.district_summary(p)):
         plan, _ = scans(df)
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+ANALYTICS = ["ledger_extent", "overview_kpis", "monthly_series", "year_month_matrix", "district_summary",
+             "payee_statement", "payee_kpis", "compare_profiles", "reconcile_totals", "top_payees", "top_n_shares",
+             "pareto_curve", "lorenz_curve", "gini", "geographic_spread", "monthly_spikes", "yoy_jumps",
+             "court_dominance", "ticket_outliers", "repeated_cases", "finding_histogram", "lag_coverage",
+             "lag_histogram", "lag_histogram_capped", "lag_summary", "fastest_payees", "lag_by_district",
+             "period_summary", "top_continuity", "period_concentration", "late_loads"]
+
+
+def test_ledger_analytics_stay_in_the_jvm(spark):
+    from ledgerscope.plans import reports
+    for name in ANALYTICS:
+        plan, _ = scans(getattr(reports, name)(spark, f"{DATA_DIR}/sf0.01"))
+        assert "EvalPython" not in plan and "PythonUDF" not in plan, name
