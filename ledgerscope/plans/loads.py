@@ -219,7 +219,6 @@ def refresh_ledger_years(spark: SparkSession, rows: DataFrame, source_files: Dat
     old_lineage = spark.read.parquet(sources_path) if path_exists(spark, sources_path) else None
     lineage = materialize(_merge_lineage(old_lineage, lineage))
 
-    new_rows = materialize(new_rows)
     _write(_ledger_sorted(new_rows), ledger_path, "pay_year", dynamic=True)
     # A reloaded year whose files yield no rows must end up empty, not old:
     # its partition is replaced by an empty one.
