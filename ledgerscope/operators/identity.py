@@ -93,7 +93,13 @@ def match_roster(roster: DataFrame, payees: DataFrame, cutoff: float = MATCH_CUT
     """Each non-blank roster name linked to a payee: 'exact' on the normalized
     name, else 'fuzzy' to the best-scoring name at or above ``cutoff`` (ties
     to the greatest name), else 'not_found'. Namesakes resolve to the
-    smallest payee_id of the name."""
+    smallest payee_id of the name. A public edition of payees carries no
+    names, so nothing can be linked and the result is empty."""
+    if not has_names(payees):
+        return roster.limit(0).select(
+            F.col("roster_seq").cast("long"), "role", F.col("name").alias("input_name"),
+            F.lit(None).cast("string").alias("payee_id"), F.lit(None).cast("string").alias("matched_name"),
+            F.lit(None).cast("string").alias("method"))
     r = roster.where(trim_unicode(F.col("name")) != "").select(
         "roster_seq", "role", F.col("name").alias("input_name"),
         name_key(F.col("name")).alias("name_norm"))

@@ -120,3 +120,10 @@ def test_attach_names_on_public_edition_is_unchanged(spark):
     public = spark.createDataFrame([("ADV_1", 1)], "payee_id string, n_tax_masks int")
     cohort = spark.createDataFrame([("ADV_1", "Membro", 5)], "payee_id string, role string, precedence int")
     assert I.attach_names(cohort, public).columns == cohort.columns
+
+
+def test_match_roster_on_public_edition_is_empty(spark, roster):
+    public = spark.createDataFrame([("ADV_1", 1)], "payee_id string, n_tax_masks int")
+    out = I.match_roster(roster, public)
+    assert out.count() == 0
+    assert out.columns == ["roster_seq", "role", "input_name", "payee_id", "matched_name", "method"]
