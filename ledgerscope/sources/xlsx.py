@@ -1,10 +1,11 @@
 """Spreadsheet workbooks (XLSX) read into one table of sheet rows.
 
-Spark has no XLSX source. A workbook is a zip of XML parts and cannot be
-split, so the unit of parallelism is the file: ``binaryFile`` lists the
-folder, and each task parses its files with ``zipfile`` and a streaming XML
-parser, yielding bounded Arrow batches of rows. Stored cell values are read,
-never formulas.
+Spark has no XLSX source. A workbook is a zip of XML parts whose sheets are
+separately compressed members, so the unit of parallelism is the sheet:
+``binaryFile`` lists the folder, one pass lists each workbook's sheets, and
+each task parses one sheet with ``zipfile`` and a streaming XML parser,
+yielding bounded Arrow batches of rows. Stored cell values are read, never
+formulas.
 
 Each output row is one sheet row: ``(source_id, sheet_idx, row_idx, cells)``
 where ``cells`` holds one ``struct<text, num>`` per column up to the row's
@@ -116,21 +117,36 @@ def _sheet_rows(zf: zipfile.ZipFile, part: str, shared: list[str]) -> Iterator[t
             el.clear()
 
 
-def workbook_rows_of(source_id: str, content: bytes) -> Iterator[tuple]:
-    """Every sheet row of one workbook, in sheet then row order."""
+def workbook_rows_of(source_id: str, content: bytes, sheets: set[int] | None = None) -> Iterator[tuple]:
+    """Every sheet row of one workbook (or of the chosen sheets), in sheet
+    then row order."""
     with zipfile.ZipFile(io.BytesIO(content)) as zf:
         shared = _shared_strings(zf)
         for sheet_idx, part in enumerate(_sheet_parts(zf)):
+            if sheets is not None and sheet_idx not in sheets:
+                continue
             for row_idx, cells in _sheet_rows(zf, part, shared):
                 yield source_id, sheet_idx, row_idx, cells
 
 
-def _parse_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _sheet_tasks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """One task row per sheet of every workbook: each sheet is a separately
+    compressed member of the archive, so sheets parse independently."""
     for files in batches:
+        out = []
         for path, content in zip(files["path"], files["content"]):
+            with zipfile.ZipFile(io.BytesIO(bytes(content))) as zf:
+                n = len(_sheet_parts(zf))
+            out += [(path, i, content) for i in range(n)]
+        yield pd.DataFrame(out, columns=["path", "sheet_idx", "content"])
+
+
+def _parse_sheets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for tasks in batches:
+        for path, sheet_idx, content in zip(tasks["path"], tasks["sheet_idx"], tasks["content"]):
             stem = posixpath.basename(path).rsplit(".", 1)[0]
             buf = []
-            for row in workbook_rows_of(stem, bytes(content)):
+            for row in workbook_rows_of(stem, bytes(content), {int(sheet_idx)}):
                 buf.append(row)
                 if len(buf) >= BATCH_ROWS:
                     yield pd.DataFrame(buf, columns=["source_id", "sheet_idx", "row_idx", "cells"])
@@ -142,11 +158,14 @@ def _parse_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def read_workbook_files(spark: SparkSession, folder: str, pattern: str = "*.xlsx") -> DataFrame:
     """One row per sheet row of every workbook in ``folder``.
 
-    Files are spread over tasks one per partition at most, so large
-    workbooks parse in parallel.
+    The unit of work is one sheet: a first pass lists each workbook's sheets
+    (reading only its sheet index), then every (workbook, sheet) pair is
+    parsed in its own task. A sheet holds at most 1,048,576 rows by the
+    format's own limit, so no task parses more than one bounded sheet.
     """
     files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder) \
         .select("path", "content")
-    n = max(1, files.count())
-    return files.repartition(n, "path").mapInPandas(_parse_files, SHEET_ROWS_SCHEMA) \
+    tasks = files.mapInPandas(_sheet_tasks, "path string, sheet_idx int, content binary")
+    n = max(1, tasks.select("path", "sheet_idx").count())
+    return tasks.repartition(n, "path", "sheet_idx").mapInPandas(_parse_sheets, SHEET_ROWS_SCHEMA) \
         .withColumn("sheet_idx", F.col("sheet_idx").cast("int"))
