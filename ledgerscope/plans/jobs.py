@@ -11,6 +11,8 @@ the salt of the sample tables is used.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import identity as I
@@ -20,12 +22,20 @@ from ..sources import listing, manifest, official, payments, workbooks
 from ..tables import read_table
 from . import loads
 
+log = logging.getLogger(__name__)
+
 # Salt the sample tables were pseudonymized with.
 SAMPLE_SALT = "fixture-salt"
 
 
 def salt_of(spark: SparkSession) -> str:
-    return spark.conf.get("ledgerscope.salt", None) or SAMPLE_SALT
+    """The pseudonym salt of this session; the sample tables' salt, with a
+    warning, when none is set."""
+    salt = spark.conf.get("ledgerscope.salt", None)
+    if not salt:
+        log.warning("ledgerscope.salt is not set; using the salt of the sample tables")
+        return SAMPLE_SALT
+    return salt
 
 
 def _t(spark, folder, name) -> DataFrame:
