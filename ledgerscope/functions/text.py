@@ -45,27 +45,35 @@ def fold_plain_text(text: str | None) -> str | None:
     return _strip_marks(text).lower()
 
 
-@F.pandas_udf(T.StringType())
-def _fold_name_udf(s: pd.Series) -> pd.Series:
+def _fold_name(s: pd.Series) -> pd.Series:
     return s.map(fold_name_text, na_action="ignore")
 
 
-@F.pandas_udf(T.StringType())
-def _fold_header_udf(s: pd.Series) -> pd.Series:
+def _fold_header(s: pd.Series) -> pd.Series:
     return s.map(fold_header_text, na_action="ignore")
 
 
-@F.pandas_udf(T.StringType())
-def _fold_plain_udf(s: pd.Series) -> pd.Series:
+def _fold_plain(s: pd.Series) -> pd.Series:
     return s.map(fold_plain_text, na_action="ignore")
 
 
-@F.pandas_udf(T.StructType([T.StructField("name", T.StringType()), T.StructField("header", T.StringType())]))
-def _fold_name_and_header_udf(names: pd.Series, headers: pd.Series) -> pd.DataFrame:
+def _fold_name_and_header(names: pd.Series, headers: pd.Series) -> pd.DataFrame:
     return pd.DataFrame({"name": names.map(fold_name_text, na_action="ignore"),
                          "header": headers.map(fold_header_text, na_action="ignore")})
 
 
+# The folds are pure functions, but they are declared non-deterministic so
+# that the optimizer never copies a Python call into a pushed-down filter:
+# each row is folded once, where the projection computes it.
+_fold_name_udf = F.pandas_udf(_fold_name, T.StringType()).asNondeterministic()
+_fold_header_udf = F.pandas_udf(_fold_header, T.StringType()).asNondeterministic()
+_fold_plain_udf = F.pandas_udf(_fold_plain, T.StringType()).asNondeterministic()
+_fold_name_and_header_udf = F.pandas_udf(
+    _fold_name_and_header,
+    T.StructType([T.StructField("name", T.StringType()), T.StructField("header", T.StringType())]),
+).asNondeterministic()
+
+
 def name_and_header_keys(name: Column, header: Column) -> Column:
     """``struct(name, header)``: the name's linkage key and the header folding
     of a second text, in one Arrow round trip."""
