@@ -50,3 +50,15 @@ def test_ledger_analytics_stay_in_the_jvm(spark):
     for name in ANALYTICS:
         plan, _ = scans(getattr(reports, name)(spark, f"{DATA_DIR}/sf0.01"))
         assert "EvalPython" not in plan and "PythonUDF" not in plan, name
+
+
+def test_ledger_build_folds_each_row_once(spark):
+    import datetime as dt
+
+    from ledgerscope.sources.payments import build_ledger
+    folder = f"{DATA_DIR}/sf0.01"
+    df = build_ledger(spark.read.parquet(f"{folder}/workbook_rows.parquet"),
+                      spark.read.parquet(f"{folder}/source_files.parquet"), "salt", dt.datetime(2026, 1, 1))
+    plan, _ = scans(df)
+    # Header detection folds the top rows once; the body folds names and months once.
+    assert plan.count("ArrowEvalPython") == 2
