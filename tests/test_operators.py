@@ -272,3 +272,13 @@ def test_late_loads_counts_rows_loaded_long_after_their_year(spark):
     out = {r["period"].year: r for r in late_loads(p).collect()}
     assert (out[2025]["n"], out[2025]["n_late"], out[2025]["late_share"]) == (1, 0, 0.0)
     assert (out[2021]["n"], out[2021]["n_late"], out[2021]["late_total"]) == (2, 2, Decimal("25.00"))
+
+
+def test_top_payees_broadcast_path_matches_literal_path(spark, monkeypatch):
+    import ledgerscope.operators.concentration as C
+    p = ledger(spark, [(f"p{i % 40}", (i * 7) % 50 + 1, 2020 + i % 3, 1, f"case{i % 9}", 2015,
+                        None if i % 5 == 0 else f"d{i % 4}") for i in range(400)])
+    literal = [tuple(r) for r in C.top_payees(p, limit=10).collect()]
+    monkeypatch.setattr(C, "LITERAL_TOP_LIMIT", 0)
+    broadcast = [tuple(r) for r in C.top_payees(p, limit=10).collect()]
+    assert literal == broadcast and len(literal) == 10
