@@ -131,7 +131,9 @@ def ordered_scan(df: DataFrame, order_col: str, tiebreak: Sequence[str] = (), *,
     ``group_sum``.
 
     Order is ``order_col`` (descending when asked) then ``tiebreak``
-    ascending. ``groups`` must have few distinct values (phases, cohort or
+    ascending; ``order_col`` must not be NULL (callers drop or fill NULL
+    values first, as ``exact_quantiles`` does). ``groups`` must have few
+    distinct values (phases, cohort or
     rest): the per-range summary has ranges x groups rows. The input is
     checkpointed once so that every pass reads the same rows.
 
