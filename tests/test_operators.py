@@ -1,6 +1,5 @@
 """Hand-worked cases for thresholds, ties, empty input and laws."""
 
-import math
 from decimal import Decimal
 
 import pytest

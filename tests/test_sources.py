@@ -5,7 +5,6 @@ import datetime as dt
 import json
 from decimal import Decimal
 
-import pytest
 
 from ledgerscope.sources import catalog, listing, manifest, official, payments, workbooks
 from workbook_rows import FILES_SCHEMA, ROWS_SCHEMA, files, n, sample_workbooks, t
