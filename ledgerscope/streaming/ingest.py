@@ -43,13 +43,14 @@ def batch_writer(source_files: DataFrame, ledger_path: str, salt: str):
 
 def start_workbook_ingest(spark: SparkSession, landing: str, source_files: DataFrame, ledger_path: str,
                           checkpoint: str, salt: str, max_files_per_trigger: int | None = None,
-                          available_now: bool = True) -> StreamingQuery:
+                          available_now: bool = True, interval: str = "1 minute") -> StreamingQuery:
     """Start the ingest stream from ``landing`` into the ledger at ``ledger_path``.
 
     ``source_files`` is the manifest the batch load uses to pick payment
     files and their years. ``checkpoint`` must be a folder every executor
     and the driver can reach. With ``available_now`` the stream processes
-    what has landed and stops; otherwise it keeps running.
+    what has landed and stops; otherwise it keeps running, one micro-batch
+    every ``interval``.
     """
     reader = spark.readStream.schema(WORKBOOK_ROWS_SCHEMA)
     if max_files_per_trigger:
@@ -57,7 +58,7 @@ def start_workbook_ingest(spark: SparkSession, landing: str, source_files: DataF
     rows = reader.parquet(landing)
     write_batch = batch_writer(source_files, ledger_path, salt)
     writer = rows.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return writer.start()
 
 
