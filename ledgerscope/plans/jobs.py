@@ -105,20 +105,25 @@ def latest_snapshot(spark, folder):
 
 
 def official_overlaps(spark, folder):
+    """Kept official periods that overlap an earlier-starting kept period."""
     return official.official_overlaps(official.latest_snapshot(_t(spark, folder, "official_snapshots")))
 
 
 def refresh_years(spark, folder, current_year: int = 2026, force: bool = False):
+    """Payment files an incremental load must reload for ``current_year``, with the reason."""
     return manifest.refresh_years(_files(spark, folder), _t(spark, folder, "payments"), current_year, force)
 
 
 def source_lineage(spark, folder):
+    """Lineage of the selected payment files (rows the ledger build keeps from each) and of the
+    totals files."""
     ledger = payments.build_ledger(_rows(spark, folder), _files(spark, folder), salt_of(spark),
                                    loads.now_utc())
     return loads.source_lineage(_files(spark, folder), ledger, loads.now_utc())
 
 
 def check_constraints(spark, folder):
+    """Not-null and key violations of the stored tables, one row per rule."""
     names = ["payments", "payees", "cohort", "source_files", "official_snapshots"]
     return loads.check_constraints({n: _t(spark, folder, n) for n in names})
 
@@ -160,22 +165,28 @@ def mask_roles(spark, folder):
 # Loads and publishing
 
 def load_payment_workbooks(spark, folder):
+    """Whole payment load of the fetched workbooks: ledger, private payees and lineage, checked
+    and written; returns the written ledger."""
     return loads.load_payment_workbooks(spark, _rows(spark, folder), _files(spark, folder),
                                         job_folder(spark, "load_payment_workbooks"), salt_of(spark))
 
 
 def load_official_totals(spark, folder):
+    """Official totals of the fetched totals files merged with the stored snapshots, latest row
+    per period, written with its lineage; returns the written table."""
     return loads.load_official_totals(spark, _rows(spark, folder), _files(spark, folder),
                                       _t(spark, folder, "official_snapshots"),
                                       job_folder(spark, "load_official_totals"))
 
 
 def link_committee_roster(spark, folder):
+    """The committee cohort linked from the roster and written; returns the written cohort."""
     return loads.link_committee(spark, _t(spark, folder, "roster"), _t(spark, folder, "payees"),
                                 _t(spark, folder, "cohort"), job_folder(spark, "link_committee_roster"))
 
 
 def publish_editions(spark, folder):
+    """Public and private editions of the stored tables; returns the public payees table."""
     out = job_folder(spark, "publish_editions")
     lineage = loads.source_lineage(_files(spark, folder), _t(spark, folder, "payments"), loads.now_utc())
     return loads.publish_editions(
@@ -185,5 +196,6 @@ def publish_editions(spark, folder):
 
 
 def export_ranking_csv(spark, folder):
+    """The flagged top-payee ranking, also written as one UTF-8 CSV file with a header."""
     ranking = top_payees_flagged(_t(spark, folder, "payments"), _t(spark, folder, "cohort"))
     return loads.export_ranking_csv(ranking, f"{job_folder(spark, 'export_ranking_csv')}/ranking")
