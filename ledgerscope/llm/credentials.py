@@ -39,12 +39,16 @@ def find_secrets(text: str) -> list[tuple[int, int, str]]:
     ``der``, a key in ASN.1 whose nested lengths add up; ``ssh``, a key whose
     length-prefixed fields do. They may overlap the plain ones.
     """
-    found = [(m.start(), m.end(), "assign") for m in ASSIGN.finditer(text) if m.end(2) - m.start(2) >= 8]
+    # Looking for a fixed string first spares most texts the slower patterns.
+    found = []
+    if "=" in text or ":" in text:
+        found += [(m.start(), m.end(), "assign") for m in ASSIGN.finditer(text) if m.end(2) - m.start(2) >= 8]
     found += [(m.start(), m.end(), "access") for m in ACCESS.finditer(text) if m.end() - m.start() >= 16]
     found += [(m.start(), m.end(), "hex") for m in HEX.finditer(text)]
-    found += [(m.start(), m.end(), "jwt") for m in SIGNED_TOKEN.finditer(text) if is_signed_token(m[0])]
-    for pattern, decode in ((CODED, _from_base64), (CODED_HEX, _from_hex)):
-        for m in pattern.finditer(text):
+    if "eyJ" in text:
+        found += [(m.start(), m.end(), "jwt") for m in SIGNED_TOKEN.finditer(text) if is_signed_token(m[0])]
+    for pattern, decode, sign in ((CODED, _from_base64, ""), (CODED_HEX, _from_hex, "30")):
+        for m in pattern.finditer(text) if sign in text else ():
             if m.end() - m.start() >= LEAST_CODED and (data := decode(m[0])):
                 if is_der_key(data):
                     found.append((m.start(), m.end(), "der"))

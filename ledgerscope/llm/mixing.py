@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerscope.llm.rows import WORD, number_rows, text_of
+from ledgerscope.llm.rows import number_rows, text_of, words_of
 from ledgerscope.session import materialize
 from ledgerscope.tables import bounded_broadcast
 
@@ -24,7 +24,7 @@ def measured(docs: DataFrame, seed: int) -> DataFrame:
     """``row_id``, ``doc_id``, ``source``, ``size`` in words and a seeded ``draw``."""
     return materialize(number_rows(docs).select(
         "row_id", F.col("row.doc_id").alias("doc_id"), F.col("row.source").alias("source"),
-        F.regexp_count(text_of("row.text"), F.lit(WORD)).cast("long").alias("size"),
+        F.size(words_of(text_of("row.text"))).cast("long").alias("size"),
         F.xxhash64(F.lit(seed), "row.doc_id", "row.text").alias("draw")))
 
 

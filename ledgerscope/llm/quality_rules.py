@@ -26,9 +26,6 @@ MEASURES = {
     "duplicate_line_share": ("n_dup_lines", "n_lines"),
     "chars_per_word": ("word_chars", "n_words"),
     "words_per_line": ("n_words", "n_lines"),
-    "capitals_per_char": ("n_capitals", "word_chars"),
-    "marks_per_word": ("n_marks", "n_words"),
-    "distinct_word_share": ("n_distinct_words", "n_words"),
 }
 
 
@@ -43,9 +40,8 @@ def with_counts(docs: DataFrame, text: str = "text") -> DataFrame:
 
     ``n_words``, ``word_chars`` (characters within words), ``n_symbols`` (of
     ``#*$%&|<>``), ``n_lines`` (with a word), ``n_dup_lines`` (lines equal to
-    an earlier one), ``n_repeat_words`` (words inside three-word windows that
-    occur twice or more), ``n_distinct_words``, ``n_capitals`` and ``n_marks``
-    (``!`` and ``?``). A missing text counts as empty and gives zeros.
+    an earlier one) and ``n_repeat_words`` (words inside three-word windows that
+    occur twice or more). A missing text counts as empty and gives zeros.
 
     Windows are compared by 64-bit hashes and sorted within the text, so that
     very long texts take time in proportion to their length. No row leaves its
@@ -55,10 +51,10 @@ def with_counts(docs: DataFrame, text: str = "text") -> DataFrame:
     row = row.withColumns({
         "words": words_of(F.col("text")),
         "lines": F.filter(F.split("text", "\n", -1), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))})
-    at = lambda i: F.get("words", i)
-    row = row.withColumn("windows", F.when(F.size("words") < WINDOW_WORDS, F.array().cast("array<bigint>")).otherwise(
-        F.transform(F.sequence(F.lit(0), F.greatest(F.size("words") - WINDOW_WORDS, F.lit(0))),
-                    lambda i: F.xxhash64(*(at(i + k) for k in range(WINDOW_WORDS))))))
+    row = row.withColumn("hashes", F.transform("words", lambda word: F.xxhash64(word)))
+    row = row.withColumn("windows", F.slice(
+        F.transform("hashes", lambda h, i: F.xxhash64(h, *(F.get("hashes", i + k) for k in range(1, WINDOW_WORDS)))),
+        1, F.greatest(F.size("hashes") - WINDOW_WORDS + 1, F.lit(0))))
     # Sorted with their places, equal windows stand side by side.
     row = row.withColumn("sorted", F.when(
         F.size(F.array_distinct("windows")) < F.size("windows"),
@@ -71,19 +67,15 @@ def with_counts(docs: DataFrame, text: str = "text") -> DataFrame:
     covered = F.aggregate(
         F.transform("repeated", lambda i, k: F.least(F.lit(WINDOW_WORDS), F.coalesce(
             F.get("repeated", k + 1) - i, F.lit(WINDOW_WORDS)))), F.lit(0).cast("long"), lambda a, n: a + n)
-    count = lambda pattern: F.regexp_count("text", F.lit(pattern)).cast("long")
     # Exploding the one struct keeps filters on the counts above it: pushed below,
     # they would repeat the whole calculation.
     return row.select("row", F.explode(F.array(F.struct(
         F.size("words").cast("long").alias("n_words"),
-        F.aggregate("words", F.lit(0).cast("long"), lambda a, w: a + F.length(w)).alias("word_chars"),
-        count(r"[#*$%&|<>]").alias("n_symbols"),
+        F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
+        F.regexp_count("text", F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"),
         F.size("lines").cast("long").alias("n_lines"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
-        F.coalesce(covered, F.lit(0)).alias("n_repeat_words"),
-        F.size(F.array_distinct("words")).cast("long").alias("n_distinct_words"),
-        count(r"\p{Lu}").alias("n_capitals"),
-        count(r"[!?]").alias("n_marks")))).alias("counts"))
+        F.coalesce(covered, F.lit(0)).alias("n_repeat_words")))).alias("counts"))
 
 
 def base_failed(min_words: int = 50, max_repeat_percent: int = 50) -> Column:

@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A word is a run of anything but ASCII white space.
-WORD = r"[^\x20\x09-\x0D]+"
+SPACES = "\t\n\x0b\f\r"
 
 
 def text_of(column: str | Column) -> Column:
@@ -15,8 +14,13 @@ def text_of(column: str | Column) -> Column:
 
 
 def words_of(text: Column) -> Column:
-    """The words of a text, in order."""
-    return F.regexp_extract_all(text, F.lit(WORD), F.lit(0))
+    """The words of a text, in order: runs of anything but ASCII white space.
+
+    Splitting at a single character takes half the time of a pattern.
+    """
+    for space in SPACES:
+        text = F.replace(text, F.lit(space), F.lit(" "))
+    return F.array_remove(F.split(text, " ", -1), "")
 
 
 def number_rows(docs: DataFrame) -> DataFrame:
