@@ -7,6 +7,7 @@ stand for.
 
 from __future__ import annotations
 
+import os
 import re
 from array import array
 from itertools import chain
@@ -27,6 +28,7 @@ PART = f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+"
 
 # Distinct words that a task remembers at a time, which bounds its memory.
 TABLE_WORDS = 1_000_000
+PORTION_CHARS = 4_000_000
 
 
 def encode(docs: DataFrame, tokenizer_file: str, table_words: int = TABLE_WORDS) -> DataFrame:
@@ -44,19 +46,22 @@ def encode(docs: DataFrame, tokenizer_file: str, table_words: int = TABLE_WORDS)
     model = Path(tokenizer_file).read_text(encoding="utf-8")
 
     def batches(tables):
+        # Spark already runs a task on each core; more threads would only wait for each other.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         tokenizer = _plain(model)
         find, known = re.compile(PART).findall, {}
         for batch in tables:
-            ids, ends = array("i"), [0]
-            for text in batch.column("text"):
-                words = find(text.as_py())
-                new = list({w for w in words if w not in known})
-                if len(known) + len(new) > table_words:
-                    known, new = {}, list(set(words))
-                known.update(zip(new, (e.ids for e in tokenizer.encode_batch(new, add_special_tokens=False))))
-                ids.extend(chain.from_iterable(map(known.__getitem__, words)))
-                ends.append(len(ids))
-            lists = pa.ListArray.from_arrays(pa.array(np.array(ends, np.int32)), pa.array(np.frombuffer(ids, np.int32) if ids else [], pa.int32()))
+            joined = []
+            for some in _portions(batch.column("text").to_pylist()):
+                parts = [find(text) for text in some]
+                words = set(chain.from_iterable(parts))
+                if len(known) + len(words) > table_words:
+                    known = {}
+                new = [word for word in words if word not in known]
+                known.update(zip(new, (array("i", e.ids).tobytes() for e in tokenizer.encode_batch(new, add_special_tokens=False))))
+                joined += [b"".join(map(known.__getitem__, words)) for words in parts]
+            ends = np.cumsum([0, *(len(ids) // 4 for ids in joined)], dtype=np.int32)
+            lists = pa.ListArray.from_arrays(ends, pa.array(np.frombuffer(b"".join(joined), np.int32)))
             yield pa.RecordBatch.from_arrays([batch.column("row_id"), batch.column("doc_id"), lists], ["row_id", "doc_id", "ids"])
 
     texts = number_rows(docs).select("row_id", F.col("row.doc_id").cast("long").alias("doc_id"),
@@ -90,6 +95,17 @@ def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     return encoded.select(*(f.name for f in fields)).mapInArrow(batches, f"{kinds}, text string")
 
 
+def _portions(texts: list[str]):
+    """The texts in runs of few million characters, as their words take many times the memory."""
+    start, size = 0, 0
+    for i, text in enumerate(texts):
+        size += len(text)
+        if size >= PORTION_CHARS:
+            yield texts[start:i + 1]
+            start, size = i + 1, 0
+    yield texts[start:]
+
+
 def _plain(model: str) -> Tokenizer:
     """The tokenizer without truncation and padding."""
     tokenizer = Tokenizer.from_str(model)
