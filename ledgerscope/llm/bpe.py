@@ -27,8 +27,8 @@ SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 PART = f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+"
 
 # Distinct words that a task remembers at a time, which bounds its memory.
-TABLE_WORDS = 1_000_000
-PORTION_CHARS = 4_000_000
+TABLE_WORDS = 250_000
+PORTION_CHARS = 1_000_000
 
 
 def encode(docs: DataFrame, tokenizer_file: str, table_words: int = TABLE_WORDS) -> DataFrame:
@@ -96,7 +96,7 @@ def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
 
 
 def _portions(texts: list[str]):
-    """The texts in runs of few million characters, as their words take many times the memory."""
+    """The texts in runs of about a million characters, as their words take many times the memory."""
     start, size = 0, 0
     for i, text in enumerate(texts):
         size += len(text)
