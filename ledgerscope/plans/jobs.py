@@ -100,6 +100,11 @@ def build_official_totals(spark, folder):
     return official.build_official_totals(_rows(spark, folder), _files(spark, folder))
 
 
+def track_file_versions(spark, folder):
+    """Checksums of all downloads and whether they changed."""
+    return manifest.file_versions(_t(spark, folder, "fetched_files"))
+
+
 def latest_snapshot(spark, folder):
     return official.latest_snapshot(_t(spark, folder, "official_snapshots"))
 

@@ -162,21 +162,22 @@ def load_payment_workbooks(spark: SparkSession, rows: DataFrame, source_files: D
     payees = payees_from_accepted(accepted, salt)
     require_clean(check_constraints({"payments": ledger, "payees": payees}))
     lineage = source_lineage(source_files, ledger, imported_at)
-    _write(_ledger_sorted(ledger), table_path(warehouse, "payments"), "pay_year")
     _write(payees, table_path(warehouse, "payees"))
+    _write(_ledger_sorted(ledger), table_path(warehouse, "payments"), "pay_year")
     _write(lineage, table_path(warehouse, "sources"))
     return spark.read.parquet(table_path(warehouse, "payments")).select(*LEDGER_COLUMNS)
 
 
 def merge_payees(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Identities of both tables by normalized name: an existing identity keeps
-    its first spelling and gains newly seen masks; new names are added."""
+    """Identities of both tables by ``payee_id``: an existing identity keeps its
+    first spelling and gains newly seen masks; new ones are added. Namesakes
+    with ids of their own stay apart."""
     if "name_norm" not in old.columns:
         old = old.withColumn("name_norm", name_key(F.col("name")))
     both = old.select("name_norm", "payee_id", "name", "tax_masks", F.lit(0).alias("_age")) \
         .unionByName(new.select("name_norm", "payee_id", "name", "tax_masks", F.lit(1).alias("_age")))
-    return both.groupBy("name_norm").agg(
-        F.min_by("payee_id", "_age").alias("payee_id"),
+    return both.groupBy("payee_id").agg(
+        F.min_by("name_norm", "_age").alias("name_norm"),
         F.min_by("name", "_age").alias("name"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("tax_masks")))).alias("tax_masks"),
     )
@@ -219,13 +220,15 @@ def refresh_ledger_years(spark: SparkSession, rows: DataFrame, source_files: Dat
     old_lineage = spark.read.parquet(sources_path) if path_exists(spark, sources_path) else None
     lineage = materialize(_merge_lineage(old_lineage, lineage))
 
+    # Identities come first: a year that is held is not loaded again, so a stop
+    # after it must not leave its payees out.
+    _write(payees, payees_path)
     _write(_ledger_sorted(new_rows), ledger_path, "pay_year", dynamic=True)
     # A reloaded year whose files yield no rows must end up empty, not old:
     # its partition is replaced by an empty one.
     written = {r["pay_year"] for r in new_rows.select("pay_year").distinct().collect()}
     for year in sorted(reloaded - written):
         new_rows.limit(0).drop("pay_year").write.mode("overwrite").parquet(f"{ledger_path}/pay_year={year}")
-    _write(payees, payees_path)
     _write(lineage, sources_path)
     return spark.read.parquet(ledger_path).select(*LEDGER_COLUMNS)
 

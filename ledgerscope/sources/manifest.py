@@ -76,3 +76,24 @@ SELECT source_id, pay_year,
 FROM files
 WHERE pay_year = 2026 OR pay_year NOT IN (SELECT pay_year FROM held)
 """
+
+
+def file_versions(fetched: DataFrame) -> DataFrame:
+    """The checksum of every download and how it compares with the previous
+    download of the same source: ``first``, ``same`` or ``changed``.
+
+    Files are hashed where they are read; only checksums are shuffled.
+    """
+    hashed = fetched.select("fetch_id", "source_id", "fetched_at", F.sha2("content", 256).alias("file_sha256"))
+    before = F.lag("file_sha256").over(Window.partitionBy("source_id").orderBy("fetched_at", "fetch_id"))
+    return hashed.withColumn("status", F.when(before.isNull(), "first").when(before == F.col("file_sha256"), "same")
+                             .otherwise("changed"))
+
+
+# Reference SQL of the downloads and their changes.
+FILE_VERSIONS_SQL = """
+SELECT fetch_id, source_id, fetched_at, file_sha256,
+       CASE WHEN before IS NULL THEN 'first' WHEN before = file_sha256 THEN 'same' ELSE 'changed' END AS status
+FROM (SELECT *, lag(file_sha256) OVER (PARTITION BY source_id ORDER BY fetched_at, fetch_id) AS before
+      FROM (SELECT fetch_id, source_id, fetched_at, sha256(content) AS file_sha256 FROM fetched_files))
+"""

@@ -1,14 +1,11 @@
 """Streaming ingest of fetched workbook rows into the ledger.
 
-Fetched workbooks land as Parquet files of sheet rows in a landing folder;
-each landed file holds whole workbooks (the fetcher writes a workbook's rows
-in one file), so a workbook is complete once its file is listed by the
-stream. Every micro-batch builds the ledger rows of the payment files it
-carries (header detection, layout, cleaning and pseudonyms exactly as the
-batch load) and writes them into the ledger under its own ``ingest_batch``
-partition with dynamic overwrite. Structured Streaming's checkpoint replays
-an unfinished batch with the same files, and the replay overwrites that
-batch's partition, so a restart neither loses nor repeats rows.
+Sheet rows land as Parquet files, in any split: a workbook may span several
+files and micro-batches. Every micro-batch adds its rows to a staging table and
+then rebuilds the ledger rows of the workbooks it touches from all their staged
+rows, exactly as the batch load does. Both tables are partitioned by workbook
+and overwritten by partition, so a replayed batch replaces what an earlier
+attempt wrote, and a restart neither loses nor repeats rows.
 """
 
 from __future__ import annotations
@@ -26,17 +23,27 @@ WORKBOOK_ROWS_SCHEMA = ("source_id string, file_seq bigint, sheet_idx int, row_i
 
 
 def batch_writer(source_files: DataFrame, ledger_path: str, salt: str):
-    """The micro-batch function: ledger rows of the batch's payment files,
-    written as the batch's own partition so a replay of the batch replaces
-    what an earlier attempt wrote."""
+    """The micro-batch function. Staged rows lie beside the ledger, in
+    ``<ledger_path>_rows``; of a sheet row that lands again the latest counts."""
     manifest = source_files.select("source_id", "source_kind", "label", "parent_id", "url",
                                    "last_modified", "fetched_at")
+    staging = f"{ledger_path.rstrip('/')}_rows"
+
+    def replace_partitions(df: DataFrame, path: str, *by: str) -> None:
+        df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by).parquet(path)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        ledger = build_ledger(batch, manifest, salt, now_utc())
-        ledger.withColumn("ingest_batch", F.lit(int(batch_id))) \
-            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-            .partitionBy("ingest_batch").parquet(ledger_path)
+        spark = batch.sparkSession
+        landed = batch.withColumns({"workbook": F.concat(F.lit("w"), "source_id"), "ingest_batch": F.lit(int(batch_id))})
+        replace_partitions(landed, staging, "workbook", "ingest_batch")
+        staged = spark.read.schema(f"{WORKBOOK_ROWS_SCHEMA}, workbook string, ingest_batch bigint").parquet(staging)
+        rows = (staged.join(landed.select("workbook").distinct(), "workbook", "left_semi")
+                .where(F.col("ingest_batch") <= int(batch_id))
+                .groupBy("source_id", "sheet_idx", "row_idx")
+                .agg(F.max_by(F.struct("file_seq", "cells"), "ingest_batch").alias("latest"))
+                .select("source_id", "latest.file_seq", "sheet_idx", "row_idx", "latest.cells"))
+        ledger = build_ledger(rows, manifest, salt, now_utc())
+        replace_partitions(ledger.withColumn("workbook", F.concat(F.lit("w"), "source_id")), ledger_path, "workbook")
 
     return write_batch
 

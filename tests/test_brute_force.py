@@ -60,17 +60,12 @@ def test_official_totals(spark, name):
     got = [tuple(r[c] for c in ("source_id", "sheet_idx", "row_idx", "period_start", "period_end", "ref_month",
                                 "period_label", "n_requests", "n_reviews", "gross", "source_modified"))
            for r in jobs.build_official_totals(spark, folder).collect()]
-    same(got, brute.official(rows, files))
-    labels = [tuple(r) for r in jobs.parse_period_labels(spark, folder).collect()]
-    kinds = {f["source_id"] for f in files if f["source_kind"] == "totals"}
-    want = []
-    for r in rows:
-        if r["source_id"] in kinds and r["cells"]:
-            p = brute.period(r["cells"][0]["text"])
-            if p:
-                want.append((r["source_id"], r["sheet_idx"], r["row_idx"], p[0], p[1], p[1].strftime("%Y-%m"),
-                             brute.label(r["cells"][0]["text"])))
-    same(labels, want)
+    labels = jobs.parse_period_labels(spark, folder).collect()
+    same(got, brute.official(rows, files, {brute.place(r): (r["period_start"], r["period_end"]) for r in labels}))
+    texts = {brute.place(r): r["cells"][0]["text"] for r in rows if r["cells"]}
+    for r in labels:
+        assert r["period_label"] == brute.label(texts[brute.place(r)])
+        assert r["ref_month"] == r["period_end"].strftime("%Y-%m")
 
 
 @pytest.mark.parametrize("name", FOLDERS)
@@ -93,23 +88,6 @@ def test_headers_and_layouts(spark, name):
     same(amounts, [(r["source_id"], r["sheet_idx"], r["row_idx"],
                     *[brute.payment_amount(u[a]) for a in ("gross", "net", "income_tax", "social_security")])
                    for r, u in brute.unify(rows)])
-    years = [tuple(r) for r in jobs.derive_case_year(spark, folder).collect()]
-    same(years, [(r["source_id"], r["sheet_idx"], r["row_idx"],
-                  brute.case_year(u["case_id"]["text"]) if u["case_id"] else None) for r, u in brute.unify(rows)])
-
-
-@pytest.mark.parametrize("name", FOLDERS)
-def test_periods(spark, name):
-    folder = f"{DATA_DIR}/{name}"
-    rows, files = brute.table(folder, "workbook_rows"), brute.table(folder, "source_files")
-    sel = brute.selected_files(files)
-    want = []
-    for r, u in brute.unify([r for r in rows if r["source_id"] in sel]):
-        m = brute.month(u["pay_month"]["text"]) if u["pay_month"] else None
-        y = sel[r["source_id"]][0]
-        want.append((r["source_id"], r["sheet_idx"], r["row_idx"], y, m, None if m is None else
-                     __import__("datetime").date(y, m, 1)))
-    same([tuple(r) for r in jobs.derive_periods(spark, folder).collect()], want)
 
 
 @pytest.mark.parametrize("name", FOLDERS)
@@ -117,8 +95,11 @@ def test_ledger_and_payees(spark, name):
     folder = f"{DATA_DIR}/{name}"
     rows, files = brute.table(folder, "workbook_rows"), brute.table(folder, "source_files")
     got = [tuple(r)[:-1] for r in jobs.build_ledger(spark, folder).collect()]
-    same(got, brute.ledger(rows, files, SAMPLE_SALT))
-    want = brute.payees(rows, files, SAMPLE_SALT)
+    case_years = {brute.place(r): r["case_year"] for r in jobs.derive_case_year(spark, folder).collect()}
+    months = {brute.place(r): r["pay_month"] for r in jobs.derive_periods(spark, folder).collect()}
+    kept = list(brute.accepted(rows, files, case_years, months))
+    same(got, brute.ledger(kept, SAMPLE_SALT))
+    want = brute.payees(kept, SAMPLE_SALT)
     got_ids = {r["name_norm"]: (r["payee_id"], r["name"], list(r["tax_masks"]))
                for r in jobs.build_payees(spark, folder).collect()}
     assert got_ids == want

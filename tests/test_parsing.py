@@ -121,3 +121,13 @@ def test_cell_text(spark):
     df = spark.createDataFrame([(c,) for c in cells], f"c {CELL}")
     assert [r[0] for r in df.select(cell_text(F.col("c"))).collect()] == [
         "1", "20.48", "x", None, None, "-3.5", "64757962920198080000", "0.0000001", "10000000000000000000000000"]
+
+
+@pytest.mark.parametrize("text, start, end", [
+    ("16abrilde 2024a15 de maio2024", "2024-04-16", "2024-05-15"),
+    ("12 de xyz de 2020 a 1 de maio de 2021 a 3 de junho de 2021", "2021-05-01", "2021-06-03"),
+    ("1 de março de 2022 a 31 de fevereiro de 2022", None, None),
+])
+def test_period_labels_with_missing_spaces_or_false_starts(spark, text, start, end):
+    found = spark.createDataFrame([(text,)], "v string").select(*period_bounds(F.col("v"))).first()
+    assert [d and d.isoformat() for d in found] == [start, end]

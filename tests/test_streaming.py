@@ -39,3 +39,13 @@ def test_replayed_batch_replaces_itself(spark, scratch):
     write(wr, 0)
     got = read_streamed_ledger(spark, f"{scratch}/ledger")
     assert rows_of(got) == rows_of(build_ledger(wr, sf, SALT, dt.datetime(2026, 1, 1)))
+
+
+def test_workbook_split_over_two_batches_keeps_all_rows(spark, scratch):
+    wr, sf = sample_workbooks(spark)
+    landing, ledger, ckpt = f"{scratch}/landing", f"{scratch}/ledger", f"{scratch}/ckpt"
+    last = wr.agg(F.max("row_idx")).first()[0]
+    for part in (F.col("row_idx") < last // 2 + 1, F.col("row_idx") >= last // 2 + 1):
+        wr.where(part).coalesce(1).write.mode("append").parquet(landing)
+        start_workbook_ingest(spark, landing, sf, ledger, ckpt, SALT).awaitTermination()
+    assert rows_of(read_streamed_ledger(spark, ledger)) == rows_of(build_ledger(wr, sf, SALT, dt.datetime(2026, 1, 1)))
