@@ -7,6 +7,7 @@ stand for.
 
 from __future__ import annotations
 
+import ctypes
 import os
 import re
 from array import array
@@ -46,6 +47,10 @@ def encode(docs: DataFrame, tokenizer_file: str, table_words: int = TABLE_WORDS)
     model = Path(tokenizer_file).read_text(encoding="utf-8")
 
     def batches(tables):
+        yield from encoded(tables)
+        _free_memory()
+
+    def encoded(tables):
         # Spark already runs a task on each core; more threads would only wait for each other.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         tokenizer = _plain(model)
@@ -106,6 +111,15 @@ def _portions(texts: list[str]):
     yield texts[start:]
 
 
+def _free_memory():
+    """Give what a finished task has freed back to the system. Spark keeps its
+    worker for later tasks, and the next stage needs the memory meanwhile."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def _plain(model: str) -> Tokenizer:
     """The tokenizer without truncation and padding."""
     tokenizer = Tokenizer.from_str(model)
