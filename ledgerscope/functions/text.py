@@ -122,10 +122,9 @@ def number_text(num: Column) -> Column:
 
     Values outside the plain range fall back to Spark's own double text.
     """
-    plain = num.try_cast("decimal(38,18)").cast("string")
-    stripped = F.regexp_replace(F.regexp_replace(plain, r"0+$", ""), r"\.$", "")
+    plain = F.call_function("format_number", num.try_cast("decimal(38,18)"), F.lit("0." + "#" * 18))
     large = num.try_cast("decimal(38,0)").cast("string")
-    return F.coalesce(stripped, large, num.cast("string"))
+    return F.coalesce(plain, large, num.cast("string"))
 
 
 def cell_text(cell: Column) -> Column:

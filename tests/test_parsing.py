@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ledgerscope.functions.dates import case_year, clean_label, month_number, period_bounds
 from ledgerscope.functions.hashing import pseudonym
 from ledgerscope.functions.money import official_amount, official_count, payment_amount
-from ledgerscope.functions.text import cell_text, header_key, name_key
+from ledgerscope.functions.text import cell_text, header_key, name_key, number_text
 
 CELL = "struct<text:string,num:double>"
 
@@ -131,3 +131,15 @@ def test_cell_text(spark):
 def test_period_labels_with_missing_spaces_or_false_starts(spark, text, start, end):
     found = spark.createDataFrame([(text,)], "v string").select(*period_bounds(F.col("v"))).first()
     assert [d and d.isoformat() for d in found] == [start, end]
+
+
+def test_number_text_is_plain_in_both_ansi_modes(spark):
+    numbers = {0.0: "0", -2.5: "-2.5", 100.0: "100", 0.0000001: "0.0000001", 1234567.89: "1234567.89", 1e21: "1" + "0" * 21}
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    try:
+        for ansi in ("true", "false"):
+            spark.conf.set("spark.sql.ansi.enabled", ansi)
+            rows = spark.createDataFrame([(n,) for n in numbers], "num double").select("num", number_text(F.col("num")).alias("text"))
+            assert {r["num"]: r["text"] for r in rows.collect()} == numbers
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
