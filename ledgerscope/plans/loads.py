@@ -344,9 +344,9 @@ def publish_editions(spark: SparkSession, payments: DataFrame, payees: DataFrame
 
 
 def export_ranking_csv(ranking: DataFrame, path: str) -> DataFrame:
-    """Write ``ranking`` (a bounded top-k, already ordered) as one UTF-8 CSV
+    """Write ``ranking`` (a bounded top-k by total and payee) as one UTF-8 CSV
     file with a header line; returns the ranking."""
-    ranking.coalesce(1).write.mode("overwrite").option("header", True).option("encoding", "UTF-8") \
+    ranking.coalesce(1).sortWithinPartitions(F.col("total").desc(), "payee_id").write.mode("overwrite").option("header", True).option("encoding", "UTF-8") \
         .csv(path)
     return ranking
 
