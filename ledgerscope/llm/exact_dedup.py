@@ -9,17 +9,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerscope.llm.rows import number_rows, text_of, without_rows
+from ledgerscope.llm.rows import store_numbered, text_of, without_rows
 from ledgerscope.session import materialize
 from ledgerscope.tables import BROADCAST_ROW_LIMIT
 
 PREFIX_CHARS = 64
 
 
-def copies(docs: DataFrame, prefix_chars: int = PREFIX_CHARS) -> DataFrame:
+def copies(numbered: DataFrame, prefix_chars: int = PREFIX_CHARS) -> DataFrame:
     """One row for each document whose text occurs more than once.
 
-    Returns ``row_id`` (see ``number_rows``), ``keep_id`` (the largest
+    ``numbered`` comes from ``store_numbered``, as it is read several times.
+    Returns its ``row_id``, ``keep_id`` (the largest
     ``doc_id`` of the group), ``group_size`` and ``kept``, true for one row of
     each group: the last in scan order among those with the largest id.
     Missing texts equal empty ones; a missing ``doc_id`` ranks below all
@@ -32,7 +33,7 @@ def copies(docs: DataFrame, prefix_chars: int = PREFIX_CHARS) -> DataFrame:
     read, which costs less than sending the texts to their groups; the result
     is the same.
     """
-    texts = number_rows(docs).select(
+    texts = numbered.select(
         "row_id", F.col("row.doc_id").alias("doc_id"), text_of("row.text").alias("text"))
     texts = texts.withColumn("length", F.octet_length("text"))
     lengths = _shared(texts.select("length"))
@@ -57,9 +58,10 @@ def exact_groups(docs: DataFrame, prefix_chars: int = PREFIX_CHARS) -> DataFrame
     ``group_size``, ``kept`` and ``text_sha256`` (lowercase hex of the text in
     UTF-8).
     """
-    digests = number_rows(docs).select(
+    numbered = store_numbered(docs.select("doc_id", "text"))
+    digests = numbered.select(
         "row_id", F.col("row.doc_id").alias("doc_id"), F.sha2(text_of("row.text"), 256).alias("text_sha256"))
-    return digests.join(copies(docs, prefix_chars), "row_id", "left").select(
+    return digests.join(copies(numbered, prefix_chars), "row_id", "left").select(
         "doc_id", F.when(F.col("kept").isNull(), F.col("doc_id")).otherwise(F.col("keep_id")).alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).alias("group_size"),
         F.coalesce("kept", F.lit(True)).alias("kept"), "text_sha256")
@@ -67,7 +69,8 @@ def exact_groups(docs: DataFrame, prefix_chars: int = PREFIX_CHARS) -> DataFrame
 
 def drop_copies(docs: DataFrame, prefix_chars: int = PREFIX_CHARS) -> DataFrame:
     """``docs`` with one row of each group of equal texts, columns unchanged."""
-    return without_rows(number_rows(docs), copies(docs, prefix_chars).where("not kept"))
+    numbered = store_numbered(docs)
+    return without_rows(numbered, copies(numbered, prefix_chars).where("not kept"))
 
 
 def _shared(keys: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerscope.llm.rows import number_rows, text_of, words_of
+from ledgerscope.llm.rows import number_rows, store_numbered, text_of, words_of
 from ledgerscope.session import materialize
 from ledgerscope.tables import bounded_broadcast
 
@@ -20,9 +20,9 @@ from ledgerscope.tables import bounded_broadcast
 HASH_RANGES = 4096
 
 
-def measured(docs: DataFrame, seed: int) -> DataFrame:
+def measured(numbered: DataFrame, seed: int) -> DataFrame:
     """``row_id``, ``doc_id``, ``source``, ``size`` in words and a seeded ``draw``."""
-    return materialize(number_rows(docs).select(
+    return materialize(numbered.select(
         "row_id", F.col("row.doc_id").alias("doc_id"), F.col("row.source").alias("source"),
         F.size(words_of(text_of("row.text"))).cast("long").alias("size"),
         F.xxhash64(F.lit(seed), "row.doc_id", "row.text").alias("draw")))
@@ -95,7 +95,11 @@ def mix(docs: DataFrame, cycle: list[float], share: float, max_epochs: float, se
     counted). A missing source is a source of its own, a missing text has no
     words, and a document without words is taken with its source's others.
     """
-    rows = measured(docs, seed)
+    return _mix(number_rows(docs), cycle, share, max_epochs, seed)
+
+
+def _mix(numbered: DataFrame, cycle: list[float], share: float, max_epochs: float, seed: int) -> DataFrame:
+    rows = measured(numbered, seed)
     sources = materialize(fill_to_caps(cycled_weights(
         rows.groupBy("source").agg(F.sum("size").alias("source_size")), cycle), share, max_epochs))
     return repetitions(rows, sources).select(
@@ -104,8 +108,9 @@ def mix(docs: DataFrame, cycle: list[float], share: float, max_epochs: float, se
 
 def mixed_documents(docs: DataFrame, cycle: list[float], share: float, max_epochs: float, seed: int = 0) -> DataFrame:
     """``docs`` with each row repeated as often as the mix takes it."""
-    taken = mix(docs, cycle, share, max_epochs, seed).where("copies > 0").select("row_id", "copies")
-    return (number_rows(docs).join(taken, "row_id")
+    numbered = store_numbered(docs)
+    taken = _mix(numbered, cycle, share, max_epochs, seed).where("copies > 0").select("row_id", "copies")
+    return (numbered.join(taken, "row_id")
             .select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*"))
 
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerscope.session import job_folder
+
 SPACES = "\t\n\x0b\f\r"
 
 
@@ -28,12 +30,24 @@ def number_rows(docs: DataFrame) -> DataFrame:
 
     Decisions refer to rows by this number, so that repeated or missing
     document ids cannot mix rows up and no column name can clash. The numbers
-    follow the scan, so ``docs`` must be a stored table or a checkpoint:
-    reading it again, also after the loss of an executor, numbers it alike.
+    hold for one reading of ``docs`` only: how a table is split among tasks
+    depends on the cores at hand, so another reading may number it otherwise.
+    What joins rows by number starts from ``store_numbered``.
     """
     return docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("row_id"))
 
 
+def store_numbered(docs: DataFrame) -> DataFrame:
+    """``number_rows``, written once to the shared checkpoint folder.
+
+    Every reading of the result finds the same number at the same row. Being
+    stored by column, it lets each reader skip the columns it doesn't use.
+    """
+    path = job_folder(docs.sparkSession, "numbered_rows")
+    number_rows(docs).write.parquet(path)
+    return docs.sparkSession.read.parquet(path)
+
+
 def without_rows(numbered: DataFrame, dropped: DataFrame) -> DataFrame:
     """The rows whose ``row_id`` is not in ``dropped``, with their own columns."""
     return numbered.join(dropped.select("row_id"), "row_id", "left_anti").select("row.*")

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerscope.llm.components import connected_components
-from ledgerscope.llm.rows import number_rows, text_of, without_rows
+from ledgerscope.llm.rows import number_rows, store_numbered, text_of, without_rows
 from ledgerscope.session import materialize
 
 SEED = 42
@@ -48,12 +48,16 @@ def fingerprint(text: str, shingle_words: int) -> int:
 
 def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
     """``row_id``, ``doc_id`` and ``fingerprint`` of every document."""
+    return _fingerprints(number_rows(docs), shingle_words)
+
+
+def _fingerprints(numbered: DataFrame, shingle_words: int) -> DataFrame:
     def batches(frames):
         for frame in frames:
             yield pd.DataFrame({"row_id": frame["row_id"], "doc_id": frame["doc_id"],
                                 "fingerprint": [fingerprint(t, shingle_words) for t in frame["text"]]})
 
-    texts = number_rows(docs).select("row_id", F.col("row.doc_id").cast("long").alias("doc_id"),
+    texts = numbered.select("row_id", F.col("row.doc_id").cast("long").alias("doc_id"),
                                      text_of("row.text").alias("text"))
     return texts.mapInPandas(batches, "row_id long, doc_id long, fingerprint long")
 
@@ -94,7 +98,11 @@ def near_groups(docs: DataFrame, shingle_words: int, max_bits: int) -> DataFrame
     meet only through distinct fingerprints, so a large group of copies costs
     one index entry.
     """
-    prints = materialize(fingerprints(docs, shingle_words))
+    return _near_groups(number_rows(docs), shingle_words, max_bits)
+
+
+def _near_groups(numbered: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:
+    prints = materialize(_fingerprints(numbered, shingle_words))
     first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_id"))
     distinct = materialize(prints.groupBy("fingerprint").agg(first.alias("first")))
     groups = connected_components(links(distinct.select("fingerprint"), max_bits))
@@ -109,7 +117,8 @@ def near_groups(docs: DataFrame, shingle_words: int, max_bits: int) -> DataFrame
 
 def drop_near_copies(docs: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:
     """``docs`` with one row of each near-duplicate group, columns unchanged."""
-    return without_rows(number_rows(docs), near_groups(docs, shingle_words, max_bits).where("not kept"))
+    numbered = store_numbered(docs)
+    return without_rows(numbered, _near_groups(numbered, shingle_words, max_bits).where("not kept"))
 
 
 def _equal_bytes(differing: Column) -> Column:
