@@ -16,6 +16,12 @@ from ledgerscope.llm.rows import text_of
 
 ROUNDS = 8
 
+# How card numbers are written: in one piece or in the groups printed on cards.
+# Of what may follow after a hyphen, only a short number is no part of it.
+LONGER = r"-(?!\d{1,4}(?![\d-]))"
+CARD_GROUPS = (r"(?:\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}|\d{4}(?:[ -]\d{3}){3}|\d{6}[ -]\d{13}|\d{13,19})"
+               rf"(?!\d|{LONGER})")
+
 # What may be personal data, by kind; the first kind that matches at a place wins.
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]{1,64}+@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+",
@@ -23,8 +29,10 @@ PATTERNS = {
     "ip": r"\d{1,3}+(?:\.\d{1,3}+){3}(?![\d]|\.\d)",
     "phone": r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]\d{4}(?![\d-])",
     "identity": r"\d{3}-\d{2}-\d{4}(?![\d-])",
-    "card": r"\d(?:[ -]?\d){12,18}(?![\d-])",
 }
+# Digits beside a card number belong to the match only if nothing else starts there.
+GAP = f"[ -](?!{'|'.join(PATTERNS.values())}|{CARD_GROUPS})"
+PATTERNS["card"] = rf"{CARD_GROUPS}(?:{GAP}\d{{1,6}}(?![/.]?\d|{LONGER}))?|\d(?:(?:{GAP})?\d){{12,18}}(?![\d-])"
 ANY = r"(?<![A-Za-z0-9._%+-])(?:" + "|".join(PATTERNS.values()) + ")"
 
 # Dates from 1900 to 2099, as days; their number is 17 times 4297.
@@ -115,18 +123,27 @@ def _refill(shape: Column, digits: Column) -> Column:
 
 
 def _card(found: Column, key: str) -> Column:
-    """Numbers with a right check digit (Luhn) get another number and its check digit."""
+    """Numbers with a right check digit (Luhn) get another number and its check digit.
+
+    A security code or part of a date may follow the number. The groups alone
+    are tried first, then all digits; the other way round for issuers whose
+    numbers may have more than 16 digits. What isn't part of the number stays.
+    """
     def total(digits: Column, doubled_from_end: int) -> Column:
         values = F.transform(F.split(F.reverse(digits), ""), lambda c, i: _let(
             c.cast("int") * F.when(i % 2 == doubled_from_end, 2).otherwise(1), lambda v: v - F.when(v > 9, 9).otherwise(0)))
         return F.aggregate(values, F.lit(0), lambda a, v: a + v)
 
-    def renumbered(digits: Column) -> Column:
+    def renumbered(number: Column) -> Column:
+        digits = _digits(number)
         body = permute_digits(F.left(digits, F.length(digits) - 1), f"{key}:card")
-        return F.when(total(digits, 1) % 10 == 0, _refill(found, _let(
-            body, lambda b: F.concat(b, F.pmod(-total(b, 0), F.lit(10)).cast("string")))))
+        new = _refill(number, _let(body, lambda b: F.concat(b, F.pmod(-total(b, 0), F.lit(10)).cast("string"))))
+        return F.concat(new, F.substring(found, F.length(number) + 1, F.length(found)))
 
-    return _let(_digits(found), renumbered)
+    groups = F.regexp_extract(found, f"^{CARD_GROUPS}", 0)
+    tried = F.when(found.rlike("^(5[06-8]|6)"), F.array(found, groups)).otherwise(F.array(groups, found))
+    right = F.filter(tried, lambda number: F.length(_digits(number)).between(13, 19) & (total(_digits(number), 1) % 10 == 0))
+    return F.get(F.transform(F.slice(right, 1, 1), renumbered), F.lit(0))
 
 
 def _phone(found: Column, key: str) -> Column:
