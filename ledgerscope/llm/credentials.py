@@ -8,7 +8,6 @@ tokens only if what they hold has the structure of one.
 from __future__ import annotations
 
 import base64
-import binascii
 import json
 import re
 
@@ -25,11 +24,13 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{32,}")
 SIGNED_TOKEN = re.compile(r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]*\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
-# An encoded key starts with a sequence tag or the name of its format. Lines of
-# a key file may be wrapped.
-CODED = re.compile(r"(?<![A-Za-z0-9+/])(?:M[A-Za-z0-9+/]{2}|b3BlbnNzaC1rZXktdjE|AAAA[A-Za-z0-9+/])(?:[A-Za-z0-9+/]|\r?\n(?=[A-Za-z0-9+/]))*={0,2}")
+# An encoded key starts with a sequence tag or the name of its format. Its lines
+# may be wrapped and indented.
+CODED = re.compile(r"(?<![A-Za-z0-9+/])(?:M[A-P][A-Za-z0-9+/]|b3BlbnNzaC1rZXktdjE|AAAA[A-Za-z0-9+/])")
+CODED_LINE = re.compile(r"(?:\r?\n[ \t]*)?([A-Za-z0-9+/]+)")
 CODED_HEX = re.compile(r"(?<![0-9A-Fa-f])30[0-9A-Fa-f]{62,}(?![0-9A-Fa-f])")
 LEAST_CODED = 40
+OPENSSH = b"openssh-key-v1\0"
 
 
 def find_secrets(text: str) -> list[tuple[int, int, str]]:
@@ -47,13 +48,14 @@ def find_secrets(text: str) -> list[tuple[int, int, str]]:
     found += [(m.start(), m.end(), "hex") for m in HEX.finditer(text)]
     if "eyJ" in text:
         found += [(m.start(), m.end(), "jwt") for m in SIGNED_TOKEN.finditer(text) if is_signed_token(m[0])]
-    for pattern, decode, sign in ((CODED, _from_base64, ""), (CODED_HEX, _from_hex, "30")):
-        for m in pattern.finditer(text) if sign in text else ():
-            if m.end() - m.start() >= LEAST_CODED and (data := decode(m[0])):
-                if is_der_key(data):
-                    found.append((m.start(), m.end(), "der"))
-                elif is_ssh_key(data):
-                    found.append((m.start(), m.end(), "ssh"))
+    end = 0
+    for m in CODED.finditer(text):
+        if m.start() >= end and (key := _coded_key(text, m.start())):
+            end = key[1]
+            found.append(key)
+    for m in CODED_HEX.finditer(text) if "30" in text else ():
+        if is_der_key(_from_hex(m[0])):
+            found.append((m.start(), m.end(), "der"))
     return sorted(found, key=lambda span: (span[0], KINDS.index(span[2]), span[1]))
 
 
@@ -83,23 +85,6 @@ def is_der_key(data: bytes) -> bool:
     return len(tags) >= 2 and (tags[0] == 0x02 or tags[:2] == [0x30, 0x03])
 
 
-def is_ssh_key(data: bytes) -> bool:
-    """Whether ``data`` is a private key file's body or a public key, that is,
-    fields with four-byte lengths that add up."""
-    mark = b"openssh-key-v1\0"
-    private = data.startswith(mark)
-    at, fields = len(mark) * private, 0
-    while at + 4 <= len(data):
-        size = int.from_bytes(data[at:at + 4], "big")
-        if private and fields == 3:  # the number of keys, then as many keys and the secret part
-            at, fields = at + 4, fields + 1
-            continue
-        if at + 4 + size > len(data) or not private and not fields and not re.match(rb"(ssh|ecdsa|sk)-", data[at + 4:at + 4 + size]):
-            return False
-        at, fields = at + 4 + size, fields + 1
-    return fields >= 2 and at == len(data)
-
-
 def secrets(docs: DataFrame) -> DataFrame:
     """One row per document: ``row_id``, ``doc_id`` and ``found``, an array of
     ``(start, end, kind)`` as in ``find_secrets``, empty for missing texts."""
@@ -113,12 +98,68 @@ def secrets(docs: DataFrame) -> DataFrame:
     return texts.mapInPandas(batches, "row_id long, doc_id long, found array<struct<start:long,end:long,kind:string>>")
 
 
-def _from_base64(text: str) -> bytes:
-    text = re.sub(r"[\r\n=]", "", text)
-    try:
-        return base64.b64decode(text + "=" * (-len(text) % 4))
-    except binascii.Error:
-        return b""
+def _coded_key(text: str, start: int) -> tuple[int, int, str] | None:
+    """The span and kind of the base64 key that starts at a place.
+
+    How long it is stands in the key itself, so that words on the lines after
+    it are left out. It must end where its line or the encoded string does.
+    """
+    size_of, kind = (_der_size, "der") if text[start] == "M" else (_ssh_size, "ssh")
+    want = 48
+    while True:
+        data, _ = _from_base64(text, start, want)
+        size = size_of(data)
+        if size is None or size > len(data) and len(data) < want:
+            return None
+        if size <= len(data):
+            break
+        want = max(size, 2 * want)
+    data, end = _from_base64(text, start, size)
+    if end - start < LEAST_CODED or re.match("[A-Za-z0-9+/]", text[end:end + 1]) or kind == "der" and not is_der_key(data):
+        return None
+    return start, end + len(re.match("={0,2}", text[end:end + 2])[0]), kind
+
+
+def _from_base64(text: str, start: int, size: int) -> tuple[bytes, int]:
+    """Up to ``size`` bytes encoded from a place on, and where they end."""
+    left, end, parts = -(-size * 4 // 3), start, []
+    while left and (line := CODED_LINE.match(text, end)):
+        parts.append(line[1][:left])
+        left -= len(parts[-1])
+        end = line.start(1) + len(parts[-1])
+    coded = "".join(parts)
+    coded = coded[:len(coded) - (len(coded) % 4 == 1)]
+    return base64.b64decode(coded + "=" * (-len(coded) % 4))[:size], end
+
+
+def _der_size(data: bytes) -> int | None:
+    outer = _element(data, 0)
+    return outer and outer[2]
+
+
+def _ssh_size(data: bytes) -> int | None:
+    """How many bytes the private key file's body or public key at the start of
+    ``data`` has, by the four-byte lengths of its fields, or at least has if
+    ``data`` ends before it; None if there is no key."""
+    private = data.startswith(OPENSSH)
+    at, fields, count = len(OPENSSH) * private, 0, 3
+    while fields < count:
+        if at + 4 > len(data):
+            return at + 4
+        size = int.from_bytes(data[at:at + 4], "big")
+        at += 4
+        if private and fields == 2 and count == 3:  # after this field: the number of keys, then as many keys and the secret part
+            if at + size + 4 > len(data):
+                return at + size + 4
+            count += int.from_bytes(data[at + size:at + size + 4], "big") + 1
+            size += 4
+        elif not private and not fields:
+            name = data[at:at + size]
+            if not re.match(rb"(ssh|ecdsa|sk)-", name):
+                return None
+            count = 2 if name in (b"ssh-ed25519", b"ssh-ed448") else 5 if name == b"ssh-dss" else 4 if name.startswith(b"sk-ecdsa") else 3
+        at, fields = at + size, fields + 1
+    return at
 
 
 def _from_hex(text: str) -> bytes:
