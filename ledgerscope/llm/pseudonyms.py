@@ -169,17 +169,25 @@ def _address(found: Column, key: str) -> Column:
 
 
 def _date(found: Column, key: str) -> Column:
-    """Calendar dates from 1900 to 2099; one day has one pseudonym in all formats."""
+    """Calendar dates from 1900 to 2099; one day has one pseudonym in all formats.
+
+    Where day/month/year is no date, month/day/year is tried, and the pseudonym
+    written in that order. It may then read like that of another day.
+    """
     separator = F.regexp_extract(found, r"^\d{2}([/.])", 1)
+    read = lambda order: F.try_to_timestamp(F.translate(found, ".", "/"), F.lit(order))
     parsed = F.when(separator == "", F.try_to_timestamp(found, F.lit("yyyy-MM-dd"))).otherwise(
-        F.try_to_timestamp(F.translate(found, ".", "/"), F.lit("dd/MM/yyyy"))).cast("date")
+        F.coalesce(read("dd/MM/yyyy"), read("MM/dd/yyyy"))).cast("date")
+    # A valid date with a second number above 12 has the month first.
+    month_first = F.substring(found, 4, 2) > "12"
 
     def moved(day: Column) -> Column:
         mixed = feistel(F.floor(day / DATE_SIDES[1]), day % DATE_SIDES[1], DATE_SIDES, f"{key}:date")
         new = _let(mixed, lambda m: F.date_add(F.lit(FIRST_DAY).cast("date"), (m["l"] * DATE_SIDES[1] + m["r"]).cast("int")))
         return F.when(day.between(0, DATE_SIDES[0] * DATE_SIDES[1] - 1), F.when(
             separator == "", F.date_format(new, "yyyy-MM-dd")).otherwise(
-            F.replace(F.date_format(new, "dd/MM/yyyy"), F.lit("/"), separator)))
+            F.replace(F.when(month_first, F.date_format(new, "MM/dd/yyyy")).otherwise(F.date_format(new, "dd/MM/yyyy")),
+                      F.lit("/"), separator)))
 
     return _let(F.datediff(parsed, F.lit(FIRST_DAY).cast("date")), moved)
 
