@@ -3,7 +3,9 @@
 Sheet rows land as Parquet files, in any split: a workbook may span several
 files and micro-batches. Every micro-batch adds its rows to a staging table and
 then rebuilds the ledger rows of the workbooks it touches from all their staged
-rows, exactly as the batch load does. Both tables are partitioned by workbook
+rows, exactly as the batch load does. Each row carries the version of its
+workbook, a number that grows with every fetch; only rows of the newest version
+count, so that a corrected workbook replaces all of the old one. Both tables are partitioned by workbook
 and overwritten by partition, so a replayed batch replaces what an earlier
 attempt wrote, and a restart neither loses nor repeats rows.
 """
@@ -19,12 +21,15 @@ from ..sources.payments import build_ledger
 from ..tables import LEDGER_COLUMNS
 
 WORKBOOK_ROWS_SCHEMA = ("source_id string, file_seq bigint, sheet_idx int, row_idx int, "
-                        "cells array<struct<text:string,num:double>>")
+                        "cells array<struct<text:string,num:double>>, version bigint")
 
 
 def batch_writer(source_files: DataFrame, ledger_path: str, salt: str):
     """The micro-batch function. Staged rows lie beside the ledger, in
-    ``<ledger_path>_rows``; of a sheet row that lands again the latest counts."""
+    ``<ledger_path>_rows``; of a sheet row that lands again in the same version
+    of its workbook the latest counts. Rows without a version are older than all
+    others. Each ledger partition also gets one empty row, so that a workbook
+    whose new version has no payments loses its old ones."""
     manifest = source_files.select("source_id", "source_kind", "label", "parent_id", "url",
                                    "last_modified", "fetched_at")
     staging = f"{ledger_path.rstrip('/')}_rows"
@@ -37,13 +42,16 @@ def batch_writer(source_files: DataFrame, ledger_path: str, salt: str):
         landed = batch.withColumns({"workbook": F.concat(F.lit("w"), "source_id"), "ingest_batch": F.lit(int(batch_id))})
         replace_partitions(landed, staging, "workbook", "ingest_batch")
         staged = spark.read.schema(f"{WORKBOOK_ROWS_SCHEMA}, workbook string, ingest_batch bigint").parquet(staging)
-        rows = (staged.join(landed.select("workbook").distinct(), "workbook", "left_semi")
-                .where(F.col("ingest_batch") <= int(batch_id))
+        touched = landed.select("workbook").distinct()
+        staged = staged.join(touched, "workbook", "left_semi").where(F.col("ingest_batch") <= int(batch_id))
+        newest = staged.groupBy("workbook").agg(F.max("version").alias("newest"))
+        rows = (staged.join(newest, "workbook").where(F.col("version").eqNullSafe(F.col("newest")))
                 .groupBy("source_id", "sheet_idx", "row_idx")
                 .agg(F.max_by(F.struct("file_seq", "cells"), "ingest_batch").alias("latest"))
                 .select("source_id", "latest.file_seq", "sheet_idx", "row_idx", "latest.cells"))
         ledger = build_ledger(rows, manifest, salt, now_utc())
-        replace_partitions(ledger.withColumn("workbook", F.concat(F.lit("w"), "source_id")), ledger_path, "workbook")
+        ledger = ledger.withColumn("workbook", F.concat(F.lit("w"), "source_id"))
+        replace_partitions(ledger.unionByName(touched, allowMissingColumns=True), ledger_path, "workbook")
 
     return write_batch
 
@@ -71,4 +79,4 @@ def start_workbook_ingest(spark: SparkSession, landing: str, source_files: DataF
 
 def read_streamed_ledger(spark: SparkSession, ledger_path: str) -> DataFrame:
     """The ledger written by the ingest stream, in the stored column order."""
-    return spark.read.parquet(ledger_path).select(*LEDGER_COLUMNS)
+    return spark.read.parquet(ledger_path).where("source_id is not null").select(*LEDGER_COLUMNS)

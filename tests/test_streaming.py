@@ -49,3 +49,19 @@ def test_workbook_split_over_two_batches_keeps_all_rows(spark, scratch):
         wr.where(part).coalesce(1).write.mode("append").parquet(landing)
         start_workbook_ingest(spark, landing, sf, ledger, ckpt, SALT).awaitTermination()
     assert rows_of(read_streamed_ledger(spark, ledger)) == rows_of(build_ledger(wr, sf, SALT, dt.datetime(2026, 1, 1)))
+
+
+def test_new_version_replaces_the_whole_workbook(spark, scratch):
+    wr, sf = sample_workbooks(spark)
+    landing, ledger, ckpt = f"{scratch}/landing", f"{scratch}/ledger", f"{scratch}/ckpt"
+    last = wr.where("source_id = 'A'").agg(F.max("row_idx")).first()[0]
+    shorter = wr.where((F.col("source_id") == "B") | (F.col("row_idx") < last - 6))
+    only_cover = wr.where((F.col("source_id") == "B") | (F.col("sheet_idx") == 0))
+    counts = []
+    for version, rows in enumerate((wr, shorter, only_cover), 1):
+        rows.withColumn("version", F.lit(version).cast("long")).coalesce(1).write.mode("append").parquet(landing)
+        start_workbook_ingest(spark, landing, sf, ledger, ckpt, SALT).awaitTermination()
+        got = rows_of(read_streamed_ledger(spark, ledger))
+        assert got == rows_of(build_ledger(rows, sf, SALT, dt.datetime(2026, 1, 1)))
+        counts.append(len(got))
+    assert counts[0] > counts[1] > counts[2] > 0
