@@ -1,10 +1,9 @@
-import os
 import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
 
-DATA_DIR = os.environ["TEST_DATA_DIR"]
+from helpers import DATA_DIR
 
 
 @pytest.fixture(scope="session")

@@ -8,7 +8,7 @@ from decimal import Decimal
 import pytest
 
 import brute
-from conftest import DATA_DIR
+from helpers import DATA_DIR
 from ledgerscope.plans import jobs, reports
 from ledgerscope.plans.jobs import SAMPLE_SALT
 

@@ -1,6 +1,6 @@
 """The command-line runner lists jobs and writes a job's result."""
 
-from conftest import DATA_DIR
+from helpers import DATA_DIR
 from ledgerscope.__main__ import available, main
 
 

@@ -3,7 +3,7 @@ and no row-at-a-time Python runs in the reports."""
 
 import re
 
-from conftest import DATA_DIR
+from helpers import DATA_DIR
 from ledgerscope.operators import concentration as R
 from ledgerscope.operators import detectors as D
 from ledgerscope.operators import summaries as A
