@@ -14,5 +14,8 @@ counts as an empty one.
     exact_dedup     groups of equal texts
     mixing          mixing sources to target weights
     quality_rules   learned, readable rules for dropping poor documents
+    vector_codes    short codes for embeddings
+    prefix_trie     turns that conversations have in common
+    sharding        even shards that stay put when one is added
     jobs            the operators over a folder of tables
 """

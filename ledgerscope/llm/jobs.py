@@ -23,13 +23,16 @@ from ledgerscope.llm import (
     mixing,
     pseudonyms,
     quality_rules,
+    sharding,
     simhash,
     toxicity,
+    vector_codes,
 )
 from ledgerscope.tables import read_table
 
 SHINGLE_WORDS, MAX_BITS = 3, 2
 SOURCE_WEIGHTS, MIX_SHARE, MAX_EPOCHS = [3.0, 1.0, 2.0], 1.5, 2.0
+SHARDS = 16
 # The pseudonym key comes from the session setting of this name.
 KEY_SETTING = "ledgerscope.pseudonym.key"
 
@@ -198,3 +201,20 @@ def judge_documents(spark: SparkSession, folder: str) -> DataFrame:
     return quality_rules.with_counts(docs).select(
         "row.doc_id", *(f"counts.{name}" for name in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")),
         failed.alias("base_failed"), (~failed & rules.rejected_by().isNull()).alias("kept"), rules.rejected_by().alias("rejected_by"))
+
+
+def compress_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The code of every usable embedding; see ``vector_codes.compress``."""
+    return vector_codes.compress(read_table(spark, folder, "embeddings"))
+
+
+def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The shard and slot of every document, in shards of equal numbers of rows.
+
+    Returns ``doc_id``, ``size``, ``text_crc32``, ``law`` (what the shards
+    have in common, here their number of rows), ``shard``, ``slot`` and
+    ``grown_shard``, which is NULL, as equal numbers leave no document's shard
+    to its id alone.
+    """
+    return sharding.shard_documents(read_table(spark, folder, "documents"), SHARDS).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerscope.session import job_folder
+from ledgerscope.session import job_folder, materialize
 
 SPACES = "\t\n\x0b\f\r"
 
@@ -37,17 +37,40 @@ def number_rows(docs: DataFrame) -> DataFrame:
     return docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("row_id"))
 
 
+def store(rows: DataFrame, name: str) -> DataFrame:
+    """``rows``, written once to the shared checkpoint folder and read from there."""
+    path = job_folder(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
 def store_numbered(docs: DataFrame) -> DataFrame:
     """``number_rows``, written once to the shared checkpoint folder.
 
     Every reading of the result finds the same number at the same row. Being
     stored by column, it lets each reader skip the columns it doesn't use.
     """
-    path = job_folder(docs.sparkSession, "numbered_rows")
-    number_rows(docs).write.parquet(path)
-    return docs.sparkSession.read.parquet(path)
+    return store(number_rows(docs), "numbered_rows")
 
 
 def without_rows(numbered: DataFrame, dropped: DataFrame) -> DataFrame:
     """The rows whose ``row_id`` is not in ``dropped``, with their own columns."""
     return numbered.join(dropped.select("row_id"), "row_id", "left_anti").select("row.*")
+
+
+def join_groups(rows: DataFrame, groups: DataFrame, key: str, largest_share: int = 1000) -> DataFrame:
+    """``rows`` with the columns of their group, however large a group is.
+
+    ``groups`` has one row for each value of ``key``, missing ones together,
+    and ``n_rows``, its number of rows. Fewer than ``largest_share`` groups can
+    hold more than that share of all rows each. Those are sent to where the
+    rows are, and only the rows of smaller groups move. ``rows`` is read twice
+    and so has to be stored.
+    """
+    groups = materialize(groups.withColumnRenamed(key, "group_key"))
+    total = groups.agg(F.sum("n_rows")).first()[0] or 0
+    is_large = F.col("n_rows") * largest_share > total
+    same = F.col(key).eqNullSafe(F.col("group_key"))
+    large, small = F.broadcast(groups.where(is_large)), groups.where(~is_large)
+    moved = rows.join(large, same, "left_anti").join(small, same)
+    return rows.join(large, same).unionByName(moved).drop("group_key", "n_rows")
