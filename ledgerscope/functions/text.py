@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 import unicodedata
+from collections.abc import Callable
 
 import pandas as pd
 from pyspark.sql import Column
@@ -31,11 +32,11 @@ def fold_name_text(text: str | None) -> str | None:
 
 
 def fold_header_text(text: str | None) -> str | None:
-    """``fold_name_text`` then keep only a-z, 0-9, space and '/'."""
+    """``fold_name_text``, then keep only a-z, 0-9, space and '/', and trim."""
     folded = fold_name_text(text)
     if folded is None:
         return None
-    return _OUTSIDE_HEADER_CHARS.sub("", folded)
+    return _OUTSIDE_HEADER_CHARS.sub("", folded).strip()
 
 
 def fold_plain_text(text: str | None) -> str | None:
@@ -45,21 +46,25 @@ def fold_plain_text(text: str | None) -> str | None:
     return _strip_marks(text).lower()
 
 
+def _fold_distinct(texts: pd.Series, fold: Callable[[str], str]) -> pd.Series:
+    """Fold every distinct text of a batch once: names and months repeat a lot."""
+    return texts.map({text: fold(text) for text in texts.dropna().unique()})
+
+
 def _fold_name(s: pd.Series) -> pd.Series:
-    return s.map(fold_name_text, na_action="ignore")
+    return _fold_distinct(s, fold_name_text)
 
 
 def _fold_header(s: pd.Series) -> pd.Series:
-    return s.map(fold_header_text, na_action="ignore")
+    return _fold_distinct(s, fold_header_text)
 
 
 def _fold_plain(s: pd.Series) -> pd.Series:
-    return s.map(fold_plain_text, na_action="ignore")
+    return _fold_distinct(s, fold_plain_text)
 
 
 def _fold_name_and_header(names: pd.Series, headers: pd.Series) -> pd.DataFrame:
-    return pd.DataFrame({"name": names.map(fold_name_text, na_action="ignore"),
-                         "header": headers.map(fold_header_text, na_action="ignore")})
+    return pd.DataFrame({"name": _fold_name(names), "header": _fold_header(headers)})
 
 
 # The folds are pure functions, but they are declared non-deterministic so

@@ -20,6 +20,7 @@ from ..operators.concentration import top_payees_flagged
 from ..session import job_folder
 from ..sources import listing, manifest, official, payments, workbooks
 from ..tables import read_table
+from ..warehouse import Warehouse
 from . import loads
 
 log = logging.getLogger(__name__)
@@ -50,6 +51,10 @@ def _files(spark, folder):
     return _t(spark, folder, "source_files")
 
 
+def _new_warehouse(spark, job) -> Warehouse:
+    return Warehouse(spark, job_folder(spark, job))
+
+
 # Sources and cleaning
 
 def extract_download_links(spark, folder):
@@ -173,7 +178,7 @@ def load_payment_workbooks(spark, folder):
     """Whole payment load of the fetched workbooks: ledger, private payees and lineage, checked
     and written; returns the written ledger."""
     return loads.load_payment_workbooks(spark, _rows(spark, folder), _files(spark, folder),
-                                        job_folder(spark, "load_payment_workbooks"), salt_of(spark))
+                                        _new_warehouse(spark, "load_payment_workbooks"), salt_of(spark))
 
 
 def load_official_totals(spark, folder):
@@ -181,23 +186,22 @@ def load_official_totals(spark, folder):
     per period, written with its lineage; returns the written table."""
     return loads.load_official_totals(spark, _rows(spark, folder), _files(spark, folder),
                                       _t(spark, folder, "official_snapshots"),
-                                      job_folder(spark, "load_official_totals"))
+                                      _new_warehouse(spark, "load_official_totals"))
 
 
 def link_committee_roster(spark, folder):
     """The committee cohort linked from the roster and written; returns the written cohort."""
     return loads.link_committee(spark, _t(spark, folder, "roster"), _t(spark, folder, "payees"),
-                                _t(spark, folder, "cohort"), job_folder(spark, "link_committee_roster"))
+                                _t(spark, folder, "cohort"), _new_warehouse(spark, "link_committee_roster"))
 
 
 def publish_editions(spark, folder):
     """Public and private editions of the stored tables; returns the public payees table."""
-    out = job_folder(spark, "publish_editions")
     lineage = loads.source_lineage(_files(spark, folder), _t(spark, folder, "payments"), loads.now_utc())
     return loads.publish_editions(
         spark, _t(spark, folder, "payments"), _t(spark, folder, "payees"), _t(spark, folder, "cohort"),
         official.latest_snapshot(_t(spark, folder, "official_snapshots")), lineage,
-        f"{out}/public", f"{out}/private")
+        _new_warehouse(spark, "public_edition"), _new_warehouse(spark, "private_edition"))
 
 
 def export_ranking_csv(spark, folder):

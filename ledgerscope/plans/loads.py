@@ -2,19 +2,16 @@
 official-totals load, committee linkage, lineage, pre-publish checks and the
 two editions.
 
-A warehouse is a folder holding one Parquet table per name
-(``<warehouse>/payments`` partitioned by ``pay_year``, ``payees``,
-``sources``, ``official_totals``, ``cohort``). Every job builds its new
-table lazily, checkpoints it in the session's shared checkpoint folder when
-it must be read twice or replaces its own input, checks it, and only then
-writes it.
+Jobs work on a ``Warehouse`` with the tables ``payments`` (stored year by
+year), ``payees``, ``sources``, ``official_totals`` and ``cohort``. Every job
+builds its new tables lazily, checks them, and then commits them together: a
+job that stops leaves all tables as they were.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import logging
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +25,7 @@ from ..sources.manifest import refresh_years, select_data_files
 from ..sources.official import build_official_totals, latest_snapshot, official_totals_table
 from ..sources.payments import accepted_rows, ledger_from_accepted, payees_from_accepted
 from ..tables import LEDGER_COLUMNS, OFFICIAL_COLUMNS
+from ..warehouse import Change, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -59,18 +57,6 @@ def now_utc() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
 
-def table_path(warehouse: str, name: str) -> str:
-    return f"{warehouse.rstrip('/')}/{name}"
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists on its file system (local, HDFS or object store)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
-
-
 def check_constraints(tables: dict[str, DataFrame], not_null: dict[str, list[str]] | None = None,
                       keys: dict[str, list[str]] | None = None) -> DataFrame:
     """One row per rule over the given tables: ``rule`` and ``n_violations``.
@@ -134,23 +120,17 @@ def _merge_lineage(old: DataFrame | None, new: DataFrame) -> DataFrame:
     return kept.select(*LINEAGE_COLUMNS).unionByName(new.select(*LINEAGE_COLUMNS))
 
 
-def _write(df: DataFrame, path: str, partition_by: str | None = None, dynamic: bool = False) -> None:
-    w = df.write.mode("overwrite")
-    if partition_by:
-        w = w.partitionBy(partition_by)
-    if dynamic:
-        w = w.option("partitionOverwriteMode", "dynamic")
-    w.parquet(path)
-
+def ledger_change(ledger: DataFrame, years: list[int] | None = None) -> Change:
+    """The ledger stored year by year, all of it or only the given years.
 
-def _ledger_sorted(ledger: DataFrame) -> DataFrame:
-    # Rows of one task are grouped by year and payee, so each task writes few
-    # files per year and row groups can be skipped by payee.
-    return ledger.sortWithinPartitions("pay_year", "payee_id")
+    Rows of one task are grouped by year and payee, so each task writes few
+    files per year and row groups can be skipped by payee.
+    """
+    return Change(ledger.sortWithinPartitions("pay_year", "payee_id"), "pay_year", years)
 
 
 def load_payment_workbooks(spark: SparkSession, rows: DataFrame, source_files: DataFrame,
-                           warehouse: str, salt: str, imported_at: dt.datetime | None = None) -> DataFrame:
+                           warehouse: Warehouse, salt: str, imported_at: dt.datetime | None = None) -> DataFrame:
     """Whole payment load into ``warehouse``: ledger, private payees, lineage.
 
     Builds the ledger from every selected file, checks the new ledger and
@@ -162,10 +142,8 @@ def load_payment_workbooks(spark: SparkSession, rows: DataFrame, source_files: D
     payees = payees_from_accepted(accepted, salt)
     require_clean(check_constraints({"payments": ledger, "payees": payees}))
     lineage = source_lineage(source_files, ledger, imported_at)
-    _write(payees, table_path(warehouse, "payees"))
-    _write(_ledger_sorted(ledger), table_path(warehouse, "payments"), "pay_year")
-    _write(lineage, table_path(warehouse, "sources"))
-    return spark.read.parquet(table_path(warehouse, "payments")).select(*LEDGER_COLUMNS)
+    warehouse.commit({"payees": Change(payees), "payments": ledger_change(ledger), "sources": Change(lineage)})
+    return warehouse.read("payments")
 
 
 def merge_payees(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -184,57 +162,39 @@ def merge_payees(old: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def refresh_ledger_years(spark: SparkSession, rows: DataFrame, source_files: DataFrame,
-                         warehouse: str, current_year: int, salt: str, force: bool = False,
+                         warehouse: Warehouse, current_year: int, salt: str, force: bool = False,
                          imported_at: dt.datetime | None = None) -> DataFrame:
     """Incremental load: replace only the reloaded years of the stored ledger.
 
-    Years come from ``refresh_years``. Their new rows are written with
-    dynamic partition overwrite, so every other year's files stay untouched
-    and each reloaded year is swapped whole at commit; a reloaded year
-    without new rows gets an empty partition. A stopped run is simply run
-    again. New names and masks are merged into ``payees`` and
-    lineage rows of the reloaded files are replaced. Returns the new ledger.
+    Years come from ``refresh_years``; a reloaded year without new rows ends up
+    empty, and all others stay as they are stored. New names and masks are
+    merged into ``payees`` and lineage rows of the reloaded files are replaced.
+    All of it becomes visible at once. Returns the new ledger.
     """
     imported_at = imported_at or now_utc()
-    ledger_path = table_path(warehouse, "payments")
-    stored = spark.read.parquet(ledger_path)
-    # The plan is read before anything is written: it is one row per file.
-    plan_rows = refresh_years(source_files, stored, current_year, force).collect()
+    # The plan is one row per file.
+    plan_rows = refresh_years(source_files, warehouse.read("payments"), current_year, force).collect()
     reload_ids = spark.createDataFrame([(r["source_id"],) for r in plan_rows], "source_id string")
-    reloaded = {r["pay_year"] for r in plan_rows}
     picked = rows.join(F.broadcast(reload_ids), "source_id", "left_semi")
     accepted = materialize(accepted_rows(picked, source_files))
     new_rows = ledger_from_accepted(accepted, salt, imported_at)
-    new_ids = payees_from_accepted(accepted, salt)
-    require_clean(check_constraints({"payments": new_rows}))
-
-    payees_path = table_path(warehouse, "payees")
-    if path_exists(spark, payees_path):
-        payees = materialize(merge_payees(spark.read.parquet(payees_path), new_ids))
-        require_clean(check_constraints({"payees": payees}))
-    else:
-        payees = new_ids
-    sources_path = table_path(warehouse, "sources")
+    payees = payees_from_accepted(accepted, salt)
+    stored = warehouse.tables()
+    if "payees" in stored:
+        payees = materialize(merge_payees(warehouse.read("payees"), payees))
+    require_clean(check_constraints({"payments": new_rows, "payees": payees}))
     lineage = source_lineage(source_files, new_rows, imported_at) \
         .join(F.broadcast(reload_ids), "source_id", "left_semi")
-    old_lineage = spark.read.parquet(sources_path) if path_exists(spark, sources_path) else None
-    lineage = materialize(_merge_lineage(old_lineage, lineage))
-
-    # Identities come first: a year that is held is not loaded again, so a stop
-    # after it must not leave its payees out.
-    _write(payees, payees_path)
-    _write(_ledger_sorted(new_rows), ledger_path, "pay_year", dynamic=True)
-    # A reloaded year whose files yield no rows must end up empty, not old:
-    # its partition is replaced by an empty one.
-    written = {r["pay_year"] for r in new_rows.select("pay_year").distinct().collect()}
-    for year in sorted(reloaded - written):
-        new_rows.limit(0).drop("pay_year").write.mode("overwrite").parquet(f"{ledger_path}/pay_year={year}")
-    _write(lineage, sources_path)
-    return spark.read.parquet(ledger_path).select(*LEDGER_COLUMNS)
+    warehouse.commit({
+        "payees": Change(payees),
+        "payments": ledger_change(new_rows, sorted({r["pay_year"] for r in plan_rows})),
+        "sources": Change(_merge_lineage(warehouse.read("sources") if "sources" in stored else None, lineage)),
+    })
+    return warehouse.read("payments")
 
 
 def load_official_totals(spark: SparkSession, rows: DataFrame, source_files: DataFrame,
-                         stored: DataFrame, warehouse: str,
+                         stored: DataFrame, warehouse: Warehouse,
                          imported_at: dt.datetime | None = None) -> DataFrame:
     """Parse the fetched totals files, merge them with the stored snapshots,
     keep the latest row per period and replace ``official_totals``; record
@@ -244,20 +204,16 @@ def load_official_totals(spark: SparkSession, rows: DataFrame, source_files: Dat
     merged = latest_snapshot(parsed.unionByName(stored.select(*OFFICIAL_COLUMNS)))
     merged = materialize(merged)
     require_clean(check_constraints({"official_snapshots": merged}))
-    path = table_path(warehouse, "official_totals")
-    _write(merged, path)
-
     totals = source_files.where(F.col("source_kind") == "totals").select(
         "source_kind", "source_id", "label", "url", "last_modified",
         F.lit(None).cast("long").alias("rows_loaded"), F.lit(imported_at).cast("timestamp").alias("imported_at"))
-    sources_path = table_path(warehouse, "sources")
-    old = spark.read.parquet(sources_path) if path_exists(spark, sources_path) else None
-    _write(materialize(_merge_lineage(old, totals)), sources_path)
-    return spark.read.parquet(path)
+    old = warehouse.read("sources") if "sources" in warehouse.tables() else None
+    warehouse.commit({"official_totals": Change(merged), "sources": Change(_merge_lineage(old, totals))})
+    return warehouse.read("official_totals")
 
 
 def link_committee(spark: SparkSession, roster: DataFrame, payees: DataFrame, stored_cohort: DataFrame,
-                   warehouse: str) -> DataFrame:
+                   warehouse: Warehouse) -> DataFrame:
     """Match the roster to payees, resolve one role per member and replace the
     stored cohort; the linkage counts are logged. Returns the new cohort."""
     cohort, summary = link_roster(roster, payees, stored_cohort)
@@ -265,9 +221,8 @@ def link_committee(spark: SparkSession, roster: DataFrame, payees: DataFrame, st
     require_clean(check_constraints({"cohort": cohort}))
     for r in summary.collect():
         log.info("roster linkage: %s", r.asDict())
-    path = table_path(warehouse, "cohort")
-    _write(cohort, path)
-    return spark.read.parquet(path)
+    warehouse.commit({"cohort": Change(cohort)})
+    return warehouse.read("cohort")
 
 
 def report_catalog(responses: DataFrame) -> DataFrame:
@@ -284,63 +239,26 @@ def public_payees(payees: DataFrame) -> DataFrame:
     return payees.select("payee_id", F.greatest(masks, F.lit(0)).cast("int").alias("n_tax_masks"))
 
 
-def new_run_id() -> str:
-    """A sortable, unique folder name for one publication."""
-    return "run=" + dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ") + "-" + uuid.uuid4().hex[:8]
-
-
-PUBLISHED_MARKER = "_PUBLISHED"
-
-
-def _publish(spark: SparkSession, tables: dict[str, DataFrame], root: str, run_id: str) -> str:
-    folder = f"{root.rstrip('/')}/{run_id}"
-    for name, df in tables.items():
-        _write(df, f"{folder}/{name}")
-    spark.createDataFrame([(run_id, len(tables))], "run_id string, n_tables int") \
-        .coalesce(1).write.mode("overwrite").parquet(f"{folder}/{PUBLISHED_MARKER}")
-    return folder
-
-
-def latest_edition(spark: SparkSession, root: str) -> str | None:
-    """The newest complete publication under ``root`` (one whose marker was
-    written after all its tables), or None."""
-    jvm = spark.sparkContext._jvm
-    base = jvm.org.apache.hadoop.fs.Path(root)
-    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(base):
-        return None
-    runs = sorted((s.getPath().getName() for s in fs.listStatus(base) if s.isDirectory()), reverse=True)
-    for name in runs:
-        if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{name}/{PUBLISHED_MARKER}")):
-            return f"{root.rstrip('/')}/{name}"
-    return None
-
-
 def publish_editions(spark: SparkSession, payments: DataFrame, payees: DataFrame, cohort: DataFrame,
-                     official_totals: DataFrame, sources: DataFrame, public_root: str,
-                     private_root: str | None = None) -> DataFrame:
+                     official_totals: DataFrame, sources: DataFrame, public: Warehouse,
+                     private: Warehouse | None = None, changed_years: list[int] | None = None) -> DataFrame:
     """Publish the pseudonymized public edition and, optionally, the private one.
 
-    Each edition is written whole into a new run folder and becomes visible
-    only when its marker is written last (``latest_edition``), so readers
-    never see a partly replaced edition. The public edition holds no name or
-    mask text; cohort roles read 'Membro' with precedence 5. Returns the
-    public payees table.
+    Each edition is a warehouse of its own whose tables change together, so
+    readers never see a partly replaced edition. With ``changed_years``, only
+    these years of the ledger are written again to an edition that has one. The
+    public edition holds no name or mask text; cohort roles read 'Membro' with
+    precedence 5. Returns the public payees table.
     """
-    run_id = new_run_id()
-    public = {
-        "payments": payments,
-        "official_totals": official_totals,
-        "sources": sources,
-        "cohort": public_cohort(cohort),
-        "payees": public_payees(payees),
-    }
-    folder = _publish(spark, public, public_root, run_id)
-    if private_root:
-        private = {"payments": payments, "official_totals": official_totals, "sources": sources,
-                   "cohort": cohort, "payees": payees}
-        _publish(spark, private, private_root, run_id)
-    return spark.read.parquet(f"{folder}/payees")
+    shared = {"official_totals": Change(official_totals), "sources": Change(sources)}
+    editions = [(public, public_cohort(cohort), public_payees(payees))]
+    if private:
+        editions.append((private, cohort, payees))
+    for edition, members, identities in editions:
+        years = changed_years if "payments" in edition.tables() else None
+        ledger = payments if years is None else payments.where(F.col("pay_year").isin(years))
+        edition.commit(shared | {"payments": ledger_change(ledger, years), "cohort": Change(members), "payees": Change(identities)})
+    return public.read("payees")
 
 
 def export_ranking_csv(ranking: DataFrame, path: str) -> DataFrame:
@@ -351,39 +269,55 @@ def export_ranking_csv(ranking: DataFrame, path: str) -> DataFrame:
     return ranking
 
 
-def daily_refresh(spark: SparkSession, warehouse: str, rows: DataFrame, source_files: DataFrame,
+def daily_refresh(spark: SparkSession, warehouse: Warehouse, rows: DataFrame, source_files: DataFrame,
                   roster: DataFrame, catalog_responses: DataFrame, current_year: int, salt: str,
-                  public_root: str, private_root: str | None = None,
+                  public: Warehouse, private: Warehouse | None = None,
                   imported_at: dt.datetime | None = None) -> DataFrame:
     """The scheduled end-to-end refresh over a warehouse holding the stored
     ledger, payees, cohort and official totals.
 
     Reports the catalog's spreadsheets and errors, reloads the current and
     missing years of the ledger, merges official totals, links the roster,
-    checks every table and publishes both editions. Returns one row per
-    published table with its row count.
+    checks every table and publishes both editions. Editions get the years that
+    were loaded since their own last load. Returns one row per published table
+    with its row count.
     """
     imported_at = imported_at or now_utc()
     resources = report_catalog(catalog_responses)
     log.info("catalog lists %d spreadsheet resources", resources.count())
     ledger = refresh_ledger_years(spark, rows, source_files, warehouse, current_year, salt,
                                   imported_at=imported_at)
-    official = load_official_totals(spark, rows, source_files,
-                                    spark.read.parquet(table_path(warehouse, "official_totals")),
+    official = load_official_totals(spark, rows, source_files, warehouse.read("official_totals"),
                                     warehouse, imported_at)
-    payees = spark.read.parquet(table_path(warehouse, "payees"))
-    cohort = link_committee(spark, roster, payees, spark.read.parquet(table_path(warehouse, "cohort")),
-                            warehouse)
-    sources = spark.read.parquet(table_path(warehouse, "sources"))
+    payees = warehouse.read("payees")
+    cohort = link_committee(spark, roster, payees, warehouse.read("cohort"), warehouse)
     require_clean(check_constraints({"payments": ledger, "payees": payees, "cohort": cohort,
                                      "official_snapshots": official}))
-    publish_editions(spark, ledger, payees, cohort, official, sources, public_root, private_root)
-    edition = latest_edition(spark, public_root)
-    counts = [(name, spark.read.parquet(f"{edition}/{name}").count())
+    publish_editions(spark, ledger, payees, cohort, official, warehouse.read("sources"), public, private,
+                     years_behind(ledger, [public, private]))
+    counts = [(name, public.read(name).count())
               for name in ("payments", "official_totals", "sources", "cohort", "payees")]
     return spark.createDataFrame(counts, "table string, n_rows bigint")
 
 
+def years_behind(ledger: DataFrame, editions: list[Warehouse | None]) -> list[int]:
+    """The ledger's and the editions' years that are not the same in all of them.
+
+    A year is the same when its number of rows and its latest load agree: a
+    load always replaces whole years and stamps their rows with its instant.
+    """
+    def state(table: DataFrame) -> dict:
+        years = table.groupBy("pay_year").agg(F.count("*").alias("n"), F.max("imported_at").alias("loaded"))
+        return {r["pay_year"]: (r["n"], r["loaded"]) for r in years.collect()}
+
+    stored, behind = state(ledger), set()
+    for edition in editions:
+        if edition and "payments" in edition.tables():
+            published = state(edition.read("payments"))
+            behind |= {year for year in stored.keys() | published.keys() if stored.get(year) != published.get(year)}
+    return sorted(behind)
+
+
 # Reference SQL of the pre-publish checks over the stored tables, and of the
 # public payees table.
 

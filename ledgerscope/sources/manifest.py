@@ -10,24 +10,31 @@ from pyspark.sql import functions as F
 LABEL_YEAR = r"\b(20\d{2})\b"
 
 
+def payment_files(source_files: DataFrame) -> DataFrame:
+    """The manifest's cumulative payment files with ``pay_year``, the first
+    whole-word 20YY of the label, or NULL when it names none.
+
+    A label must contain 'Acumulado' (case matters) and not start with
+    'decreto' in any case.
+    """
+    year = F.regexp_extract(F.col("label"), LABEL_YEAR, 1)
+    return source_files.where(
+        (F.col("source_kind") == "payments")
+        & F.col("label").contains("Acumulado")
+        & ~F.lower(F.col("label")).startswith("decreto")
+    ).withColumn("pay_year", F.when(year != "", year).try_cast("int"))
+
+
 def select_data_files(source_files: DataFrame) -> DataFrame:
     """Yearly cumulative payment files with their year and load order.
 
-    A payment file is selected when its label contains 'Acumulado' (case
-    matters) and does not start with 'decreto' in any case; its year is the
-    first whole-word 20YY of the label, and files without one are skipped.
-    ``file_seq`` numbers the selected files from 1 by year, then source_id.
+    These are the ``payment_files`` whose label names a year. ``file_seq``
+    numbers them from 1 by year, then source_id.
 
     The manifest has one row per fetched file, so the numbering window runs
     over a table whose size is the number of files, not of payments.
     """
-    year = F.regexp_extract(F.col("label"), LABEL_YEAR, 1)
-    picked = source_files.where(
-        (F.col("source_kind") == "payments")
-        & F.col("label").contains("Acumulado")
-        & ~F.lower(F.col("label")).startswith("decreto")
-    ).withColumn("pay_year", F.when(year != "", year).try_cast("int")) \
-        .where(F.col("pay_year").isNotNull())
+    picked = payment_files(source_files).where(F.col("pay_year").isNotNull())
     order = Window.orderBy(F.col("pay_year"), F.col("source_id").cast("string"))
     return picked.select(
         "source_id", "label", "parent_id", "url", "pay_year",

@@ -18,8 +18,8 @@ from ..functions.hashing import pseudonym
 from ..functions.money import payment_amount
 from ..functions.text import cell_text, name_and_header_keys
 from ..tables import LEDGER_COLUMNS, broadcast_if_bounded
-from .manifest import select_data_files
-from .workbooks import unify_layouts
+from .manifest import payment_files, select_data_files
+from .workbooks import detect_headers, unify_layouts
 
 AMOUNTS = ("gross", "net", "income_tax", "social_security")
 TEXT_FIELDS = ("name", "tax_mask", "case_id", "district", "court_no", "court", "judicial_account")
@@ -61,19 +61,21 @@ def derive_periods(rows: DataFrame, source_files: DataFrame) -> DataFrame:
         .withColumn("period", _period(F.col("pay_year"), F.col("pay_month")))
 
 
-def accepted_rows(rows: DataFrame, source_files: DataFrame) -> DataFrame:
-    """Unified rows of the selected files that a load keeps, still carrying
-    name, tax mask, normalized name and their place in load order.
+def judged_rows(rows: DataFrame, source_files: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Unified rows of the selected files with their parsed fields, name, tax
+    mask, normalized name, place in load order and ``reason``: the first rule
+    that keeps the row out of the ledger, or NULL when a load takes it.
 
-    A row is kept when name, case number and pay month are present and gross
-    is present and not zero; negative gross stays and identical rows all stay.
+    The rules ask for a name, a case number, a gross amount other than zero
+    and a pay month. Negative amounts are fine. ``keep`` names further columns
+    of ``rows`` to pass on.
     """
     picked, files, n_files = _selected(rows, source_files)
-    u = unify_layouts(picked, max_files=n_files).join(files, "source_id", "inner")
+    u = unify_layouts(picked, max_files=n_files, keep=keep).join(files, "source_id", "inner")
     # Name key and month folding share one Arrow round trip per batch.
     keys = name_and_header_keys(cell_text(F.col("name")), F.col("pay_month.text"))
     out = u.withColumn("_k", keys).select(
-        "source_id", "file_seq", "sheet_idx", "row_idx",
+        "source_id", "file_seq", "sheet_idx", "row_idx", *keep,
         *[cell_text(F.col(f)).alias(f) for f in TEXT_FIELDS],
         case_year(F.col("case_id.text")).alias("case_year"),
         *[payment_amount(F.col(a)).alias(a) for a in AMOUNTS],
@@ -81,10 +83,39 @@ def accepted_rows(rows: DataFrame, source_files: DataFrame) -> DataFrame:
         month_of_folded(F.col("_k.header")).cast("int").alias("pay_month"),
         F.col("_k.name").alias("name_norm"),
     )
-    out = out.where(F.col("name").isNotNull() & F.col("case_id").isNotNull()
-                    & F.col("pay_month").isNotNull() & F.col("gross").isNotNull()
-                    & (F.col("gross") != 0))
-    return out.withColumn("period", _period(F.col("pay_year"), F.col("pay_month")))
+    reason = (F.when(F.col("name").isNull(), "no name").when(F.col("case_id").isNull(), "no case")
+              .when(F.col("gross").isNull(), "no gross").when(F.col("gross") == 0, "zero gross")
+              .when(F.col("pay_month").isNull(), "no month"))
+    return out.withColumns({"period": _period(F.col("pay_year"), F.col("pay_month")), "reason": reason})
+
+
+def accepted_rows(rows: DataFrame, source_files: DataFrame) -> DataFrame:
+    """The ``judged_rows`` that a load takes; identical rows all stay."""
+    return judged_rows(rows, source_files).where(F.col("reason").isNull()).drop("reason")
+
+
+def rejected_rows(rows: DataFrame, source_files: DataFrame) -> DataFrame:
+    """Every sheet row of a payment file that a load leaves out, as read, with
+    its ``reason``.
+
+    Whole files are left out when their label names no year ('no year'), no
+    header is found ('no header') or the header has no gross amount ('no gross
+    column', rows below the header). Other rows have the reason that
+    ``judged_rows`` gives, blank and total rows included.
+    """
+    place = ["source_id", "sheet_idx", "row_idx", "cells", "reason"]
+    n_files = source_files.count()
+    undated = payment_files(source_files).where(F.col("pay_year").isNull()).select("source_id")
+    no_year = rows.join(broadcast_if_bounded(undated, n_files), "source_id", "left_semi").withColumn("reason", F.lit("no year"))
+
+    picked, _, _ = _selected(rows, source_files)
+    headers = detect_headers(picked).select("source_id", F.array_contains(F.array_compact("fields"), "gross").alias("has_gross"))
+    headers = broadcast_if_bounded(headers, n_files)
+    no_header = picked.join(headers, "source_id", "left_anti").withColumn("reason", F.lit("no header"))
+    reason = F.when(F.col("has_gross"), F.col("reason")).otherwise("no gross column")
+    below = (judged_rows(rows, source_files, ("cells",)).join(headers, "source_id")
+             .withColumn("reason", reason).where(F.col("reason").isNotNull()))
+    return no_year.select(place).unionByName(no_header.select(place)).unionByName(below.select(place))
 
 
 def ledger_from_accepted(accepted: DataFrame, salt: str, imported_at: dt.datetime) -> DataFrame:

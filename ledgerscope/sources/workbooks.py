@@ -41,6 +41,7 @@ FIELDS = ("name", "tax_mask", "case_id", "net", "social_security", "income_tax",
 
 HEADER_SCAN_ROWS = 20
 MIN_HEADER_HITS = 4
+REQUIRED_FIELDS = ("name", "case_id")
 
 
 def _alias_table(spark) -> DataFrame:
@@ -53,7 +54,8 @@ def detect_headers(rows: DataFrame, max_row: int = HEADER_SCAN_ROWS,
     """The header row of each file and the field of each of its cells.
 
     A candidate is a row with ``row_idx < max_row`` with at least
-    ``min_hits`` text cells whose folded text is an alias. Per file the
+    ``min_hits`` text cells whose folded text is an alias, the name and the
+    case number among them: letterheads can hold other aliases. Per file the
     candidate with the lowest (sheet_idx, row_idx) wins. ``fields[i]`` is the
     field of cell i, NULL when it names none.
     """
@@ -66,7 +68,8 @@ def detect_headers(rows: DataFrame, max_row: int = HEADER_SCAN_ROWS,
         F.count(F.lit(1)).alias("_hits"),
         F.first("_width").alias("_width"),
         F.map_from_entries(F.collect_list(F.struct("_pos", "field"))).alias("_map"),
-    ).where(F.col("_hits") >= min_hits)
+    ).where((F.col("_hits") >= min_hits) & F.forall(
+        F.lit(list(REQUIRED_FIELDS)), lambda field: F.array_contains(F.map_values("_map"), field)))
     best = per_row.groupBy("source_id").agg(
         F.min_by(F.struct("sheet_idx", "row_idx", "_width", "_map"),
                  F.struct("sheet_idx", "row_idx")).alias("h"))
@@ -93,7 +96,7 @@ def _field_positions(headers: DataFrame) -> DataFrame:
 
 
 def unify_layouts(rows: DataFrame, headers: DataFrame | None = None,
-                  max_files: int | None = None) -> DataFrame:
+                  max_files: int | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
     """Every row below its file's header, projected onto the twelve fields.
 
     Only the header's sheet is read. When several positions map to one
@@ -101,7 +104,7 @@ def unify_layouts(rows: DataFrame, headers: DataFrame | None = None,
     row and fields the header lacks give NULL. Cells are copied unchanged.
     The header table has one row per file, so it is broadcast when
     ``max_files`` (the size of the manifest the rows come from) bounds it, or
-    else after counting it.
+    else after counting it. ``keep`` names further columns of ``rows`` to pass on.
     """
     if headers is None:
         headers = detect_headers(rows)
@@ -113,4 +116,4 @@ def unify_layouts(rows: DataFrame, headers: DataFrame | None = None,
     for f in FIELDS:
         reached = F.array_max(F.filter(F.col(f"_at_{f}"), lambda i: i < width))
         picks.append(F.get(F.col("cells"), reached).alias(f))
-    return body.select("source_id", "sheet_idx", "row_idx", *picks)
+    return body.select("source_id", "sheet_idx", "row_idx", *keep, *picks)

@@ -1,20 +1,15 @@
 """Spreadsheet workbooks (XLSX) read into one table of sheet rows.
 
-Spark has no XLSX source. A workbook is a zip of XML parts whose sheets are
-separately compressed members, so the unit of parallelism is the sheet:
-``binaryFile`` lists the folder, one pass lists each workbook's sheets, and
-each task parses one sheet with ``zipfile`` and a streaming XML parser,
-yielding bounded Arrow batches of rows. Stored cell values are read, never
-formulas.
-
-Each output row is one sheet row: ``(source_id, sheet_idx, row_idx, cells)``
-where ``cells`` holds one ``struct<text, num>`` per column up to the row's
-last written cell. Text cells (shared, inline or formula strings) fill
-``text``; numbers and booleans fill ``num``; empty cells have neither. A row
-keeps its position in the sheet (``row_idx`` is the sheet's row number less
-one); rows the sheet does not write are absent, and a written row without
-cells comes out with no cells. ``source_id`` is the file name without its
-extension.
+Spark has no XLSX source. A workbook is a zip of XML parts, so each one is
+parsed whole in one task, row by row with a streaming parser, and comes out in
+bounded Arrow batches. Stored cell values are read, never formulas.
+
+Each output row is one sheet row with ``sheet_idx`` (order in the workbook),
+``row_idx`` (the sheet's row number less one) and ``cells``, one
+``struct<text, num>`` per column up to the row's last written cell. Text cells
+(shared, inline or formula strings) fill ``text``; numbers and booleans fill
+``num``; empty cells have neither. Rows the sheet does not write are absent, and
+a written row without cells comes out with no cells.
 """
 
 from __future__ import annotations
@@ -26,12 +21,11 @@ import zipfile
 from collections.abc import Iterator
 from xml.etree import ElementTree as ET
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-SHEET_ROWS_SCHEMA = ("source_id string, sheet_idx int, row_idx int, "
-                     "cells array<struct<text:string,num:double>>")
+from ..tables import CELL
 
 _MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 _REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
@@ -40,6 +34,19 @@ _CELL_REF = re.compile(r"([A-Z]+)(\d+)")
 BATCH_ROWS = 10_000
 
 
+def is_workbook(content: Column) -> Column:
+    """Whether a file's bytes are a whole XLSX workbook.
+
+    Its zip must name the workbook part and have its closing record, which a
+    download that broke off lacks. Nothing is unpacked.
+    """
+    marks = (b"xl/workbook.xml", b"PK\x05\x06")
+    found = F.startswith(content, F.lit(b"PK\x03\x04"))
+    for mark in marks:
+        found = found & F.contains(content, F.lit(mark))
+    return F.coalesce(found, F.lit(False))
+
+
 def _column_index(ref: str) -> int:
     idx = 0
     for ch in ref:
@@ -48,8 +55,9 @@ def _column_index(ref: str) -> int:
 
 
 def _text_of(node) -> str:
-    """Text of a string item: plain ``t`` or the runs of rich text."""
-    return "".join(t.text or "" for t in node.iter(f"{_MAIN}t"))
+    """Text of a string item: plain ``t`` or the runs of rich text, without reading aids."""
+    runs = [node, *node.iterfind(f"{_MAIN}r")]
+    return "".join(t.text or "" for run in runs for t in run.iterfind(f"{_MAIN}t"))
 
 
 def _shared_strings(zf: zipfile.ZipFile) -> list[str]:
@@ -108,64 +116,69 @@ def _sheet_rows(zf: zipfile.ZipFile, part: str, shared: list[str]) -> Iterator[t
             for c in el.iter(f"{_MAIN}c"):
                 ref = _CELL_REF.match(c.get("r") or "")
                 col = _column_index(ref.group(1)) if ref else len(cells)
-                while len(cells) < col:
-                    cells.append({"text": None, "num": None})
-                text, num = _cell_value(c, shared)
-                cells.append({"text": text, "num": num})
+                cells.extend([(None, None)] * (col - len(cells)))
+                cells.append(_cell_value(c, shared))
             yield row_idx, cells
             next_row = row_idx + 1
             el.clear()
 
 
-def workbook_rows_of(source_id: str, content: bytes, sheets: set[int] | None = None) -> Iterator[tuple]:
-    """Every sheet row of one workbook (or of the chosen sheets), in sheet
-    then row order."""
+def workbook_rows_of(content: bytes) -> Iterator[tuple[int, int, list]]:
+    """``(sheet_idx, row_idx, cells)`` of one workbook, in sheet then row order."""
     with zipfile.ZipFile(io.BytesIO(content)) as zf:
         shared = _shared_strings(zf)
         for sheet_idx, part in enumerate(_sheet_parts(zf)):
-            if sheets is not None and sheet_idx not in sheets:
-                continue
             for row_idx, cells in _sheet_rows(zf, part, shared):
-                yield source_id, sheet_idx, row_idx, cells
-
-
-def _sheet_tasks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """One task row per sheet of every workbook: each sheet is a separately
-    compressed member of the archive, so sheets parse independently."""
-    for files in batches:
-        out = []
-        for path, content in zip(files["path"], files["content"]):
-            with zipfile.ZipFile(io.BytesIO(bytes(content))) as zf:
-                n = len(_sheet_parts(zf))
-            out += [(path, i, content) for i in range(n)]
-        yield pd.DataFrame(out, columns=["path", "sheet_idx", "content"])
-
-
-def _parse_sheets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for tasks in batches:
-        for path, sheet_idx, content in zip(tasks["path"], tasks["sheet_idx"], tasks["content"]):
-            stem = posixpath.basename(path).rsplit(".", 1)[0]
-            buf = []
-            for row in workbook_rows_of(stem, bytes(content), {int(sheet_idx)}):
-                buf.append(row)
-                if len(buf) >= BATCH_ROWS:
-                    yield pd.DataFrame(buf, columns=["source_id", "sheet_idx", "row_idx", "cells"])
-                    buf = []
-            if buf:
-                yield pd.DataFrame(buf, columns=["source_id", "sheet_idx", "row_idx", "cells"])
+                yield sheet_idx, row_idx, cells
+
+
+def _rows_batch(file: pa.RecordBatch, names: list[str], rows: list[tuple[int, int, list]]) -> pa.RecordBatch:
+    """Sheet rows of one file, each with the file's other columns."""
+    offsets, texts, numbers = [0], [], []
+    for _, _, cells in rows:
+        for text, number in cells:
+            texts.append(text)
+            numbers.append(number)
+        offsets.append(len(texts))
+    cells = pa.StructArray.from_arrays([pa.array(texts, pa.string()), pa.array(numbers, pa.float64())], ["text", "num"])
+    repeated = [file[name].take(pa.array([0] * len(rows), pa.int32())) for name in names]
+    return pa.RecordBatch.from_arrays(
+        [*repeated, pa.array([r[0] for r in rows], pa.int32()), pa.array([r[1] for r in rows], pa.int32()),
+         pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), cells)], [*names, "sheet_idx", "row_idx", "cells"])
+
+
+def parse_workbooks(files: DataFrame, content: str = "content") -> DataFrame:
+    """One row per sheet row of every workbook in ``files``.
+
+    ``files`` has one row per file with its bytes in ``content``; its other
+    columns are repeated on each of the file's sheet rows. Files that are no
+    workbook give nothing. Files are dealt out to as many tasks as the session
+    has shuffle partitions, or one for each file if there are fewer, since
+    parsing takes far longer than moving the packed bytes.
+    """
+    names = [name for name in files.columns if name != content]
+
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                file, rows = batch.slice(i, 1), []
+                for row in workbook_rows_of(file[content][0].as_py()):
+                    rows.append(row)
+                    if len(rows) >= BATCH_ROWS:
+                        yield _rows_batch(file, names, rows)
+                        rows = []
+                if rows:
+                    yield _rows_batch(file, names, rows)
+
+    tasks = max(1, min(files.count(), int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
+    schema = ", ".join(f"`{name}` {files.schema[name].dataType.simpleString()}" for name in names)
+    return files.where(is_workbook(F.col(content))).repartition(tasks).mapInArrow(
+        parse, f"{schema}, sheet_idx int, row_idx int, cells array<{CELL}>")
 
 
 def read_workbook_files(spark: SparkSession, folder: str, pattern: str = "*.xlsx") -> DataFrame:
-    """One row per sheet row of every workbook in ``folder``.
-
-    The unit of work is one sheet: a first pass lists each workbook's sheets
-    (reading only its sheet index), then every (workbook, sheet) pair is
-    parsed in its own task. A sheet holds at most 1,048,576 rows by the
-    format's own limit, so no task parses more than one bounded sheet.
-    """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder) \
-        .select("path", "content")
-    tasks = files.mapInPandas(_sheet_tasks, "path string, sheet_idx int, content binary")
-    n = max(1, tasks.select("path", "sheet_idx").count())
-    return tasks.repartition(n, "path", "sheet_idx").mapInPandas(_parse_sheets, SHEET_ROWS_SCHEMA) \
-        .withColumn("sheet_idx", F.col("sheet_idx").cast("int"))
+    """The sheet rows of every workbook in ``folder``; ``source_id`` is the file
+    name without its extension."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder)
+    name = F.element_at(F.split("path", "/"), -1)
+    return parse_workbooks(files.select(F.regexp_replace(name, r"\.[^.]*$", "").alias("source_id"), "content"))

@@ -1,13 +1,14 @@
 """Streaming ingest of fetched workbook rows into the ledger.
 
 Sheet rows land as Parquet files, in any split: a workbook may span several
-files and micro-batches. Every micro-batch adds its rows to a staging table and
-then rebuilds the ledger rows of the workbooks it touches from all their staged
-rows, exactly as the batch load does. Each row carries the version of its
-workbook, a number that grows with every fetch; only rows of the newest version
-count, so that a corrected workbook replaces all of the old one. Both tables are partitioned by workbook
-and overwritten by partition, so a replayed batch replaces what an earlier
-attempt wrote, and a restart neither loses nor repeats rows.
+files and micro-batches. Each row carries the version of its workbook, a number
+that grows with every fetch, and how many rows that version has. Rows wait in a
+staging table until their version is complete. Its payments then replace those
+of the version before, and until then the old ones stay.
+
+Staged rows are overwritten by workbook and batch, and the ledger changes through
+a warehouse. So a replayed batch replaces what an earlier attempt wrote, and a
+restart neither loses nor repeats rows.
 """
 
 from __future__ import annotations
@@ -18,40 +19,55 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..plans.loads import now_utc
 from ..sources.payments import build_ledger
-from ..tables import LEDGER_COLUMNS
+from ..warehouse import Change, Warehouse
 
 WORKBOOK_ROWS_SCHEMA = ("source_id string, file_seq bigint, sheet_idx int, row_idx int, "
-                        "cells array<struct<text:string,num:double>>, version bigint")
+                        "cells array<struct<text:string,num:double>>, version bigint, n_rows bigint")
+STAGED_SCHEMA = f"{WORKBOOK_ROWS_SCHEMA}, workbook string, ingest_batch bigint"
+
+
+def with_row_counts(rows: DataFrame) -> DataFrame:
+    """Sheet rows of whole workbooks with ``n_rows``, as the stream expects them."""
+    return rows.join(rows.groupBy("source_id").agg(F.count("*").alias("n_rows")), "source_id")
+
+
+def complete_versions(staged: DataFrame) -> DataFrame:
+    """``workbook`` and ``version`` of the newest version whose rows have all
+    arrived; workbooks without one are left out."""
+    place = F.struct("sheet_idx", "row_idx")
+    versions = staged.groupBy("workbook", "version").agg(F.count_distinct(place).alias("n_arrived"), F.max("n_rows").alias("n_rows"))
+    return versions.where("n_arrived >= n_rows").groupBy("workbook").agg(F.max("version").alias("version"))
 
 
 def batch_writer(source_files: DataFrame, ledger_path: str, salt: str):
     """The micro-batch function. Staged rows lie beside the ledger, in
     ``<ledger_path>_rows``; of a sheet row that lands again in the same version
-    of its workbook the latest counts. Rows without a version are older than all
-    others. Each ledger partition also gets one empty row, so that a workbook
-    whose new version has no payments loses its old ones."""
+    of its workbook the latest counts."""
     manifest = source_files.select("source_id", "source_kind", "label", "parent_id", "url",
                                    "last_modified", "fetched_at")
     staging = f"{ledger_path.rstrip('/')}_rows"
 
-    def replace_partitions(df: DataFrame, path: str, *by: str) -> None:
-        df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by).parquet(path)
-
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        # The prefix keeps numbers from being read back as such.
         landed = batch.withColumns({"workbook": F.concat(F.lit("w"), "source_id"), "ingest_batch": F.lit(int(batch_id))})
-        replace_partitions(landed, staging, "workbook", "ingest_batch")
-        staged = spark.read.schema(f"{WORKBOOK_ROWS_SCHEMA}, workbook string, ingest_batch bigint").parquet(staging)
-        touched = landed.select("workbook").distinct()
-        staged = staged.join(touched, "workbook", "left_semi").where(F.col("ingest_batch") <= int(batch_id))
-        newest = staged.groupBy("workbook").agg(F.max("version").alias("newest"))
-        rows = (staged.join(newest, "workbook").where(F.col("version").eqNullSafe(F.col("newest")))
+        landed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("workbook", "ingest_batch").parquet(staging)
+        # As literals, so that only these workbooks' folders are read. A trigger's files bound their number.
+        names = [r["workbook"] for r in landed.select("workbook").distinct().collect()]
+        staged = spark.read.schema(STAGED_SCHEMA).parquet(staging).where(
+            F.col("workbook").isin(names) & (F.col("ingest_batch") <= int(batch_id)))
+        arrived = staged.where(F.col("ingest_batch") == int(batch_id)).select("workbook", "version").distinct()
+        finished = complete_versions(staged).join(arrived, ["workbook", "version"], "left_semi").collect()
+        if not finished:
+            return
+        chosen = spark.createDataFrame(finished, "workbook string, version bigint")
+        rows = (staged.join(F.broadcast(chosen), ["workbook", "version"], "left_semi")
                 .groupBy("source_id", "sheet_idx", "row_idx")
                 .agg(F.max_by(F.struct("file_seq", "cells"), "ingest_batch").alias("latest"))
                 .select("source_id", "latest.file_seq", "sheet_idx", "row_idx", "latest.cells"))
         ledger = build_ledger(rows, manifest, salt, now_utc())
-        ledger = ledger.withColumn("workbook", F.concat(F.lit("w"), "source_id"))
-        replace_partitions(ledger.unionByName(touched, allowMissingColumns=True), ledger_path, "workbook")
+        replaced = [r["workbook"].removeprefix("w") for r in finished]
+        Warehouse(spark, ledger_path).commit({"payments": Change(ledger, "source_id", replaced)})
 
     return write_batch
 
@@ -78,5 +94,5 @@ def start_workbook_ingest(spark: SparkSession, landing: str, source_files: DataF
 
 
 def read_streamed_ledger(spark: SparkSession, ledger_path: str) -> DataFrame:
-    """The ledger written by the ingest stream, in the stored column order."""
-    return spark.read.parquet(ledger_path).where("source_id is not null").select(*LEDGER_COLUMNS)
+    """The payments of every workbook's newest complete version."""
+    return Warehouse(spark, ledger_path).read("payments")
