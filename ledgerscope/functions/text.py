@@ -48,7 +48,8 @@ def fold_plain_text(text: str | None) -> str | None:
 
 def _fold_distinct(texts: pd.Series, fold: Callable[[str], str]) -> pd.Series:
     """Fold every distinct text of a batch once: names and months repeat a lot."""
-    return texts.map({text: fold(text) for text in texts.dropna().unique()})
+    folded = {text: fold(text) for text in texts.dropna().unique()}
+    return texts.map(folded).astype(object)
 
 
 def _fold_name(s: pd.Series) -> pd.Series:

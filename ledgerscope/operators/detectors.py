@@ -28,8 +28,13 @@ def geographic_spread(p: DataFrame, year: int | None = None, payee: str | None =
         .orderBy(F.col("n_districts").desc(), F.col("total").desc(), F.col("payee_id"))
 
 
+def _first(findings: DataFrame, limit: int | None, *order) -> DataFrame:
+    """The first ``limit`` findings in order, or all of them in no order."""
+    return findings if limit is None else findings.orderBy(*order).limit(limit)
+
+
 def monthly_spikes(p: DataFrame, year: int | None = None, payee: str | None = None,
-                   k: float = 4.0, min_months: int = 6, limit: int = 500) -> DataFrame:
+                   k: float = 4.0, min_months: int = 6, limit: int | None = 500) -> DataFrame:
     """Months whose total is at least ``k`` times the payee's median month.
 
     The median is over active months only, the spike included; payees need
@@ -44,14 +49,13 @@ def monthly_spikes(p: DataFrame, year: int | None = None, payee: str | None = No
         .withColumn("median", F.median(F.col("month_total").cast("double")).over(per_payee)) \
         .where((F.col("_months") >= min_months) & (F.col("median") > 0))
     ratio = F.col("month_total").cast("double") / F.col("median")
-    return typical.where(
-        F.col("month_total").cast("double") >= F.lit(k) * F.col("median")
-    ).select("payee_id", "period", "month_total", "median", ratio.alias("ratio")) \
-        .orderBy(F.col("ratio").desc(), F.col("payee_id"), F.col("period")).limit(limit)
+    spikes = typical.where(F.col("month_total").cast("double") >= F.lit(k) * F.col("median")).select(
+        "payee_id", "period", "month_total", "median", ratio.alias("ratio"))
+    return _first(spikes, limit, F.desc("ratio"), "payee_id", "period")
 
 
 def yoy_jumps(p: DataFrame, payee: str | None = None, min_prev: float = 5000,
-              factor: float = 4.0, limit: int = 500) -> DataFrame:
+              factor: float = 4.0, limit: int | None = 500) -> DataFrame:
     """Years whose total is at least ``factor`` times the previous calendar year's.
 
     The previous year must be exactly Y - 1 (a gap year gives no pair) with a
@@ -62,14 +66,14 @@ def yoy_jumps(p: DataFrame, payee: str | None = None, min_prev: float = 5000,
     prev_year = Window.partitionBy("payee_id").orderBy("pay_year").rangeBetween(-1, -1)
     with_prev = yearly.withColumn("prev_total", F.sum("total").over(prev_year).cast(TOTAL))
     f = F.col("total").cast("double") / F.col("prev_total").cast("double")
-    return with_prev.where(F.col("prev_total") >= F.lit(min_prev)).withColumn("factor", f) \
+    jumps = with_prev.where(F.col("prev_total") >= F.lit(min_prev)).withColumn("factor", f) \
         .where(F.col("factor") >= F.lit(factor)) \
-        .select(F.col("payee_id"), F.col("pay_year").cast("int"), "prev_total", "total", "factor") \
-        .orderBy(F.col("factor").desc(), F.col("payee_id"), F.col("pay_year")).limit(limit)
+        .select(F.col("payee_id"), F.col("pay_year").cast("int"), "prev_total", "total", "factor")
+    return _first(jumps, limit, F.desc("factor"), "payee_id", "pay_year")
 
 
 def court_dominance(p: DataFrame, year: int | None = None, payee: str | None = None,
-                    min_total: float = 50000, limit: int = 500) -> DataFrame:
+                    min_total: float = 50000, limit: int | None = 500) -> DataFrame:
     """Share of the top payee in each (district, court) with a total of at least
     ``min_total``; ties for the top go to the smallest payee_id."""
     s = scope_payments(p, year, payee).where(F.col("district").isNotNull() & F.col("court").isNotNull())
@@ -80,13 +84,12 @@ def court_dominance(p: DataFrame, year: int | None = None, payee: str | None = N
         F.sum("_t").cast(TOTAL).alias("court_total"),
     ).where(F.col("court_total") >= F.lit(min_total))
     share = F.try_divide(F.col("top_total").cast("double"), F.col("court_total").cast("double"))
-    return per_court.withColumn("top_share", share) \
-        .orderBy(F.col("top_share").desc(), F.col("district"), F.col("court")).limit(limit)
+    return _first(per_court.withColumn("top_share", share), limit, F.desc("top_share"), "district", "court")
 
 
 def ticket_outliers(p: DataFrame, year: int | None = None, payee: str | None = None,
                     min_payments: int = 10, min_peers: int = 5, q: float = 0.95,
-                    limit: int = 500) -> DataFrame:
+                    limit: int | None = 500) -> DataFrame:
     """(payee, court) pairs whose ticket is strictly above the court's
     interpolated ``q`` quantile of peer tickets (own ticket included).
 
@@ -102,10 +105,10 @@ def ticket_outliers(p: DataFrame, year: int | None = None, payee: str | None = N
         F.count(F.lit(1)).alias("_peers"),
         F.percentile(F.col("ticket"), F.lit(q)).alias("p95"),
     ).where(F.col("_peers") >= min_peers).drop("_peers")
-    return pairs.join(courts, "court").where(F.col("ticket") > F.col("p95")) \
+    unusual = pairs.join(courts, "court").where(F.col("ticket") > F.col("p95")) \
         .withColumn("ratio", F.try_divide(F.col("ticket"), F.col("p95"))) \
-        .select("payee_id", "court", "n", "ticket", "p95", "ratio") \
-        .orderBy(F.col("ratio").desc(), F.col("payee_id"), F.col("court")).limit(limit)
+        .select("payee_id", "court", "n", "ticket", "p95", "ratio")
+    return _first(unusual, limit, F.desc("ratio"), "payee_id", "court")
 
 
 def repeated_case_pairs(p: DataFrame, year: int | None = None, payee: str | None = None,
@@ -121,10 +124,9 @@ def repeated_case_pairs(p: DataFrame, year: int | None = None, payee: str | None
 
 
 def repeated_cases(p: DataFrame, year: int | None = None, payee: str | None = None,
-                   min_payments: int = 5, limit: int = 500) -> DataFrame:
+                   min_payments: int = 5, limit: int | None = 500) -> DataFrame:
     """The first ``limit`` repeated (payee, case) pairs by count, then total."""
-    return repeated_case_pairs(p, year, payee, min_payments).orderBy(
-        F.col("n").desc(), F.col("total").desc(), F.col("payee_id"), F.col("case_id")).limit(limit)
+    return _first(repeated_case_pairs(p, year, payee, min_payments), limit, F.desc("n"), F.desc("total"), "payee_id", "case_id")
 
 
 def finding_histogram(findings: DataFrame, col: str, width: float,

@@ -2,12 +2,12 @@
 
 Roster linkage compares a short hand-typed list against every payee name.
 Exact matches are an equi-join on the normalized name. The remainder is
-scored only against names whose length can still reach the cutoff: for a
-Ratcliff/Obershelp ratio ``2M / (a + b)`` with ``M <= min(a, b)``, a
-candidate of length b needs ``2 min(a, b) / (a + b) >= cutoff``. Each
-roster name is expanded to its admissible lengths and joined to the names
-on length, so the pairs scored are exactly those that could pass; no pair
-is dropped by a heuristic.
+scored only against names that can still reach the cutoff of the
+Ratcliff/Obershelp ratio ``2M / (a + b)``, where ``M`` characters match. ``M``
+is at most the length of the shorter name, and at most the number of characters
+that both names hold. Each roster name is expanded to its admissible lengths and
+joined to the names on length; character counts then leave a handful of names
+to score. Both bounds are exact, so no match is lost.
 """
 
 from __future__ import annotations
@@ -60,24 +60,34 @@ def identity_audit(payees: DataFrame) -> DataFrame:
                       F.count_if(F.size("tax_masks") > 1).alias("n_multi_mask"))
 
 
+def character_counts(text) -> "F.Column":
+    """The characters of a text, each with its how-manieth occurrence: ``a1``,
+    ``n1``, ``a2`` for "ana". Two texts share as many characters as entries."""
+    places = F.sequence(F.lit(1), F.length(text))
+    letters = F.array_sort(F.filter(F.transform(places, lambda i: F.substring(text, i, F.lit(1))), lambda c: c != ""))
+    return F.transform(letters, lambda c, i: F.concat(c, (i - F.array_position(letters, c) + 2).cast("string")))
+
+
+def may_reach(cutoff: float, a, b, a_counts, b_counts) -> "F.Column":
+    """Whether two texts share enough characters for a ratio of ``cutoff``."""
+    least = F.lit(cutoff) * (F.length(a) + F.length(b)) - F.lit(1e-9)
+    return (2 * F.least(F.length(a), F.length(b)) >= least) & (2 * F.size(F.array_intersect(a_counts, b_counts)) >= least)
+
+
 @F.pandas_udf(T.DoubleType())
-def _similarity(candidate: pd.Series, query: pd.Series, cutoff: pd.Series) -> pd.Series:
-    """Ratcliff/Obershelp ratio with the candidate as first sequence, or 0
-    when difflib's cheap upper bounds already fall below the cutoff (the
-    ratio can then only be lower, so nothing that could pass is lost).
+def name_similarity(candidate: pd.Series, query: pd.Series) -> pd.Series:
+    """Ratcliff/Obershelp ratio with the candidate as first sequence.
 
     Rows are scored grouped by query, so each query's matcher index is built
     once per batch.
     """
     out = pd.Series(0.0, index=candidate.index, dtype="float64")
-    limit = float(cutoff.iloc[0]) if len(cutoff) else 0.0
     for q, idx in candidate.groupby(query, sort=False).groups.items():
         matcher = difflib.SequenceMatcher(None)
         matcher.set_seq2(q)
         for i in idx:
             matcher.set_seq1(candidate[i])
-            if matcher.real_quick_ratio() >= limit and matcher.quick_ratio() >= limit:
-                out[i] = matcher.ratio()
+            out[i] = matcher.ratio()
     return out
 
 
@@ -89,6 +99,24 @@ def _length_window(cutoff: float):
     return F.sequence(F.greatest(lo, F.lit(1)).cast("int"), F.greatest(hi, F.lit(1)).cast("int"))
 
 
+def similar_pairs(rest: DataFrame, names: DataFrame, cutoff: float, n_roster: int) -> DataFrame:
+    """Roster rows (``roster_seq``, ``name_norm``) with every name ``cand`` whose
+    length and characters leave a ratio of ``cutoff`` possible."""
+    windows = rest.select("roster_seq", "name_norm", character_counts(F.col("name_norm")).alias("_counts"),
+                          F.explode(_length_window(cutoff)).alias("_len"))
+    cands = names.withColumns({"_len": F.length("cand"), "_cand_counts": character_counts(F.col("cand"))})
+    if n_roster <= ROSTER_BROADCAST_LIMIT:
+        pairs = cands.join(F.broadcast(windows), "_len", "inner")
+    else:
+        # Few distinct lengths would put all names of one length in one
+        # task; spreading each length over SALTS tasks keeps every pair once.
+        salted = windows.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+        pairs = cands.withColumn("_salt", F.pmod(F.xxhash64("cand"), F.lit(SALTS)).cast("int")) \
+            .join(salted, ["_len", "_salt"], "inner")
+    return pairs.where(may_reach(cutoff, F.col("name_norm"), F.col("cand"), F.col("_counts"), F.col("_cand_counts"))) \
+        .drop("_len", "_salt", "_counts", "_cand_counts")
+
+
 def match_roster(roster: DataFrame, payees: DataFrame, cutoff: float = MATCH_CUTOFF) -> DataFrame:
     """Each non-blank roster name linked to a payee: 'exact' on the normalized
     name, else 'fuzzy' to the best-scoring name at or above ``cutoff`` (ties
@@ -112,18 +140,7 @@ def match_roster(roster: DataFrame, payees: DataFrame, cutoff: float = MATCH_CUT
         .select("roster_seq", F.col("p.payee_id").alias("payee_id"), F.col("p.name").alias("matched_name"),
                 F.lit("exact").alias("method"))
     rest = r.join(exact.select("roster_seq"), "roster_seq", "left_anti")
-    windows = rest.select("roster_seq", "name_norm", F.explode(_length_window(cutoff)).alias("_len"))
-    cands = names.withColumn("_len", F.length("cand"))
-    if n_roster <= ROSTER_BROADCAST_LIMIT:
-        pairs = cands.join(F.broadcast(windows), "_len", "inner")
-    else:
-        # Few distinct lengths would put all names of one length in one
-        # task; spreading each length over SALTS tasks keeps every pair once.
-        salted = windows.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-        pairs = cands.withColumn("_salt", F.pmod(F.xxhash64("cand"), F.lit(SALTS)).cast("int")) \
-            .join(salted, ["_len", "_salt"], "inner")
-    scored = pairs \
-        .withColumn("_score", _similarity(F.col("cand"), F.col("name_norm"), F.lit(float(cutoff)))) \
+    scored = similar_pairs(rest, names, cutoff, n_roster).withColumn("_score", name_similarity(F.col("cand"), F.col("name_norm"))) \
         .where(F.col("_score") >= F.lit(cutoff))
     fuzzy = scored.groupBy("roster_seq").agg(
         F.max_by("p", F.struct("_score", "cand")).alias("p")) \

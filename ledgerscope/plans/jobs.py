@@ -5,37 +5,36 @@ Each function takes ``(spark, folder)``, reads what it needs from
 Jobs that write tables write them into a fresh folder under the session's
 shared checkpoint folder and return what they wrote.
 
-The salt comes from the session setting ``ledgerscope.salt``; without it
-the salt of the sample tables is used.
+The pseudonyms' salt comes from the session setting ``ledgerscope.salt`` or the
+environment variable ``LEDGERSCOPE_SALT``.
 """
 
 from __future__ import annotations
 
-import logging
+import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import identity as I
+from ..operators import identity_faults
 from ..operators.concentration import top_payees_flagged
 from ..session import job_folder
-from ..sources import listing, manifest, official, payments, workbooks
+from ..sources import downloads, listing, manifest, official, payments, workbooks, xlsx
 from ..tables import read_table
 from ..warehouse import Warehouse
 from . import loads
 
-log = logging.getLogger(__name__)
-
-# Salt the sample tables were pseudonymized with.
-SAMPLE_SALT = "fixture-salt"
+# The instant (UTC) whose ledger is rebuilt unless another one is asked for.
+AS_OF = dt.datetime(2026, 11, 1)
 
 
 def salt_of(spark: SparkSession) -> str:
-    """The pseudonym salt of this session; the sample tables' salt, with a
-    warning, when none is set."""
-    salt = spark.conf.get("ledgerscope.salt", None)
+    """The secret salt of all pseudonyms: the session's ``ledgerscope.salt``, or
+    else the environment variable ``LEDGERSCOPE_SALT``."""
+    salt = spark.conf.get("ledgerscope.salt", None) or os.environ.get("LEDGERSCOPE_SALT")
     if not salt:
-        log.warning("ledgerscope.salt is not set; using the salt of the sample tables")
-        return SAMPLE_SALT
+        raise ValueError("set ledgerscope.salt or LEDGERSCOPE_SALT to a secret salt")
     return salt
 
 
@@ -110,6 +109,40 @@ def track_file_versions(spark, folder):
     return manifest.file_versions(_t(spark, folder, "fetched_files"))
 
 
+def read_workbook_files(spark, folder):
+    """The sheet rows of every downloaded workbook."""
+    return xlsx.parse_workbooks(_t(spark, folder, "fetched_files"))
+
+
+def rebuild_ledger_as_of(spark, folder, as_of: dt.datetime = AS_OF):
+    """The ledger of every year as the downloaded files stood at ``as_of`` (UTC), stored anew."""
+    return loads.rebuild_ledger(_t(spark, folder, "fetched_files"), _files(spark, folder),
+                                _new_warehouse(spark, "rebuild_ledger_as_of"), as_of, salt_of(spark))
+
+
+def report_restated_payments(spark, folder):
+    """Published payments that a later download of their file added, withdrew or changed."""
+    return downloads.restated_payments(_t(spark, folder, "fetched_files"), _files(spark, folder), salt_of(spark))
+
+
+def report_rejected_input(spark, folder):
+    """Files and rows that the payment load leaves out, counted by reason and kept for review."""
+    return loads.quarantine_rejected_rows(_rows(spark, folder), _files(spark, folder),
+                                          _new_warehouse(spark, "report_rejected_input"))
+
+
+def find_split_payees(spark, folder):
+    """People whose payments are split over several payee ids by misspelled names."""
+    files = _files(spark, folder)
+    accepted = downloads.accepted_downloads(downloads.payment_downloads(_t(spark, folder, "fetched_files"), files), files)
+    return identity_faults.split_payees(identity_faults.identities(accepted, salt_of(spark)))
+
+
+def find_merged_namesakes(spark, folder):
+    """Payee ids that probably cover several people of one name."""
+    return identity_faults.merged_namesakes(_t(spark, folder, "payees"), _t(spark, folder, "payments"))
+
+
 def latest_snapshot(spark, folder):
     return official.latest_snapshot(_t(spark, folder, "official_snapshots"))
 
@@ -204,6 +237,16 @@ def publish_editions(spark, folder):
         _new_warehouse(spark, "public_edition"), _new_warehouse(spark, "private_edition"))
 
 
+def build_income_statements(spark, folder):
+    """Every payee's yearly income statement, stored with the payments that don't add up."""
+    return loads.store_income_statements(_t(spark, folder, "payments"), _new_warehouse(spark, "build_income_statements"))
+
+
+def build_findings_register(spark, folder):
+    """All findings of the six detectors, stored, and the payees that they flag."""
+    return loads.store_findings(_t(spark, folder, "payments"), _new_warehouse(spark, "build_findings_register"))
+
+
 def export_ranking_csv(spark, folder):
     """The flagged top-payee ranking, also written as one UTF-8 CSV file with a header."""
     ranking = top_payees_flagged(_t(spark, folder, "payments"), _t(spark, folder, "cohort"))

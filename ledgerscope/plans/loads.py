@@ -16,14 +16,17 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.hashing import pseudonym
 from ..functions.text import name_key
+from ..operators.audits import all_findings, findings_by_payee, income_statements, unbalanced_payments
 from ..operators.identity import link_committee_roster as link_roster
 from ..operators.identity import public_cohort
 from ..session import materialize
 from ..sources.catalog import catalog_errors, flatten_catalog
-from ..sources.manifest import refresh_years, select_data_files
+from ..sources.downloads import ledger_as_of
+from ..sources.manifest import payment_files, refresh_years, select_data_files
 from ..sources.official import build_official_totals, latest_snapshot, official_totals_table
-from ..sources.payments import accepted_rows, ledger_from_accepted, payees_from_accepted
+from ..sources.payments import accepted_rows, ledger_from_accepted, payees_from_accepted, rejected_rows
 from ..tables import LEDGER_COLUMNS, OFFICIAL_COLUMNS
 from ..warehouse import Change, Warehouse
 
@@ -146,6 +149,69 @@ def load_payment_workbooks(spark: SparkSession, rows: DataFrame, source_files: D
     return warehouse.read("payments")
 
 
+def rebuild_ledger(fetched: DataFrame, source_files: DataFrame, warehouse: Warehouse, as_of: dt.datetime,
+                   salt: str) -> DataFrame:
+    """The ledger of every year from the downloaded files as they stood at
+    ``as_of`` (UTC), checked and stored as ``payments``; returns it."""
+    ledger = materialize(ledger_as_of(fetched, source_files, as_of, salt))
+    require_clean(check_constraints({"payments": ledger}))
+    warehouse.commit({"payments": ledger_change(ledger)})
+    return warehouse.read("payments")
+
+
+def quarantine_rejected_rows(rows: DataFrame, source_files: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Store every sheet row that a load leaves out as ``rejected_rows``, and
+    count them by file and reason.
+
+    A file without a year is listed even when it has no rows, since its label
+    alone keeps it out.
+    """
+    warehouse.commit({"rejected_rows": Change(rejected_rows(rows, source_files))})
+    counts = warehouse.read("rejected_rows").groupBy("source_id", "reason").agg(F.count("*").alias("n_rows"))
+    undated = payment_files(source_files).where("pay_year IS NULL").select(
+        "source_id", F.lit("no year").alias("reason"), F.lit(0).cast("long").alias("n_rows"))
+    return counts.unionByName(undated).groupBy("source_id", "reason").agg(F.sum("n_rows").alias("n_rows"))
+
+
+def store_income_statements(payments: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Store every payee's yearly statement, and the payments whose amounts
+    don't add up for review; returns the statements."""
+    warehouse.commit({"income_statements": Change(income_statements(payments)),
+                      "unbalanced_payments": Change(unbalanced_payments(payments))})
+    return warehouse.read("income_statements")
+
+
+def store_findings(payments: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Run all detectors over the whole ledger and store their ``findings``;
+    returns the profile of every payee that they flag."""
+    warehouse.commit({"findings": Change(all_findings(payments))})
+    return findings_by_payee(warehouse.read("findings"), payments)
+
+
+def rotate_salt(warehouse: Warehouse, new_salt: str) -> DataFrame:
+    """Give every payee a new pseudonym in ``payments``, ``payees`` and ``cohort``.
+
+    A new id comes from the payee's name, so the old salt isn't needed; an id
+    without a name is taken as its own name. Payees that share a normalized
+    name merge: they keep the name of the smallest old id, all their masks and
+    their most senior role. The three tables change together. Returns the new
+    payments.
+    """
+    payees, payments, cohort = (warehouse.read(name) for name in ("payees", "payments", "cohort"))
+    old_ids = payments.select("payee_id").union(cohort.select("payee_id")).union(payees.select("payee_id")).distinct()
+    names = payees.groupBy("payee_id").agg(F.min("name").alias("name"))
+    known = old_ids.join(names, "payee_id", "left").withColumn("name_norm", name_key(F.coalesce("name", "payee_id")))
+    ids = materialize(known.select("payee_id", pseudonym(F.col("name_norm"), new_salt).alias("new_id")))
+    renamed = lambda table: table.join(ids, "payee_id").drop("payee_id").withColumnRenamed("new_id", "payee_id")
+    masks = F.array_sort(F.array_distinct(F.flatten(F.collect_list("tax_masks"))))
+    people = payees.join(ids, "payee_id").groupBy(F.col("new_id").alias("payee_id")).agg(
+        F.min_by("name", "payee_id").alias("name"), masks.alias("tax_masks"))
+    members = renamed(cohort).groupBy("payee_id").agg(F.min(F.struct("precedence", "role")).alias("m")).select("payee_id", "m.role", "m.precedence")
+    warehouse.commit({"payments": ledger_change(renamed(payments).select(payments.columns)),
+                      "payees": Change(people), "cohort": Change(members)})
+    return warehouse.read("payments")
+
+
 def merge_payees(old: DataFrame, new: DataFrame) -> DataFrame:
     """Identities of both tables by ``payee_id``: an existing identity keeps its
     first spelling and gains newly seen masks; new ones are added. Namesakes

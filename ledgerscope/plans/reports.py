@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..operators import audits as U
 from ..operators import cohort as K
 from ..operators import concentration as R
 from ..operators import delay as L
@@ -86,6 +87,11 @@ def reconcile_totals(spark, folder):
     return A.reconcile_totals(_p(spark, folder), official)
 
 
+def audit_reidentification(spark, folder):
+    """How many payees each combination of published facts singles out."""
+    return U.exposed_payees(_p(spark, folder))
+
+
 def top_payees(spark, folder):
     return R.top_payees(_p(spark, folder))
 

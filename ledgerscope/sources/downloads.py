@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.hashing import pseudonym
+from ..session import materialize
 from ..tables import LEDGER_COLUMNS, broadcast_if_bounded
 from .manifest import select_data_files
 from .payments import accepted_rows
@@ -67,8 +68,9 @@ def restated_payments(fetched: DataFrame, source_files: DataFrame, salt: str) ->
     order of rows and the spelling of names make no difference.
     """
     downloads = payment_downloads(fetched, source_files)
-    counts = (accepted_downloads(downloads, source_files).withColumn("payee_id", pseudonym(F.col("name_norm"), salt))
-              .groupBy("fetch_id", "pay_year", *PAYMENT).agg(F.count("*").alias("n")))
+    # Kept, as it is read from both sides of the comparison.
+    counts = materialize(accepted_downloads(downloads, source_files).withColumn("payee_id", pseudonym(F.col("name_norm"), salt))
+                         .groupBy("fetch_id", "pay_year", *PAYMENT).agg(F.count("*").alias("n")))
     order = Window.partitionBy("source_id").orderBy("fetched_at", "fetch_id")
     # One row for each download, as many as the files fetched.
     neighbours = downloads.select("source_id", "fetch_id", "fetched_at").select(

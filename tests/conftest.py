@@ -3,7 +3,7 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
-from helpers import DATA_DIR
+from helpers import DATA_DIR, SAMPLE_SALT
 
 
 @pytest.fixture(scope="session")
@@ -16,6 +16,7 @@ def spark():
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("ledgerscope.salt", SAMPLE_SALT)
         .config("spark.checkpoint.dir", f"{scratch}/checkpoints")
         .getOrCreate()
     )

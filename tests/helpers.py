@@ -9,6 +9,8 @@ import os
 import duckdb
 
 DATA_DIR = os.environ["TEST_DATA_DIR"]
+# What the sample tables were pseudonymized with.
+SAMPLE_SALT = "fixture-salt"
 
 
 def norm(v):

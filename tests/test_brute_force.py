@@ -8,9 +8,8 @@ from decimal import Decimal
 import pytest
 
 import brute
-from helpers import DATA_DIR
+from helpers import DATA_DIR, SAMPLE_SALT
 from ledgerscope.plans import jobs, reports
-from ledgerscope.plans.jobs import SAMPLE_SALT
 
 FOLDERS = ["sf0.01", "odd"]
 

@@ -2,7 +2,12 @@
 
 import zipfile
 
-from ledgerscope.sources.xlsx import read_workbook_files
+import pytest
+
+from helpers import DATA_DIR
+from ledgerscope.sources.xlsx import parse_workbooks, read_workbook_files
+from ledgerscope.tables import read_table
+from workbook_files import workbook_table
 
 NS = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
 RNS = 'xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships"'
@@ -39,3 +44,19 @@ def test_reads_sheets_rows_and_cells(spark, scratch):
         ("1234", 0, 3): [],
         ("1234", 1, 1): [("Rico", None), ("calc", None)],
     }
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_round_trip(spark, folder):
+    want = read_table(spark, f"{DATA_DIR}/{folder}", "workbook_rows").drop("file_seq")
+    got = parse_workbooks(workbook_table(want))
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_other_files_are_skipped(spark, scratch):
+    write_book(f"{scratch}/whole.xlsx")
+    whole = open(f"{scratch}/whole.xlsx", "rb").read()
+    # Made-up files: a document, a download that broke off, an empty and a missing one.
+    files = [(1, whole), (2, b"%PDF-1.4 xl/workbook.xml"), (3, whole[:-30]), (4, b""), (5, None)]
+    rows = parse_workbooks(spark.createDataFrame(files, "fetch_id long, content binary")).collect()
+    assert {r["fetch_id"] for r in rows} == {1} and len(rows) == 4

@@ -1,22 +1,15 @@
-"""Workbook files written from the given sheet rows, then read back.
+"""Writes sheet rows as XLSX workbooks, for the tests of the reader.
 
-The given tables hold sheet rows, not files, so each source's rows are first
-written as one XLSX workbook (shared strings for text, numbers as values,
-empty cells kept as empty cell elements). The library reader must then give
-back exactly the rows it was written from.
+Texts are shared strings, numbers are values, and empty cells stay as empty cell
+elements.
 """
 
 import io
-import os
 import zipfile
 from xml.sax.saxutils import escape
 
 import pandas as pd
 
-from ledgerscope.session import job_folder
-from ledgerscope.sources.xlsx import read_workbook_files as read_files
-from ledgerscope.tables import read_table
-
 _NS = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
 _RNS = 'xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships"'
 
@@ -76,19 +69,7 @@ def workbook_bytes(rows: pd.DataFrame) -> bytes:
     return buf.getvalue()
 
 
-def write_workbooks(spark, rows, folder):
-    os.makedirs(folder, exist_ok=True)
-
-    def write(pdf: pd.DataFrame) -> pd.DataFrame:
-        sid = pdf["source_id"].iloc[0]
-        with open(os.path.join(folder, f"{sid}.xlsx"), "wb") as fh:
-            fh.write(workbook_bytes(pdf))
-        return pd.DataFrame({"source_id": [sid], "n_rows": [len(pdf)]})
-
-    return rows.groupBy("source_id").applyInPandas(write, "source_id string, n_rows long").count()
-
-
-def read_workbook_files(spark, sf_dir):
-    folder = (job_folder(spark, "read_workbook_files") + "/workbooks").removeprefix("file:")
-    write_workbooks(spark, read_table(spark, sf_dir, "workbook_rows"), folder)
-    return read_files(spark, folder)
+def workbook_table(rows):
+    """One row per source with its sheet rows written as a workbook."""
+    sheets = rows.toPandas().groupby("source_id")
+    return rows.sparkSession.createDataFrame([(name, workbook_bytes(part)) for name, part in sheets], "source_id string, content binary")
