@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..tables import TOTAL
+from .ordered import exact_quantiles
 from .scope import scope_payments
 
 
@@ -101,10 +102,8 @@ def ticket_outliers(p: DataFrame, year: int | None = None, payee: str | None = N
         F.count(F.lit(1)).alias("n"), F.sum("gross").alias("_t")
     ).where(F.col("n") >= min_payments) \
         .withColumn("ticket", F.col("_t").cast("double") / F.col("n")).drop("_t")
-    courts = pairs.groupBy("court").agg(
-        F.count(F.lit(1)).alias("_peers"),
-        F.percentile(F.col("ticket"), F.lit(q)).alias("p95"),
-    ).where(F.col("_peers") >= min_peers).drop("_peers")
+    # The quantile is read off value counts, so that no task gathers a court's payees.
+    courts = exact_quantiles(pairs, "ticket", {"p95": q}, groups=["court"]).where(F.col("n") >= min_peers).drop("n")
     unusual = pairs.join(courts, "court").where(F.col("ticket") > F.col("p95")) \
         .withColumn("ratio", F.try_divide(F.col("ticket"), F.col("p95"))) \
         .select("payee_id", "court", "n", "ticket", "p95", "ratio")

@@ -1,269 +1,78 @@
-"""Distributed global order: positions and running sums without one partition.
+"""Distributed global order: places and running sums without one partition.
 
 A window with ``orderBy`` and no ``partitionBy`` runs in a single task. Here
-the rows are instead cut into value ranges whose bounds come from one pass
-that reads the row count and an approximate-quantile grid; each range is
-ordered in its own task, and the count and sum of every earlier range, taken
-from a small per-range summary, are added as offsets. Rows with equal order values always share a range, so
-the bounds affect balance only, never the result.
+Spark first deals the rows out by range, so that tasks hold consecutive stretches
+of the order. Each stretch is numbered on its own, and the count and sum of all
+stretches before it are added. Ranges run over the value and its tie-break, so a
+value that most rows share is spread over many tasks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from decimal import Decimal
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ..session import materialize
 
-# Rows per value range the bounds aim at; ranges stay far below task memory.
-TARGET_ROWS_PER_RANGE = 200_000
-# Quantile grid read together with the row count in one pass; more ranges
-# than this take a second pass with their own grid.
-GRID = 256
-MAX_RANGES = 20_000
-SKETCH_ACCURACY = 10_000
-# Sampled rows per sub-range when a heavy value is split along its tie-break.
-SAMPLE_PER_SPLIT = 100
-
-
-def _quantiles(df: DataFrame, key: str, n_ranges: int) -> list[float]:
-    probs = [i / n_ranges for i in range(1, n_ranges)]
-    row = df.agg(F.percentile_approx(key, probs, SKETCH_ACCURACY).alias("b")).first()
-    return [float(v) for v in (row["b"] or []) if v is not None]
-
-
-def _first_pass(df: DataFrame, key: str, groups: list[str], value: str | None,
-                rows_per_range: int) -> tuple[list[float], list[dict] | None]:
-    """Value bounds cutting ``df`` into ranges of about ``rows_per_range``
-    rows, read in one pass with the row count and a fixed quantile grid.
-
-    When everything fits one range there are no bounds, and the same pass
-    already gives each group's count and sum, returned as the one-range
-    summary; otherwise the summary is None and is taken per range later.
-    """
-    probs = [i / GRID for i in range(1, GRID)]
-    aggs = [F.count(F.lit(1)).alias("_n"), F.percentile_approx(key, probs, SKETCH_ACCURACY).alias("_b")]
-    if value:
-        aggs.append(F.sum(value).alias("_s"))
-    if groups:
-        rows = df.rollup(*groups).agg(*aggs, F.grouping_id().alias("_gid")).collect()
-        whole = (1 << len(groups)) - 1
-        totals = [r for r in rows if r["_gid"] == whole]
-        per_group = [r for r in rows if r["_gid"] == 0]
-    else:
-        totals = [df.agg(*aggs).first()]
-        per_group = totals
-    n_rows = totals[0]["_n"] if totals else 0
-    n_ranges = int(min(MAX_RANGES, max(1, -(-n_rows // rows_per_range))))
-    if n_ranges <= 1:
-        summary = [dict({c: r[c] for c in groups}, _range=0.0, _seg=0, _sub=0, _n=r["_n"],
-                        _s=r["_s"] if value else None) for r in per_group if r["_n"]]
-        return [], summary
-    if n_ranges <= GRID:
-        grid = [float(v) for v in (totals[0]["_b"] or []) if v is not None]
-        picks = [grid[min(len(grid) - 1, (i * GRID) // n_ranges - 1)] for i in range(1, n_ranges)]
-    else:
-        picks = _quantiles(df, key, n_ranges)
-    return sorted(set(picks)), None
-
-
-def _struct_ddl(frame: DataFrame, cols: list[str]) -> str:
-    return "struct<" + ",".join(f"`{c}`:{frame.schema[c].dataType.simpleString()}" for c in cols) + ">"
-
-
-def _lit_struct(values, cols: list[str]):
-    return F.struct(*[F.lit(e).alias(c) for e, c in zip(values, cols)])
-
-
-def _lookup(frame: DataFrame, entries: dict, key_cols: list[str], value_type: str):
-    """A literal map from key-column values to ``entries``' values, typed so
-    that it can be read with ``struct(key_cols)`` of ``frame``."""
-    pairs = [x for k, v in entries.items() for x in (_lit_struct(k, key_cols), v)]
-    return F.create_map(*pairs).cast(f"map<{_struct_ddl(frame, key_cols)},{value_type}>")
-
-
-def _sub_splits(ranged: DataFrame, groups: list[str], sub_cols: list[str], rows_per_range: int,
-                oversized: list[tuple]) -> dict[tuple, list[tuple]]:
-    """Split points, in tie-break order, for every value holding more than
-    ``rows_per_range`` rows inside an oversized range.
-
-    One pass counts the rows of each value in the oversized ranges; a second
-    draws, for all heavy values at once, a bounded sample (about
-    SAMPLE_PER_SPLIT rows per wanted sub-range) of their tie-break columns,
-    whose quantiles become the split points. Sampling affects balance only:
-    every row still lands in exactly one sub-range, in tie-break order.
-    """
-    key_cols = groups + ["_range", "_key"]
-    in_oversized = F.struct(*groups, "_range").isin([F.struct(*[F.lit(v) for v in key]) for key in oversized])
-    heavy = ranged.where(in_oversized).groupBy(*key_cols).agg(F.count(F.lit(1)).alias("_c")) \
-        .where(F.col("_c") > rows_per_range).collect()
-    if not heavy:
-        return {}
-    parts = {tuple(h[c] for c in key_cols): -(-h["_c"] // rows_per_range) for h in heavy}
-    fractions = _lookup(ranged, {tuple(h[c] for c in key_cols): F.lit(
-        min(1.0, SAMPLE_PER_SPLIT * parts[tuple(h[c] for c in key_cols)] / h["_c"])) for h in heavy},
-        key_cols, "double")
-    keep = F.try_element_at(fractions, F.struct(*[F.col(c) for c in key_cols]))
-    drawn = ranged.where(keep.isNotNull() & (F.rand(17) < keep)).select(*key_cols, *sub_cols).collect()
-    samples: dict[tuple, list[tuple]] = {}
-    for r in drawn:
-        samples.setdefault(tuple(r[c] for c in key_cols), []).append(tuple(r[c] for c in sub_cols))
-    splits: dict[tuple, list[tuple]] = {}
-    for key, sample in samples.items():
-        if len(sample) < 2:
-            continue
-        sample.sort()
-        n = parts[key]
-        splits[key] = sorted({sample[(i * len(sample)) // n] for i in range(1, n)})
-    return splits
-
 
 def ordered_scan(df: DataFrame, order_col: str, tiebreak: Sequence[str] = (), *,
-                 descending: bool = False, groups: Sequence[str] = (),
-                 value: str | None = None, rows_per_range: int = TARGET_ROWS_PER_RANGE) -> DataFrame:
+                 descending: bool = False, groups: Sequence[str] = (), value: str | None = None) -> DataFrame:
     """Add ``pos`` (1-based place within its group), ``group_n`` and, when
     ``value`` is given, ``run_sum`` (running sum through this row) and
     ``group_sum``.
 
     Order is ``order_col`` (descending when asked) then ``tiebreak``
-    ascending; ``order_col`` must not be NULL (callers drop or fill NULL
-    values first, as ``exact_quantiles`` does). ``groups`` must have few
-    distinct values (phases, cohort or
-    rest): the per-range summary has ranges x groups rows. The input is
-    checkpointed once so that every pass reads the same rows.
-
-    A value shared by more rows than a range should hold is split further
-    along the tie-break order (or, without a tie-break, along a row id, since
-    equal values may take their places in any order), so no single value
-    ever lands in one task.
+    ascending; together they must tell rows of a group apart and not be NULL.
+    ``groups`` may be any number of groups of any size. The rows are stored
+    once with the number of their stretch, so that every pass sees the same
+    ones.
     """
     groups = list(groups)
-    tiebreak = list(tiebreak)
-    base = df.withColumn("_key", F.col(order_col).cast("double") * F.lit(-1.0 if descending else 1.0))
-    if not tiebreak:
-        base = base.withColumn("_tie", F.monotonically_increasing_id())
-    base = materialize(base)
-    sub_cols = tiebreak or ["_tie"]
-    bounds, single = _first_pass(base, "_key", groups, value, rows_per_range)
-    if bounds:
-        splits = [float("-inf")] + bounds + [float("inf")]
-        ranged = Bucketizer(splits=splits, inputCol="_key", outputCol="_range",
-                            handleInvalid="keep").transform(base)
-    else:
-        ranged = base.withColumn("_range", F.lit(0.0))
-
-    def summary(frame: DataFrame, part: list[str]) -> tuple[list, object]:
-        agg = [F.count(F.lit(1)).alias("_n")]
-        if value:
-            agg.append(F.sum(value).alias("_s"))
-        summ = frame.groupBy(*part).agg(*agg)
-        return summ.collect(), (summ.schema["_s"].dataType if value else None)
-
-    sum_type = base.select(F.sum(value)).schema[0].dataType if value else None
-    if single is not None:
-        stats = single
-        oversized = [tuple(r[c] for c in groups) + (r["_range"],) for r in stats if r["_n"] > 2 * rows_per_range]
-    else:
-        stats, sum_type = summary(ranged, groups + ["_range"])
-        oversized = [tuple(r[c] for c in groups) + (r["_range"],) for r in stats
-                     if r["_n"] > 2 * rows_per_range]
-    heavy = _sub_splits(ranged, groups, sub_cols, rows_per_range, oversized) if oversized else {}
-    if heavy:
-        key_cols = groups + ["_range", "_key"]
-        range_cols = groups + ["_range"]
-        split_map = _lookup(ranged, {k: F.array(*[_lit_struct(t, sub_cols) for t in v]) for k, v in heavy.items()},
-                            key_cols, f"array<{_struct_ddl(ranged, sub_cols)}>")
-        per_range_heavy: dict[tuple, list[float]] = {}
-        for k in heavy:
-            per_range_heavy.setdefault(k[:-1], []).append(k[-1])
-        heavy_map = _lookup(ranged, {k: F.array(*[F.lit(h) for h in sorted(v)]) for k, v in per_range_heavy.items()},
-                            range_cols, "array<double>")
-        # Segments keep value order inside a range: the rows below the first
-        # heavy value, that value's sub-ranges, the rows up to the next one...
-        hv = F.coalesce(F.try_element_at(heavy_map, F.struct(*[F.col(c) for c in range_cols])),
-                        F.array().cast("array<double>"))
-        seg = F.size(F.filter(hv, lambda h: h < F.col("_key"))) * 2 \
-            + F.when(F.array_contains(hv, F.col("_key")), 1).otherwise(0)
-        points = F.try_element_at(split_map, F.struct(*[F.col(c) for c in key_cols]))
-        me = F.struct(*[F.col(c) for c in sub_cols])
-        ranged = ranged.withColumn("_seg", seg.cast("int")) \
-            .withColumn("_sub", F.coalesce(F.size(F.filter(points, lambda t: t < me)), F.lit(0)))
-        stats, sum_type = summary(ranged, groups + ["_range", "_seg", "_sub"])
-    else:
-        ranged = ranged.withColumn("_seg", F.lit(0)).withColumn("_sub", F.lit(0))
-        stats = [dict(r if isinstance(r, dict) else r.asDict(), _seg=0, _sub=0) for r in stats]
-    part = groups + ["_range", "_seg", "_sub"]
-    zero = Decimal(0) if isinstance(sum_type, T.DecimalType) else (
-        0.0 if isinstance(sum_type, (T.DoubleType, T.FloatType)) else 0)
-    offsets = _prefix_offsets([r if isinstance(r, dict) else r.asDict() for r in stats], groups, value, zero)
-    schema = ", ".join([f"`{c}` {ranged.schema[c].dataType.simpleString()}" for c in part]
-                       + ["_off_n long", "group_n long"]
-                       + ([f"_off_s {sum_type.simpleString()}", f"group_sum {sum_type.simpleString()}"]
-                          if value else []))
-    per_range = df.sparkSession.createDataFrame(offsets, schema)
-
-    order = F.col(order_col).desc() if descending else F.col(order_col).asc()
-    local = Window.partitionBy(*part).orderBy(order, *[F.col(c).asc() for c in tiebreak])
-    out = ranged.join(F.broadcast(per_range), part, "inner") \
-        .withColumn("pos", F.col("_off_n") + F.row_number().over(local))
+    order = [F.desc(order_col) if descending else F.asc(order_col), *map(F.asc, tiebreak)]
+    ranged = materialize(df.repartitionByRange(*map(F.asc, groups), *order).withColumn("_stretch", F.spark_partition_id()))
+
+    sums = {"_n": F.count("*")} | ({"_s": F.sum(value)} if value else {})
+    stretches = ranged.groupBy(*groups, "_stretch").agg(*(total.alias(name) for name, total in sums.items()))
+    earlier = Window.partitionBy(*groups).orderBy("_stretch").rowsBetween(Window.unboundedPreceding, -1)
+    group = Window.partitionBy(*groups)
+    offsets = stretches.select(*groups, "_stretch", *(
+        column for name in sums for column in (
+            F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(f"{name}_before"), F.sum(name).over(group).alias(f"{name}_all"))))
+
+    within = Window.partitionBy(*groups, "_stretch").orderBy(*order)
+    out = ranged.join(offsets, [*groups, "_stretch"]).withColumns(
+        {"pos": F.col("_n_before") + F.row_number().over(within), "group_n": F.col("_n_all")})
     if value:
-        running = local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        out = out.withColumn("run_sum", F.col("_off_s") + F.sum(value).over(running))
-    return out.drop("_key", "_range", "_seg", "_sub", "_tie", "_off_n", "_off_s")
-
-
-def _prefix_offsets(stats: list[dict], groups: list[str], value: str | None, zero=0) -> list[tuple]:
-    """Rows and sums before each (range, segment, sub-range) of its group, and
-    the group totals."""
-    by_group: dict[tuple, list[dict]] = {}
-    for r in stats:
-        by_group.setdefault(tuple(r[c] for c in groups), []).append(r)
-    out = []
-    for g, rows in by_group.items():
-        rows.sort(key=lambda r: (r["_range"], r["_seg"], r["_sub"]))
-        total_n = sum(r["_n"] for r in rows)
-        total_s = sum((r["_s"] for r in rows if r.get("_s") is not None), zero) if value else None
-        seen_n, seen_s = 0, zero
-        for r in rows:
-            row = list(g) + [r["_range"], r["_seg"], r["_sub"], seen_n, total_n]
-            if value:
-                row += [seen_s, total_s]
-                seen_s += r["_s"] if r["_s"] is not None else 0
-            out.append(tuple(row))
-            seen_n += r["_n"]
-    return out
+        running = F.sum(value).over(within.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        out = out.withColumns({"run_sum": F.col("_s_before") + running, "group_sum": F.col("_s_all")})
+    return out.drop("_stretch", *(f"{name}_{part}" for name in sums for part in ("before", "all")))
 
 
 def exact_quantiles(df: DataFrame, value: str, probs: dict[str, float],
                     groups: Sequence[str] = (), extra: dict | None = None) -> DataFrame:
-    """Linearly interpolated quantiles per group (position 1 + (n - 1) * q).
+    """Linearly interpolated quantiles per group (0-based place ``(n - 1) * q``).
 
-    Reads the two order statistics around each position from the ordered
-    scan, so no task ever holds a whole group. Returns one row per group with
-    ``n`` and one double column per name in ``probs``; NULL-valued rows are
-    skipped. ``extra`` maps further output names to aggregate functions of
-    the value column (mean, deviation, ...), computed in the same pass.
+    Equal values are counted first, so a common value is one row, and the
+    two values around each place are read off their running counts. Returns one
+    row per group with ``n`` and one double column per name in ``probs``;
+    NULL-valued rows are skipped. ``extra`` maps further output names to
+    aggregate functions of the value column (mean, deviation, ...).
     """
     groups = list(groups)
-    vals = df.where(F.col(value).isNotNull()).select(*groups, F.col(value).cast("double").alias("_v"))
-    scanned = ordered_scan(vals, "_v", groups=groups)
-    picks = []
-    for name, q in probs.items():
-        h = F.lit(1.0) + (F.col("group_n") - 1) * F.lit(q)
-        lo, hi = F.floor(h), F.ceil(h)
-        picks += [F.max(F.when(F.col("pos") == lo, F.col("_v"))).alias(f"_{name}_lo"),
-                  F.max(F.when(F.col("pos") == hi, F.col("_v"))).alias(f"_{name}_hi"),
-                  F.first(h - lo).alias(f"_{name}_f")]
-    extra = extra or {}
-    more = [fn(F.col("_v")).alias(name) for name, fn in extra.items()]
-    agg = scanned.groupBy(*groups).agg(F.max("group_n").alias("n"), *more, *picks)
-    cols = [*groups, "n", *extra]
-    for name in probs:
-        lo, hi, f = F.col(f"_{name}_lo"), F.col(f"_{name}_hi"), F.col(f"_{name}_f")
-        cols.append((lo + f * (hi - lo)).alias(name))
-    return agg.select(*cols)
+    values = df.where(F.col(value).isNotNull()).select(*groups, F.col(value).cast("double").alias("_v"))
+    if extra:
+        values = materialize(values)
+    counted = ordered_scan(values.groupBy(*groups, "_v").agg(F.count("*").alias("_c")), "_v", groups=groups, value="_c")
+    places = {name: (F.col("group_sum") - 1) * F.lit(q) for name, q in probs.items()}
+    at = lambda place: F.max(F.when((F.col("run_sum") - F.col("_c") <= place) & (place < F.col("run_sum")), F.col("_v")))
+    picked = counted.groupBy(*groups).agg(
+        F.max("group_sum").alias("n"),
+        *(column for name, h in places.items() for column in (
+            at(F.floor(h)).alias(f"_{name}_lo"), at(F.ceil(h)).alias(f"_{name}_hi"), F.max(h - F.floor(h)).alias(f"_{name}_f"))))
+    if extra:
+        more = values.groupBy(*groups).agg(*(aggregate("_v").alias(name) for name, aggregate in extra.items()))
+        picked = picked.join(more, groups) if groups else picked.crossJoin(F.broadcast(more))
+    between = lambda name: F.col(f"_{name}_lo") + F.col(f"_{name}_f") * (F.col(f"_{name}_hi") - F.col(f"_{name}_lo"))
+    return picked.select(*groups, "n", *(extra or ()), *(between(name).alias(name) for name in probs))

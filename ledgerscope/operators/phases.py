@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from ..session import materialize
 from ..tables import TOTAL
 from .concentration import gini_by
-from .ordered import ordered_scan
 from .scope import scope_payments, ticket
 
 PHASES = ("pre", "post")
@@ -45,12 +44,14 @@ def top_continuity(p: DataFrame, cutoff: int = 2020, top: int = 50) -> DataFrame
     ``in_both``: paid in both phases at any rank; ``top_in_both``: within the
     top in both.
     """
-    ranked = ordered_scan(phase_totals(p, cutoff), "total", ["payee_id"], descending=True,
-                          groups=["phase"])
-    # At most 2 x top payees qualify; both sides are cut to them before the
-    # full join, so no payee-sized join is needed.
-    leaders = F.broadcast(ranked.where(F.col("pos") <= top).select("payee_id").distinct())
-    ranked = ranked.join(leaders, "payee_id", "left_semi")
+    totals = materialize(phase_totals(p, cutoff))
+    best = [totals.where(F.col("phase") == phase).orderBy(F.desc("total"), "payee_id").limit(top) for phase in PHASES]
+    leaders = totals.join(F.broadcast(best[0].union(best[1]).select("payee_id").distinct()), "payee_id", "left_semi")
+    # At most 2 x top payees; one pass counts who stands above each of them.
+    rivals = F.broadcast(leaders.select("phase", "payee_id", "total"))
+    other = totals.select("phase", F.col("payee_id").alias("_id"), F.col("total").alias("_total"))
+    above = (F.col("_total") > F.col("total")) | ((F.col("_total") == F.col("total")) & (F.col("_id") <= F.col("payee_id")))
+    ranked = other.join(rivals, "phase").where(above).groupBy("phase", "payee_id", "total").agg(F.count("*").alias("pos"))
     pre = ranked.where(F.col("phase") == "pre").select(
         "payee_id", F.col("pos").cast("long").alias("rank_pre"), F.col("total").alias("total_pre"))
     post = ranked.where(F.col("phase") == "post").select(

@@ -12,7 +12,9 @@ from ledgerscope.operators import concentration as R
 from ledgerscope.operators import detectors as D
 from ledgerscope.operators import delay as L
 from ledgerscope.operators import phases as B
+from ledgerscope.operators import ordered
 from ledgerscope.operators.ordered import exact_quantiles, ordered_scan
+from ledgerscope.session import materialize
 
 FOUR = [("a", 10), ("b", 20), ("c", 30), ("d", 40)]
 
@@ -169,34 +171,56 @@ def test_cohort_sample_is_stable_and_sized(spark):
     assert K.cohort_sample(p, cohort(spark, ["zz"])).count() == 0
 
 
-@pytest.mark.parametrize("rows_per_range", [200_000, 37, 2])
-def test_ordered_scan_equals_plain_window(spark, rows_per_range):
+@pytest.fixture()
+def many_stretches(spark, monkeypatch):
+    """Small rows stay in as many stretches as there are shuffle partitions; their sizes are recorded."""
+    setting, sizes = "spark.sql.adaptive.coalescePartitions.enabled", []
+
+    def stored(df):
+        kept = materialize(df)
+        if "_stretch" in kept.columns:
+            sizes.append(sorted(r["count"] for r in kept.groupBy("_stretch").count().collect()))
+        return kept
+
+    monkeypatch.setattr(ordered, "materialize", stored)
+    spark.conf.set(setting, "false")
+    yield sizes
+    spark.conf.unset(setting)
+
+
+def scanned_and_windowed(v, descending=False, groups=()):
+    got = {(r["payee_id"], *(r[g] for g in groups)): (r["pos"], r["run_sum"], r["group_n"]) for r in
+           ordered_scan(v, "total", ["payee_id"], descending=descending, value="total", groups=groups).collect()}
+    w = Window.partitionBy(*groups).orderBy(F.desc("total") if descending else F.asc("total"), "payee_id")
+    want = {(r["payee_id"], *(r[g] for g in groups)): (r["pos"], r["run_sum"], r["n"]) for r in v.select(
+        "payee_id", *groups, F.row_number().over(w).alias("pos"), F.count("*").over(Window.partitionBy(*groups)).alias("n"),
+        F.sum("total").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("run_sum")).collect()}
+    return got, want
+
+
+@pytest.mark.parametrize("descending", [True, False])
+def test_ordered_scan_equals_plain_window(spark, many_stretches, descending):
     p = ledger(spark, [(f"p{i % 900:03d}", (i * 37) % 211 + 1) for i in range(3000)])
-    v = p.groupBy("payee_id").agg(F.sum("gross").alias("total")).repartition(7)
-    got = {r["payee_id"]: (r["pos"], r["run_sum"], r["group_n"]) for r in
-           ordered_scan(v, "total", ["payee_id"], descending=True, value="total",
-                        rows_per_range=rows_per_range).collect()}
-    w = Window.orderBy(F.col("total").desc(), "payee_id")
-    want = {r["payee_id"]: (r["pos"], r["run_sum"], 900) for r in
-            v.select("payee_id", F.row_number().over(w).alias("pos"),
-                     F.sum("total").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("run_sum")).collect()}
+    got, want = scanned_and_windowed(p.groupBy("payee_id").agg(F.sum("gross").alias("total")).repartition(7), descending)
+    assert got == want and len(many_stretches[0]) > 4
+
+
+def test_ordered_scan_of_groups(spark, many_stretches):
+    v = spark.createDataFrame([(f"p{i}", "abcd"[min(3, i % 17)], float(i % 50)) for i in range(900)], "payee_id string, g string, total double")
+    got, want = scanned_and_windowed(v, groups=["g"])
     assert got == want
 
 
-def test_ordered_scan_groups_with_many_ranges(spark):
-    df = spark.createDataFrame([("a" if i % 3 else "b", float(i % 50)) for i in range(600)], "g string, v double")
-    got = sorted((r["g"], r["v"], r["pos"], r["group_n"]) for r in
-                 ordered_scan(df, "v", groups=["g"], rows_per_range=10).collect())
-    w = Window.partitionBy("g").orderBy("v")
-    ranked = df.select("g", "v", F.row_number().over(w).alias("pos"), F.count("*").over(Window.partitionBy("g")).alias("n"))
-    # Equal values may take their positions in either order; compare the multiset per value.
-    want = sorted((r["g"], r["v"], r["pos"], r["n"]) for r in ranked.collect())
-    assert [(g, v, n) for g, v, _, n in got] == [(g, v, n) for g, v, _, n in want]
-    pos_by_value = {}
-    for g, v, pos, _ in got:
-        pos_by_value.setdefault((g, v), set()).add(pos)
-    for g, v, pos, _ in want:
-        assert pos in pos_by_value[(g, v)]
+def test_value_that_most_rows_share_is_spread(spark, many_stretches):
+    rows = [(f"h{i:04d}", 500) for i in range(1600)] + [(f"p{i:04d}", i + 1) for i in range(400)]
+    v = ledger(spark, rows).groupBy("payee_id").agg(F.sum("gross").alias("total"))
+    got, want = scanned_and_windowed(v)
+    assert got == want
+    assert max(many_stretches[0]) < 0.3 * len(rows)
+
+
+def test_ordered_scan_of_nothing(spark):
+    assert ordered_scan(ledger(spark, []), "gross", ["payee_id"], value="gross").count() == 0
 
 
 def test_exact_quantiles_interpolate(spark):
@@ -214,55 +238,14 @@ def test_results_do_not_depend_on_partitioning(spark):
                [tuple(round(x, 9) if isinstance(x, float) else x for x in r) for r in b]
 
 
-def test_row_window_is_partitioned_by_value_range(spark):
-    p = ledger(spark, [(f"p{i}", i) for i in range(1, 3000)])
-    v = p.groupBy("payee_id").agg(F.sum("gross").alias("total"))
-    df = ordered_scan(v, "total", ["payee_id"], descending=True, value="total", rows_per_range=100)
-    df.collect()
-    plan = df._jdf.queryExecution().executedPlan().toString()
-    lines = [x.strip() for x in plan.split("\n")]
-    # The per-row window runs per value range, never over all rows at once,
-    # and no exchange gathers rows into a single partition.
-    assert any(x.startswith("+- Window [row_number() windowspecdefinition(_range") for x in lines)
-    assert "SinglePartition" not in plan
-
-
-def test_heavy_value_is_split_and_positions_stay_exact(spark, monkeypatch):
-    import ledgerscope.operators.ordered as O
-
-    seen = {}
-    original = O._sub_splits
-
-    def spy(*args, **kwargs):
-        out = original(*args, **kwargs)
-        seen["splits"] = out
-        return out
-
-    monkeypatch.setattr(O, "_sub_splits", spy)
-    # A third of the payees share one total; the rest are spread out.
-    rows = [(f"h{i:04d}", 500) for i in range(400)] + [(f"p{i:04d}", i + 1) for i in range(800)]
-    v = ledger(spark, rows).groupBy("payee_id").agg(F.sum("gross").alias("total"))
-    got = {r["payee_id"]: (r["pos"], r["run_sum"]) for r in
-           ordered_scan(v, "total", ["payee_id"], value="total", rows_per_range=50).collect()}
-    w = Window.orderBy("total", "payee_id")
-    want = {r["payee_id"]: (r["pos"], r["run_sum"]) for r in
-            v.select("payee_id", F.row_number().over(w).alias("pos"),
-                     F.sum("total").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("run_sum")).collect()}
-    assert got == want
-    assert any(len(points) >= 4 for points in seen["splits"].values())
-
-
-def test_heavy_value_without_tiebreak_keeps_quantiles_exact(spark):
-    df = spark.createDataFrame([(7.0,)] * 300 + [(float(i),) for i in range(100)], "v double")
-    from ledgerscope.operators import ordered as O
-    scanned = O.ordered_scan(df, "v", rows_per_range=40)
-    positions = sorted(r["pos"] for r in scanned.collect())
-    assert positions == list(range(1, 401))
-    r = exact_quantiles(df, "v", {"p50": 0.5, "p99": 0.99}).first()
+def test_quantiles_of_a_common_value(spark, many_stretches):
     values = sorted([7.0] * 300 + [float(i) for i in range(100)])
-    h = 1 + 399 * 0.99
-    assert r["p50"] == 7.0
-    assert r["p99"] == pytest.approx(values[int(h) - 1] + (h - int(h)) * (values[int(h)] - values[int(h) - 1]))
+    df = spark.createDataFrame([(v, "g") for v in values], "v double, g string")
+    r = exact_quantiles(df, "v", {"p50": 0.5, "p99": 0.99}, ["g"], {"mean": F.avg}).first()
+    place = 399 * 0.99
+    low = int(place)
+    assert (r["n"], r["p50"], r["mean"]) == (400, 7.0, pytest.approx(sum(values) / 400))
+    assert r["p99"] == pytest.approx(values[low] + (place - low) * (values[low + 1] - values[low]))
 
 
 def test_late_loads_counts_rows_loaded_long_after_their_year(spark):
