@@ -27,7 +27,8 @@ def fold_events(events: DataFrame) -> DataFrame:
     one given) and ``text``.
 
     Logs are partitioned by conversation and message, so that a conversation of
-    any length is spread over tasks. Missing roles and texts count as empty,
+    any length is spread over tasks. Missing roles and texts count as empty, a
+    missing ``seq`` comes first,
     events with equal ``seq`` are taken in the order of their event names and
     texts, and an unknown event fails the job.
     """
@@ -38,7 +39,7 @@ def fold_events(events: DataFrame) -> DataFrame:
     # "delta" sorts before the others, which would replace it at the same place.
     log = F.sort_array(F.collect_list(F.struct("seq", (F.col("event") == "delta").alias("adds"), "event", "text")))
     folded = events.groupBy("conv_id", "message_id").agg(
-        F.min("seq").alias("seq"), F.min_by("role", F.when(F.col("role").isNotNull(), F.col("seq"))).alias("role"), log.alias("log"))
+        F.min("seq").alias("seq"), F.min_by("role", F.when(F.col("role").isNotNull(), F.struct("seq", "role"))).alias("role"), log.alias("log"))
     last_reset = F.array_max(F.transform("log", lambda e, i: F.when(~e["adds"], i).otherwise(0)))
     parts = F.transform(F.slice("log", last_reset + 1, F.size("log")), lambda e: e["text"])
     return folded.select("conv_id", "seq", "message_id", F.coalesce("role", F.lit("")).alias("role"),

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ledgerscope.llm.rows import number_rows, text_of
 
 # Kinds in the order in which spans with one start are listed.
-KINDS = ("assign", "access", "hex", "jwt", "der", "ssh")
+KINDS = ("assign", "access", "hex", "jwt", "der", "ssh", "der_public", "ssh_public")
 
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
@@ -37,8 +37,9 @@ def find_secrets(text: str) -> list[tuple[int, int, str]]:
     """``(start, end, kind)`` of each secret by start, in characters, end exclusive.
 
     Decoded kinds: ``jwt``, a signed token whose header names its algorithm;
-    ``der``, a key in ASN.1 whose nested lengths add up; ``ssh``, a key whose
-    length-prefixed fields do. They may overlap the plain ones.
+    ``der``, a private key in ASN.1 whose nested lengths add up; ``ssh``, a private
+    key file whose length-prefixed fields do; ``der_public`` and ``ssh_public``,
+    public keys of these forms. They may overlap the plain ones.
     """
     # Looking for a fixed string first spares most texts the slower patterns.
     found = []
@@ -54,8 +55,8 @@ def find_secrets(text: str) -> list[tuple[int, int, str]]:
             end = key[1]
             found.append(key)
     for m in CODED_HEX.finditer(text) if "30" in text else ():
-        if is_der_key(_from_hex(m[0])):
-            found.append((m.start(), m.end(), "der"))
+        if kind := der_key(_from_hex(m[0])):
+            found.append((m.start(), m.end(), kind))
     return sorted(found, key=lambda span: (span[0], KINDS.index(span[2]), span[1]))
 
 
@@ -69,20 +70,28 @@ def is_signed_token(token: str) -> bool:
     return isinstance(header, dict) and isinstance(header.get("alg"), str)
 
 
-def is_der_key(data: bytes) -> bool:
-    """Whether ``data`` is one ASN.1 sequence, filled exactly by its elements,
-    with what every key encoding has: a version number or an algorithm first."""
+def der_key(data: bytes) -> str | None:
+    """``der`` or ``der_public`` if ``data`` is one ASN.1 sequence, filled exactly
+    by its elements, with the layout of a private or public key."""
     outer = _element(data, 0)
     if not outer or outer[0] != 0x30 or outer[2] != len(data):
-        return False
-    tags, at = [], outer[1]
+        return None
+    tags, sizes, at = [], [], outer[1]
     while at < len(data):
         inner = _element(data, at)
         if not inner or inner[2] > len(data):
-            return False
+            return None
         tags.append(inner[0])
+        sizes.append(inner[2] - inner[1])
         at = inner[2]
-    return len(tags) >= 2 and (tags[0] == 0x02 or tags[:2] == [0x30, 0x03])
+    number, octets, bits, sequence = 0x02, 0x04, 0x03, 0x30
+    # With an algorithm; elliptic curves; DSA; RSA with its primes.
+    if tags[:3] == [number, sequence, octets] or tags[:2] == [number, octets] or tags in ([number] * 6, [number] * 9):
+        return "der"
+    # With an algorithm; RSA, whose exponent is short. Signatures are two long numbers.
+    if tags == [sequence, bits] or tags == [number] * 2 and sizes[0] >= 64 and sizes[1] <= 4:
+        return "der_public"
+    return None
 
 
 def secrets(docs: DataFrame) -> DataFrame:
@@ -115,7 +124,11 @@ def _coded_key(text: str, start: int) -> tuple[int, int, str] | None:
             break
         want = max(size, 2 * want)
     data, end = _from_base64(text, start, size)
-    if end - start < LEAST_CODED or re.match("[A-Za-z0-9+/]", text[end:end + 1]) or kind == "der" and not is_der_key(data):
+    if kind == "der":
+        kind = der_key(data)
+    elif not data.startswith(OPENSSH):
+        kind = "ssh_public"
+    if end - start < LEAST_CODED or re.match("[A-Za-z0-9+/]", text[end:end + 1]) or not kind:
         return None
     return start, end + len(re.match("={0,2}", text[end:end + 2])[0]), kind
 

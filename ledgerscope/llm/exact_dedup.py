@@ -6,14 +6,14 @@ only those that still share a group have their whole text hashed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerscope.llm.rows import store_numbered, text_of, without_rows
+from ledgerscope.llm.rows import join_groups, store, store_numbered, text_of, without_rows
 from ledgerscope.session import materialize
-from ledgerscope.tables import BROADCAST_ROW_LIMIT
 
 PREFIX_CHARS = 64
+BITMAP_WORDS = 1 << 20
 
 
 def copies(numbered: DataFrame, prefix_chars: int = PREFIX_CHARS) -> DataFrame:
@@ -26,27 +26,19 @@ def copies(numbered: DataFrame, prefix_chars: int = PREFIX_CHARS) -> DataFrame:
     Missing texts equal empty ones; a missing ``doc_id`` ranks below all
     others.
 
-    The lengths that occur twice are broadcast: k different lengths need k²/2
-    bytes of text, so that even 100 TB have at most 14 million of them. The
-    (length, prefix) groups have no such bound and are broadcast only when
-    they are counted to be few. Otherwise every text is hashed where it is
-    read, which costs less than sending the texts to their groups; the result
-    is the same.
+    Each step marks the groups with at least two texts in a bitmap of fixed size,
+    which is sent to where the texts are. Two groups may share a bit. That lets a
+    text through that has no copy, and costs one more hash of it.
     """
-    texts = numbered.select(
-        "row_id", F.col("row.doc_id").alias("doc_id"), text_of("row.text").alias("text"))
-    texts = texts.withColumn("length", F.octet_length("text"))
-    lengths = _shared(texts.select("length"))
-    starts = texts.join(F.broadcast(lengths), "length", "left_semi").withColumn(
-        "start", F.xxhash64(F.substring("text", 1, prefix_chars)))
-    groups = materialize(_shared(starts.select("length", "start")))
-    if groups.count() <= BROADCAST_ROW_LIMIT:
-        starts = starts.join(F.broadcast(groups), ["length", "start"], "left_semi")
-    hashed = starts.select("row_id", "doc_id", F.unhex(F.sha2("text", 256)).alias("digest"))
-    kept = (hashed.groupBy("digest")
-            .agg(F.count("*").alias("group_size"), F.max(F.struct("doc_id", "row_id")).alias("last"))
-            .where("group_size > 1"))
-    return hashed.join(kept, "digest").select(
+    texts = numbered.select("row_id", F.col("row.doc_id").alias("doc_id"), text_of("row.text").alias("text"))
+    # The length is read from storage at first, then the text's start, and the whole text last.
+    same_length = _in_shared_groups(texts, F.xxhash64(F.octet_length("text")))
+    same_start = _in_shared_groups(same_length, F.xxhash64(F.octet_length("text"), F.substring("text", 1, prefix_chars)))
+    hashed = store(same_start.select("row_id", "doc_id", F.unhex(F.sha2("text", 256)).alias("digest")), "text_digests")
+    groups = (hashed.groupBy("digest")
+              .agg(F.count("*").alias("group_size"), F.max(F.struct("doc_id", "row_id")).alias("last"))
+              .where("group_size > 1").withColumn("n_rows", F.col("group_size")))
+    return join_groups(hashed, groups, "digest").select(
         "row_id", F.col("last.doc_id").alias("keep_id"), "group_size",
         (F.col("row_id") == F.col("last.row_id")).alias("kept"))
 
@@ -73,6 +65,15 @@ def drop_copies(docs: DataFrame, prefix_chars: int = PREFIX_CHARS) -> DataFrame:
     return without_rows(numbered, copies(numbered, prefix_chars).where("not kept"))
 
 
-def _shared(keys: DataFrame) -> DataFrame:
-    """The distinct rows of ``keys`` that occur more than once."""
-    return keys.groupBy(*keys.columns).agg(F.count("*").alias("n")).where("n > 1").drop("n")
+def _in_shared_groups(texts: DataFrame, group: Column) -> DataFrame:
+    """The rows of ``texts`` whose group, a hash, has at least two rows.
+
+    The bitmap has ``BITMAP_WORDS`` words of 64 bits.
+    """
+    word = lambda key: F.pmod(F.shiftright(key, 6), F.lit(BITMAP_WORDS)).cast("int")
+    bit = lambda key: F.pmod(key, F.lit(64)).cast("int")
+    shared = texts.select(group.alias("group")).groupBy("group").agg(F.count("*").alias("n")).where("n > 1")
+    bits = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit(F.col("group")))).alias("bits")
+    bitmap = F.broadcast(materialize(shared.groupBy(word(F.col("group")).alias("word")).agg(bits)))
+    found = texts.withColumn("group", group).withColumn("word", word(F.col("group"))).join(bitmap, "word")
+    return found.where(F.getbit("bits", bit(F.col("group"))) == 1).select(*texts.columns)

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from ledgerscope.llm.rows import text_of
 
 ROUNDS = 8
+# A tenth of all identity numbers is unused, so a number needs another turn that often.
+IDENTITY_TURNS = 16
 
 # How card numbers are written: in one piece or in the groups printed on cards.
 # Of what may follow after a hyphen, only a short number is no part of it.
@@ -24,7 +26,7 @@ CARD_GROUPS = (r"(?:\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}|\d{4}(?:[ -]
 
 # What may be personal data, by kind; the first kind that matches at a place wins.
 PATTERNS = {
-    "email": r"[A-Za-z0-9._%+-]{1,64}+@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+",
+    "email": r"(?<![\p{L}0-9._%+-])[\p{L}0-9._%+-]{1,64}+@[\p{L}0-9-]++(?:\.[\p{L}0-9-]++)+",
     "date": r"(?:\d{4}-\d{2}-\d{2}|\d{2}[/.]\d{2}[/.]\d{4})(?![\d/-]|\.\d)",
     "ip": r"\d{1,3}+(?:\.\d{1,3}+){3}(?![\d]|\.\d)",
     "phone": r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]\d{4}(?![\d-])",
@@ -33,7 +35,8 @@ PATTERNS = {
 # Digits beside a card number belong to the match only if nothing else starts there.
 GAP = f"[ -](?!{'|'.join(PATTERNS.values())}|{CARD_GROUPS})"
 PATTERNS["card"] = rf"{CARD_GROUPS}(?:{GAP}\d{{1,6}}(?![/.]?\d|{LONGER}))?|\d(?:(?:{GAP})?\d){{12,18}}(?![\d-])"
-ANY = r"(?<![A-Za-z0-9._%+-])(?:" + "|".join(PATTERNS.values()) + ")"
+# Letters and signs may stand right before a number, but no other number.
+ANY = r"(?<!\d)(?<!\d[._%+-])(?:" + "|".join(PATTERNS.values()) + ")"
 
 # Dates from 1900 to 2099, as days; their number is 17 times 4297.
 FIRST_DAY, DATE_SIDES = "1900-01-01", (17, 4297)
@@ -154,8 +157,15 @@ def _phone(found: Column, key: str) -> Column:
 
 
 def _identity(found: Column, key: str) -> Column:
-    """Social security numbers; area 000, 666 and from 900 on are never given out."""
-    return F.when(~found.rlike("^(000|666|9)"), _refill(found, permute_digits(_digits(found), f"{key}:identity")))
+    """Social security numbers; area 000, 666 and from 900 on are never given out.
+
+    A number that falls there is permuted again. As that ends at the first one
+    outside, different numbers still get different pseudonyms.
+    """
+    unused = "^(000|666|9)"
+    again = lambda digits, turn: F.when((turn == 0) | digits.rlike(unused), permute_digits(digits, f"{key}:identity")).otherwise(digits)
+    new = F.aggregate(F.sequence(F.lit(0), F.lit(IDENTITY_TURNS)), _digits(found), again)
+    return F.when(~found.rlike(unused), _refill(found, new))
 
 
 def _address(found: Column, key: str) -> Column:

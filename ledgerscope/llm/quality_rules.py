@@ -127,7 +127,7 @@ def learn_rules(docs: DataFrame, labels: DataFrame, max_labelled: int = 20_000,
     chosen = (labels.where("doc_id is not null and quality is not null")
               .groupBy("doc_id").agg(F.min("quality").alias("quality"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled))
-    known = with_counts(docs.join(F.broadcast(chosen.select("doc_id", F.col("quality").alias("known_quality"))), "doc_id")
+    known = with_counts(docs.select("doc_id", "text").join(F.broadcast(chosen.select("doc_id", F.col("quality").alias("known_quality"))), "doc_id")
                         .select("doc_id", "text", "known_quality"))
     known = materialize(known.where(~base_failed()).select(
         (F.col("row.known_quality") == 0).alias("bad"), (F.pmod(F.xxhash64("row.doc_id", F.lit(1)), F.lit(3)) > 0).alias("grow"),

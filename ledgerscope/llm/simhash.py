@@ -12,13 +12,13 @@ from functools import reduce
 from itertools import combinations, repeat
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerscope.llm.components import connected_components
 from ledgerscope.llm.rows import number_rows, store_numbered, text_of, without_rows
+from ledgerscope.operators.components import connected_components
 from ledgerscope.session import materialize
 
 SEED = 42
@@ -53,13 +53,13 @@ def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
 
 def _fingerprints(numbered: DataFrame, shingle_words: int) -> DataFrame:
     def batches(frames):
-        for frame in frames:
-            yield pd.DataFrame({"row_id": frame["row_id"], "doc_id": frame["doc_id"],
-                                "fingerprint": [fingerprint(t, shingle_words) for t in frame["text"]]})
+        for batch in frames:
+            prints = (fingerprint(text.as_py(), shingle_words) for text in batch["text"])
+            yield pa.RecordBatch.from_arrays(
+                [batch["row_id"], batch["doc_id"], pa.array(prints, pa.int64())], ["row_id", "doc_id", "fingerprint"])
 
-    texts = numbered.select("row_id", F.col("row.doc_id").cast("long").alias("doc_id"),
-                                     text_of("row.text").alias("text"))
-    return texts.mapInPandas(batches, "row_id long, doc_id long, fingerprint long")
+    texts = numbered.select("row_id", "row.doc_id", text_of("row.text").alias("text"))
+    return texts.mapInArrow(batches, f"row_id long, doc_id {texts.schema['doc_id'].dataType.simpleString()}, fingerprint long")
 
 
 def links(distinct: DataFrame, max_bits: int) -> DataFrame:

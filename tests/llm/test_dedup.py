@@ -8,7 +8,7 @@ import pytest
 import xxhash
 
 from ledgerscope.llm import exact_dedup, simhash
-from ledgerscope.llm.components import connected_components
+from ledgerscope.operators.components import connected_components
 
 
 def test_exact_groups(odd_docs, no_docs):
@@ -75,6 +75,17 @@ def test_near_groups(odd_docs, no_docs):
     assert simhash.drop_near_copies(odd_docs, 3, 2).schema == odd_docs.schema
 
 
+def test_large_groups_and_text_ids(spark):
+    # A third of the rows are copies of one text, others come in pairs.
+    texts = ["the same words in each of these rows"] * 3000 + [f"pair {i // 2} of texts" for i in range(3000)] + [f"single text {i}" for i in range(3000)]
+    docs = spark.createDataFrame([(f"d{i:05d}", t) for i, t in enumerate(texts)], "doc_id string, text string").repartition(6)
+    rows = exact_dedup.exact_groups(docs).collect()
+    assert Counter(r["group_size"] for r in rows) == {3000: 3000, 2: 3000, 1: 3000}
+    assert {r["keep_id"] for r in rows if r["group_size"] == 3000} == {"d02999"}
+    near = simhash.near_groups(docs, 3, 0).collect()
+    assert {r["component_id"] for r in near if r["doc_id"] < "d03000"} == {"d00000"}
+
+
 def test_components_of_chains_and_stars(spark):
     edges = [(i, i + 1) for i in range(0, 60)] + [(100, i) for i in range(101, 140)] + [(139, 200), (300, 301), (301, 300), (5, 5)]
     got = {r["node"]: r["component"] for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
