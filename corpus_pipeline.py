@@ -3,6 +3,9 @@
 Each stage takes the session, the documents that the stage before it kept and
 the folder of tables, and returns a DataFrame. Stages are written to storage in
 between, so a lost executor or a stopped run repeats one stage at most.
+
+All stages take a missing text as an empty one, leave further columns as they are
+and turn an empty table into an empty one.
 """
 
 from __future__ import annotations
@@ -15,27 +18,40 @@ from ledgerscope.tables import read_table
 
 
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the base limits or the learned quality rules reject."""
+    """Drop what the base limits or the learned quality rules reject.
+
+    A text is judged by itself, so equal rows stay or go together. Documents
+    without text have too few words to stay.
+    """
     return quality_rules.quality_filter(docs, read_table(spark, sf_dir, "labels"))
 
 
 def drop_equal_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of equal texts."""
+    """Keep one document of each group of equal texts: the one with the largest
+    id, and one row of those that share it."""
     return exact_dedup.drop_copies(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each near-duplicate group."""
+    """Keep one document of each near-duplicate group: the one with the smallest
+    id, and one row of those that share it."""
     return simhash.drop_near_copies(docs, jobs.SHINGLE_WORDS, jobs.MAX_BITS)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that sources meet their weights."""
+    """Repeat or leave out documents so that sources meet their weights.
+
+    Documents without a source form a source of their own. What is taken hangs
+    on a document's id and text, so that a rerun takes the same.
+    """
     return mixing.mixed_documents(docs, jobs.SOURCE_WEIGHTS, jobs.MIX_SHARE, jobs.MAX_EPOCHS)
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of every document, as often as the mix takes it."""
+    """``doc_id`` and token ids of every document, as often as the mix takes it.
+
+    An empty text has no ids.
+    """
     return bpe.encode(docs, jobs.tokenizer_file()).select("doc_id", "ids")
 
 
