@@ -13,6 +13,9 @@ to score. Both bounds are exact, so no match is lost.
 from __future__ import annotations
 
 import difflib
+import string
+from functools import reduce
+from operator import add
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -41,6 +44,8 @@ ROLE_PRECEDENCE = {
 OTHER_ROLE_PRECEDENCE = 9
 PUBLIC_ROLE = "Membro"
 PUBLIC_PRECEDENCE = 5
+# Characters of normalized names that are counted one by one.
+COUNTED = string.ascii_lowercase + " "
 
 
 def normalize_names(payees: DataFrame) -> DataFrame:
@@ -61,17 +66,15 @@ def identity_audit(payees: DataFrame) -> DataFrame:
 
 
 def character_counts(text) -> "F.Column":
-    """The characters of a text, each with its how-manieth occurrence: ``a1``,
-    ``n1``, ``a2`` for "ana". Two texts share as many characters as entries."""
-    places = F.sequence(F.lit(1), F.length(text))
-    letters = F.array_sort(F.filter(F.transform(places, lambda i: F.substring(text, i, F.lit(1))), lambda c: c != ""))
-    return F.transform(letters, lambda c, i: F.concat(c, (i - F.array_position(letters, c) + 2).cast("string")))
+    """How often each of ``COUNTED`` occurs in a text, and all other characters together."""
+    counts = [F.length(text) - F.length(F.replace(text, F.lit(c), F.lit(""))) for c in COUNTED]
+    return F.array(*counts, F.length(F.translate(text, COUNTED, "")))
 
 
 def may_reach(cutoff: float, a, b, a_counts, b_counts) -> "F.Column":
     """Whether two texts share enough characters for a ratio of ``cutoff``."""
-    least = F.lit(cutoff) * (F.length(a) + F.length(b)) - F.lit(1e-9)
-    return (2 * F.least(F.length(a), F.length(b)) >= least) & (2 * F.size(F.array_intersect(a_counts, b_counts)) >= least)
+    shared = reduce(add, (F.least(F.get(a_counts, F.lit(i)), F.get(b_counts, F.lit(i))) for i in range(len(COUNTED) + 1)))
+    return 2 * shared >= F.lit(cutoff) * (F.length(a) + F.length(b)) - F.lit(1e-9)
 
 
 @F.pandas_udf(T.DoubleType())
