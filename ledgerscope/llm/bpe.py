@@ -17,7 +17,6 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ledgerscope.llm.rows import number_rows, text_of
@@ -69,9 +68,8 @@ def encode(docs: DataFrame, tokenizer_file: str, table_words: int = TABLE_WORDS)
             lists = pa.ListArray.from_arrays(ends, pa.array(np.frombuffer(b"".join(joined), np.int32)))
             yield pa.RecordBatch.from_arrays([batch.column("row_id"), batch.column("doc_id"), lists], ["row_id", "doc_id", "ids"])
 
-    texts = number_rows(docs).select("row_id", F.col("row.doc_id").cast("long").alias("doc_id"),
-                                     text_of("row.text").alias("text"))
-    return texts.mapInArrow(batches, "row_id long, doc_id long, ids array<int>")
+    texts = number_rows(docs).select("row_id", "row.doc_id", text_of("row.text").alias("text"))
+    return texts.mapInArrow(batches, f"row_id long, doc_id {texts.schema['doc_id'].dataType.simpleString()}, ids array<int>")
 
 
 def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:

@@ -11,11 +11,10 @@ import base64
 import json
 import re
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from ledgerscope.llm.rows import number_rows, text_of
+from ledgerscope.llm.rows import map_texts
 
 # Kinds in the order in which spans with one start are listed.
 KINDS = ("assign", "access", "hex", "jwt", "der", "ssh", "der_public", "ssh_public")
@@ -97,14 +96,11 @@ def der_key(data: bytes) -> str | None:
 def secrets(docs: DataFrame) -> DataFrame:
     """One row per document: ``row_id``, ``doc_id`` and ``found``, an array of
     ``(start, end, kind)`` as in ``find_secrets``, empty for missing texts."""
-    def batches(frames):
-        for frame in frames:
-            yield pd.DataFrame({"row_id": frame["row_id"], "doc_id": frame["doc_id"],
-                                "found": [[dict(zip(("start", "end", "kind"), s)) for s in find_secrets(t)] for t in frame["text"]]})
-
-    texts = number_rows(docs).select("row_id", F.col("row.doc_id").cast("long").alias("doc_id"),
-                                     text_of("row.text").alias("text"))
-    return texts.mapInPandas(batches, "row_id long, doc_id long, found array<struct<start:long,end:long,kind:string>>")
+    def found(texts):
+        span = pa.struct([("start", pa.int64()), ("end", pa.int64()), ("kind", pa.string())])
+        return pa.array([[dict(zip(("start", "end", "kind"), s)) for s in find_secrets(t)] for t in texts], pa.list_(span))
+
+    return map_texts(docs, found, "found array<struct<start:long,end:long,kind:string>>")
 
 
 def _coded_key(text: str, start: int) -> tuple[int, int, str] | None:

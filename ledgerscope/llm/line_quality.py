@@ -11,10 +11,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerscope.llm.rows import number_rows, text_of
+from ledgerscope.llm.rows import collect_sample, map_texts, text_of
 
 SYMBOLS, CAPITALS, MARKS = b"#*$%&|<>=_~^{}[]\\", b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"!?"
 # Each measure of a line becomes indicators of the thresholds that it exceeds.
@@ -135,11 +136,13 @@ def train(features: list[np.ndarray], sizes: list[np.ndarray], good: np.ndarray,
     return field
 
 
-def fit_line_quality(docs: DataFrame, labels: DataFrame, max_labelled: int = 4000) -> LineField:
+def fit_line_quality(docs: DataFrame, labels: DataFrame, max_labelled: int = 4000,
+                     max_bytes: int = 1 << 28) -> LineField:
     """Learn from ``labels`` (``doc_id``, ``quality`` 0 or 1).
 
     At most ``max_labelled`` labelled documents are used, chosen by a hash of
-    their ``doc_id``; only the measures of their lines reach the driver.
+    their ``doc_id``; only the measures of their lines reach the driver, at
+    most ``max_bytes``.
     Without labels of both kinds every line gets the labels' mean.
     """
     known = (labels.where("doc_id is not null and quality is not null")
@@ -152,10 +155,9 @@ def fit_line_quality(docs: DataFrame, labels: DataFrame, max_labelled: int = 400
             yield pd.DataFrame({"doc_id": frame["doc_id"], "quality": frame["quality"],
                                 "measures": [m.tobytes() for m, _ in found], "sizes": [s.tobytes() for _, s in found]})
 
-    rows = (docs.select("doc_id", text_of("text").alias("text")).join(F.broadcast(known), "doc_id")
-            .select(F.col("doc_id").cast("string"), "quality", "text")
-            .mapInPandas(batches, "doc_id string, quality int, measures binary, sizes binary").toPandas()
-            .sort_values(["doc_id", "measures"], ignore_index=True))
+    rows = collect_sample(docs.select("doc_id", text_of("text").alias("text")).join(F.broadcast(known), "doc_id")
+                          .select(F.col("doc_id").cast("string"), "quality", "text")
+                          .mapInPandas(batches, "doc_id string, quality int, measures binary, sizes binary"), max_bytes)
     if rows["quality"].nunique() < 2:
         prior = float(rows["quality"].mean()) if len(rows) else 0.5
         constant = np.zeros(WIDTH)
@@ -168,11 +170,4 @@ def fit_line_quality(docs: DataFrame, labels: DataFrame, max_labelled: int = 400
 def score_line_quality(docs: DataFrame, field: LineField) -> DataFrame:
     """``row_id``, ``doc_id`` and ``score``, the quality of each whole text from
     0 to 1. Missing and empty texts get the share of good documents."""
-    def batches(frames):
-        for frame in frames:
-            yield pd.DataFrame({"row_id": frame["row_id"], "doc_id": frame["doc_id"],
-                                "score": field.scores(frame["text"].tolist()) if len(frame) else []})
-
-    texts = number_rows(docs).select("row_id", F.col("row.doc_id").cast("long").alias("doc_id"),
-                                     text_of("row.text").alias("text"))
-    return texts.mapInPandas(batches, "row_id long, doc_id long, score double")
+    return map_texts(docs, lambda texts: pa.array(field.scores(texts) if texts else [], pa.float64()), "score double")

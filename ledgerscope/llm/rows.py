@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,6 +42,42 @@ def number_rows(docs: DataFrame) -> DataFrame:
     return docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("row_id"))
 
 
+def map_texts(docs: DataFrame, values: Callable[[list[str]], pa.Array], column: str) -> DataFrame:
+    """``row_id``, ``doc_id`` in its own type and what ``values`` finds in each whole text.
+
+    ``values`` takes a batch of texts, missing ones as empty, and returns one
+    entry for each. ``column`` is the name and type of the result.
+    """
+    texts = number_rows(docs).select("row_id", "row.doc_id", text_of("row.text").alias("text"))
+
+    def batches(tables):
+        for batch in tables:
+            found = values(batch.column("text").to_pylist())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("row_id"), batch.column("doc_id"), found], ["row_id", "doc_id", column.split()[0]])
+
+    return texts.mapInArrow(batches, f"row_id long, doc_id {texts.schema['doc_id'].dataType.simpleString()}, {column}")
+
+
+def collect_sample(found: DataFrame, max_bytes: int) -> pd.DataFrame:
+    """Rows of ``found`` that together hold at most ``max_bytes`` in binary columns.
+
+    One row for each ``doc_id`` counts. Rows are taken in the order of a hash
+    of the id, so that the sample leans to no kind. Single rows above a
+    hundredth of ``max_bytes`` are left out. ``found`` must have a bounded
+    number of ids.
+    """
+    values = [f for f in found.schema.fields if f.name != "doc_id"]
+    size = reduce(Column.__add__, (F.octet_length(f.name).cast("long") for f in values if f.dataType.simpleString() == "binary"))
+    rows = materialize(found.where(size * 100 <= max_bytes)
+                       .groupBy("doc_id").agg(F.min(F.struct(*(f.name for f in values))).alias("kept"))
+                       .select("doc_id", F.xxhash64("doc_id").alias("draw"), "kept.*"))
+    sizes = rows.select("draw", size.alias("size")).toPandas().groupby("draw")["size"].sum()
+    fits = sizes.index[sizes.cumsum() <= max_bytes]
+    chosen = rows.where(F.col("draw") <= int(fits[-1])) if len(fits) else rows.where("false")
+    return chosen.toArrow().to_pandas().sort_values("draw", ignore_index=True)
+
+
 def store(rows: DataFrame, name: str) -> DataFrame:
     """``rows``, written once to the shared checkpoint folder and read from there."""
     path = job_folder(rows.sparkSession, name)

@@ -2,7 +2,8 @@
 
 A text is the average of the embeddings of its character n-grams, followed by a
 linear softmax; both are trained together. An unseen spelling shares most of
-its n-grams with the known one and so gets a similar vector.
+its n-grams with the known one and so gets a similar vector. Frequent n-grams
+weigh less in the average, and those that few labelled texts have count as zero.
 """
 
 from __future__ import annotations
@@ -10,11 +11,11 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerscope.llm.rows import number_rows, text_of
+from ledgerscope.llm.rows import collect_sample, map_texts, text_of
 
 LENGTHS = range(3, 7)
 BUCKET_BITS = 18
@@ -26,6 +27,10 @@ FOLDED[[b for b in range(128) if not chr(b).isalnum()]] = GAP
 SLICE = 1 << 20
 # Scale of the averaged vectors: one harmful word among hundreds must tell.
 GAIN = 300.0
+# An n-gram with this share of a text's n-grams, on average, weighs half.
+COMMON = 1e-4
+# The part of the labelled texts that must have an n-gram for its vector to be learned.
+LEAST_TEXTS = 0.01
 
 
 def subwords(text: str):
@@ -67,17 +72,20 @@ class ToxicityModel:
         return float(1 / (1 + np.exp(-np.clip(self.base + total / max(n, 1), -500, 500))))
 
 
-def train(bags: list[tuple[np.ndarray, np.ndarray]], toxic: np.ndarray, share: float, dim: int = 4, epochs: int = 3,
-          rate: float = 0.1, batch: int = 32, seed: int = 0) -> ToxicityModel:
+def train(bags: list[tuple[np.ndarray, np.ndarray]], toxic: np.ndarray, share: float, dim: int = 4, epochs: int = 6,
+          rate: float = 0.3, batch: int = 32, seed: int = 0) -> ToxicityModel:
     """Fit embeddings and softmax together by stochastic gradient descent.
 
     ``share`` is the true share of toxic texts; the bags may hold more of them.
-    Step sizes follow AdaGrad, one for each bucket.
+    Step sizes follow AdaGrad, one for each bucket. They start small, so that
+    a vector grows with the number of texts that speak for it.
     """
+    weigh = _bucket_weights(bags)
+    bags = [(ids[known], shares[known] * weigh[ids[known]]) for ids, shares in bags for known in [weigh[ids] > 0]]
     rng = np.random.default_rng(seed)
-    vectors = rng.normal(0, 0.05, (1 << BUCKET_BITS, dim)).astype(np.float32)
+    vectors = rng.normal(0, 0.01, (1 << BUCKET_BITS, dim)).astype(np.float32)
     softmax = rng.normal(0, 0.5, (dim, 2)).astype(np.float32)
-    vector_steps, softmax_steps = np.full(len(vectors), 1e-8, np.float32), np.full((dim, 2), 1e-8, np.float32)
+    vector_steps, softmax_steps = np.ones(len(vectors), np.float32), np.ones((dim, 2), np.float32)
     trained = float(np.clip(toxic.mean(), 1e-3, 1 - 1e-3))
     bias = np.log([1 - trained, trained]).astype(np.float32)
     full = np.flatnonzero([len(ids) > 0 for ids, _ in bags])
@@ -103,15 +111,27 @@ def train(bags: list[tuple[np.ndarray, np.ndarray]], toxic: np.ndarray, share: f
             bias -= 0.01 * error.mean(0)
     share = float(np.clip(share, 1e-3, 1 - 1e-3))
     base = float(bias[1] - bias[0]) + np.log(share / (1 - share)) - np.log(trained / (1 - trained))
-    return ToxicityModel((vectors @ (softmax[:, 1] - softmax[:, 0]) * np.float32(GAIN)).astype(np.float32), float(base))
+    return ToxicityModel(vectors @ (softmax[:, 1] - softmax[:, 0]) * np.float32(GAIN) * weigh, float(base))
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = 6000) -> ToxicityModel:
+def _bucket_weights(bags: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """How much each bucket counts in the average, from 0 to 1."""
+    shares, texts = np.zeros(1 << BUCKET_BITS), np.zeros(1 << BUCKET_BITS)
+    for ids, share in bags:
+        shares[ids] += share
+        texts[ids] += 1
+    weights = COMMON / (COMMON + shares / max(len(bags), 1))
+    return np.where(texts >= max(LEAST_TEXTS * len(bags), 1), weights, 0).astype(np.float32)
+
+
+def fit_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = 6000,
+                 max_bytes: int = 1 << 28) -> ToxicityModel:
     """Learn from ``labels`` (``doc_id``, ``toxic`` 0 or 1).
 
     At most ``max_labelled`` labelled documents are used, up to half of them
     toxic, chosen by a hash of their ``doc_id``. Their n-gram shares are
-    counted in Spark, and only those reach the driver, about 20 kB for each.
+    counted in Spark, and only those reach the driver, about 20 kB for each
+    and at most ``max_bytes`` for all.
     Without labels of both kinds all texts get the same score.
     """
     known = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(
@@ -120,15 +140,15 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = 6000) -
               for kind in (0, 1)]
     texts = docs.select("doc_id", text_of("text").alias("text")).join(F.broadcast(chosen[0].union(chosen[1])), "doc_id")
 
-    def batches(frames):
-        for frame in frames:
-            bags = [bag(t) for t in frame["text"]]
-            yield pd.DataFrame({"doc_id": frame["doc_id"], "toxic": frame["toxic"],
-                                "ids": [ids.tobytes() for ids, _ in bags], "shares": [s.tobytes() for _, s in bags]})
+    def batches(tables):
+        for batch in tables:
+            bags = [bag(t) for t in batch.column("text").to_pylist()]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), batch.column("toxic"), pa.array([ids.tobytes() for ids, _ in bags], pa.binary()),
+                 pa.array([s.tobytes() for _, s in bags], pa.binary())], ["doc_id", "toxic", "ids", "shares"])
 
-    rows = texts.select(F.col("doc_id").cast("string"), "toxic", "text").mapInPandas(
-        batches, "doc_id string, toxic int, ids binary, shares binary").toArrow().to_pandas()
-    rows = rows.sort_values(["doc_id", "ids"], ignore_index=True)
+    rows = collect_sample(texts.select(F.col("doc_id").cast("string"), "toxic", "text").mapInArrow(
+        batches, "doc_id string, toxic int, ids binary, shares binary"), max_bytes)
     shares = known.agg(F.avg("toxic")).first()[0]
     if rows["toxic"].nunique() < 2:
         return ToxicityModel(np.zeros(1 << BUCKET_BITS, np.float32), 10.0 * ((shares or 0) > 0.5) - 5.0)
@@ -141,11 +161,4 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     toxic, from the whole text alone. Missing and empty texts get the base rate."""
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
-    def batches(frames):
-        for frame in frames:
-            yield pd.DataFrame({"row_id": frame["row_id"], "doc_id": frame["doc_id"],
-                                "score": [sent.value.score(t) for t in frame["text"]]})
-
-    texts = number_rows(docs).select("row_id", F.col("row.doc_id").cast("long").alias("doc_id"),
-                                     text_of("row.text").alias("text"))
-    return texts.mapInPandas(batches, "row_id long, doc_id long, score double")
+    return map_texts(docs, lambda texts: pa.array(map(sent.value.score, texts), pa.float64()), "score double")
