@@ -39,3 +39,24 @@ def duck(folder):
     for f in glob.glob(f"{folder}/*.parquet"):
         con.execute(f"CREATE VIEW {os.path.basename(f)[:-8]} AS SELECT * FROM '{f}'")
     return con
+
+
+def plan_nodes(df):
+    """The nodes of the plan that ran for ``df``, after running it."""
+    df.collect()
+    nodes = [df._jdf.queryExecution().executedPlan()]
+    for node in nodes:
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            nodes.append(node.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            nodes.append(node.plan())
+        else:
+            nodes += [node.children().apply(i) for i in range(node.children().size())]
+    return nodes
+
+
+def shuffled_rows(df):
+    """How many rows all shuffles of ``df`` wrote."""
+    metrics = [node.metrics().get("shuffleRecordsWritten") for node in plan_nodes(df)]
+    return sum(m.get().value() for m in metrics if m.isDefined())

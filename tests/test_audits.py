@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import brute
-from helpers import DATA_DIR
+from helpers import DATA_DIR, shuffled_rows
 from ledger_rows import cohort, ledger
 from ledgerscope.operators import audits, detectors, identity, identity_faults
 from ledgerscope.plans import jobs, loads, reports
@@ -91,6 +91,14 @@ def test_exposure_of_an_empty_ledger(spark):
     assert len(rows) == 31 and not any(r["n_payments"] or r["n_payees"] for r in rows)
 
 
+def test_combinations_are_compared_without_shuffling_each(spark):
+    # Made-up payments: every case is paid once or twice, and the other facts have few values.
+    payments = spark.range(20_000).selectExpr(
+        "concat('P', id % 500) AS payee_id", "concat('C', id div 2) AS case_id", "concat('D', id % 7) AS district",
+        "concat('V', id % 3) AS court", "id % 12 AS period", "id % 9000 AS gross")
+    assert shuffled_rows(audits.exposed_payees(payments)) < 5 * 20_000
+
+
 def test_findings_register(spark):
     folder = f"{DATA_DIR}/sf0.01"
     payments = read_table(spark, folder, "payments")
