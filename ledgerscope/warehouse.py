@@ -28,6 +28,9 @@ from pyspark.sql import types as T
 
 SNAPSHOT = "table string, schema string, parts map<string,string>"
 WHOLE = ""
+# Files that a task writes at the same time; Spark sorts the rows of any further parts.
+OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+MOST_OPEN_FILES = 50
 
 
 @dataclass
@@ -85,7 +88,16 @@ class Warehouse:
 
     def _store(self, rows: DataFrame, folder: str, divided_by: str | None = None) -> None:
         writer = rows.write.mode("errorifexists")
-        (writer.partitionBy(divided_by) if divided_by else writer).parquet(folder)
+        if not divided_by:
+            writer.parquet(folder)
+            return
+        # With a file open for each part, a task needn't sort its rows by part, which would hold all of them in memory.
+        before = self.spark.conf.get(OPEN_FILES)
+        self.spark.conf.set(OPEN_FILES, MOST_OPEN_FILES)
+        try:
+            writer.partitionBy(divided_by).parquet(folder)
+        finally:
+            self.spark.conf.set(OPEN_FILES, before)
 
     def _snapshot(self) -> dict[str, dict]:
         """Each table's schema and parts in the newest finished snapshot."""
